@@ -16,19 +16,13 @@ EXACT_BELOW = 128
 
 def distinct_listing_ids(raw: DataFrame) -> DataFrame:
     """One row per distinct card permalink with its IDs and kind flags."""
-    ids = identity.listing_ids(F.col("permalink"))
-    return raw.select("permalink").distinct().select(
-        "permalink", ids["item_id"].alias("item_id"), ids["product_id"].alias("product_id"),
-        ids["up_id"].alias("up_id"), ids["is_catalog"].alias("is_catalog"),
-        ids["is_unified"].alias("is_unified"))
+    return identity.add_listing_ids(raw.select("permalink").distinct(), "permalink")
 
 
 def distinct_listing_keys(raw: DataFrame) -> DataFrame:
     """One row per distinct card permalink with its channel item key and source."""
-    keys = identity.listing_keys(F.col("permalink"))
-    return raw.select("permalink").distinct().select(
-        "permalink", keys["channel_item_id"].alias("channel_item_id"),
-        keys["id_source"].alias("id_source"))
+    return identity.add_listing_keys(raw.select("permalink").distinct(), "permalink") \
+        .select("permalink", "channel_item_id", "id_source")
 
 
 def approx_listings_per_seed(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -38,7 +32,8 @@ def approx_listings_per_seed(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     small are then counted exactly over their own rows only, so dashboards get
     exact numbers where an error would be visible and sketches elsewhere.
     """
-    keyed = raw.select("seed", identity.listing_keys(F.col("permalink"))["channel_item_id"].alias("key"))
+    keyed = identity.add_listing_keys(raw.select("seed", "permalink"), "permalink") \
+        .select("seed", F.col("channel_item_id").alias("key"))
     approx = keyed.groupBy("seed").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("key", rsd).alias("approx_keys"))
@@ -95,8 +90,8 @@ def product_price_spread(raw: DataFrame) -> DataFrame:
     Sellers, cards, minimum, exact median and maximum price per product_id.
     """
     cards = valid_cards(raw).join(card_ops.seller_seeds(raw), "seed", "left_semi")
-    priced = cards.select(identity.listing_ids(F.col("permalink"))["product_id"].alias("product_id"),
-                          "seller_id", "price_mxn").filter(F.col("product_id").isNotNull())
+    priced = identity.add_listing_ids(cards.select("permalink", "seller_id", "price_mxn"), "permalink") \
+        .select("product_id", "seller_id", "price_mxn").filter(F.col("product_id").isNotNull())
     spread = priced.groupBy("product_id").agg(
         F.count_distinct("seller_id").alias("sellers"),
         F.count(F.lit(1)).alias("cards"),
@@ -109,9 +104,9 @@ def product_price_spread(raw: DataFrame) -> DataFrame:
 
 def seller_product_groups(raw: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     """Group sellers linked, directly or through others, by listing the same catalog product."""
-    links = (raw.filter(F.col("seller_id").isNotNull())
-             .select("seller_id", identity.listing_ids(F.col("permalink"))["product_id"].alias("product_id"))
-             .distinct())
+    links = identity.add_listing_ids(raw.filter(F.col("seller_id").isNotNull())
+                                     .select("seller_id", "permalink").distinct(), "permalink") \
+        .select("seller_id", "product_id").distinct()
     sellers = raw.filter(F.col("seller_id").isNotNull()).select("seller_id").distinct()
     edges = links.filter(F.col("product_id").isNotNull())
     labels = connected_components(sellers, edges, "seller_id", "product_id", checkpoint_every)

@@ -33,9 +33,10 @@ def with_reason(cards: DataFrame, allow_refurbished: bool = False, allow_bundles
 
 def with_enrichment_flag(cards: DataFrame) -> DataFrame:
     """Add ``needs_enrichment`` from the card URL's identity and its seller."""
-    ids = identity.listing_ids(F.col("permalink"))
-    return cards.withColumn("needs_enrichment", rules.needs_enrichment(
-        ids["item_id"], F.col("seller_id"), ids["is_catalog"], ids["is_unified"]))
+    ided = identity.add_listing_ids(cards, "permalink", prefix="_i_")
+    return ided.withColumn("needs_enrichment", rules.needs_enrichment(
+        F.col("_i_item_id"), F.col("seller_id"), F.col("_i_is_catalog"), F.col("_i_is_unified"))) \
+        .drop("_i_item_id", "_i_product_id", "_i_up_id", "_i_is_catalog", "_i_is_unified")
 
 
 def classify_listings(raw: DataFrame, allow_refurbished: bool = False, allow_bundles: bool = False,
@@ -59,20 +60,14 @@ def assemble_cards(raw: DataFrame, allow_refurbished: bool = False, allow_bundle
     Identity is taken from the URL before its fragment is cut; the card keeps
     the URL without fragment.
     """
-    keys = identity.listing_keys(F.col("permalink"))
-    ids = identity.listing_ids(F.col("permalink"))
+    keyed = identity.add_listing_keys(raw, "permalink")
     reason = rules.filter_reason(F.col("title"), F.col("price_mxn"), F.col("permalink"),
                                  allow_refurbished, allow_bundles, allow_locked)
-    return raw.select(
+    return keyed.select(
         F.substring_index(F.col("permalink"), "#", 1).alias("permalink"),
-        "title",
-        keys["item_id"].alias("item_id"),
-        keys["product_id"].alias("product_id"),
-        keys["up_id"].alias("up_id"),
-        keys["channel_item_id"].alias("channel_item_id"),
-        keys["id_source"].alias("id_source"),
-        rules.needs_enrichment(ids["item_id"], F.col("seller_id"), ids["is_catalog"],
-                               ids["is_unified"]).alias("needs_enrichment"),
+        "title", "item_id", "product_id", "up_id", "channel_item_id", "id_source",
+        rules.needs_enrichment(F.col("item_id"), F.col("seller_id"), F.col("is_catalog"),
+                               F.col("is_unified")).alias("needs_enrichment"),
         "seller_id", "price_mxn",
         F.coalesce(F.col("currency"), F.lit(profile.CURRENCY)).alias("currency"),
         reason.isNotNull().alias("filtered_out"),
