@@ -75,3 +75,6 @@ MAX_FALLBACK_PERMALINKS = 50
 
 # Exchange rates: how many days back a published rate still serves.
 FX_LOOKBACK_DAYS = 7
+
+# Characters of a detail page kept as an item's raw snippet.
+SNIPPET_CHARS = 2500
