@@ -16,9 +16,10 @@ from tianguis.functions import identity, rules
 CARD_VALUE_FIELDS = ["title", "price_mxn", "seller_id", "currency"]
 
 
-def unique_positions(raw: DataFrame, columns: list[str]) -> DataFrame:
+def unique_positions(raw: DataFrame, columns: list[str], keys: tuple[str, ...] = ("seed",)) -> DataFrame:
     """One row per card position: copies collapse through a hash distinct."""
-    keep = ["seed", "page_no", "pos"] + [c for c in columns if c not in ("seed", "page_no", "pos")]
+    lead = list(keys) + ["page_no", "pos"]
+    keep = lead + [c for c in columns if c not in lead]
     return raw.select(*keep).distinct()
 
 
@@ -77,22 +78,22 @@ def assemble_cards(raw: DataFrame, allow_refurbished: bool = False, allow_bundle
     )
 
 
-def dedup_cards(raw: DataFrame) -> DataFrame:
+def dedup_cards(raw: DataFrame, keys: tuple[str, ...] = ("seed",)) -> DataFrame:
     """One card per ``(seed, permalink)``: values of the last occurrence, position of the first.
 
     Occurrences are ordered by ``(page_no, pos)``; copies count once.  Both
     steps aggregate map-side, so a permalink repeated across a whole seed is
     reduced before it is shuffled.
     """
-    positions = unique_positions(raw, ["permalink"] + CARD_VALUE_FIELDS)
+    positions = unique_positions(raw, ["permalink"] + CARD_VALUE_FIELDS, keys)
     at = F.struct("page_no", "pos")
-    grouped = positions.groupBy("seed", "permalink").agg(
+    grouped = positions.groupBy(*keys, "permalink").agg(
         F.max_by(F.struct(*CARD_VALUE_FIELDS), at).alias("last"),
         F.min(at).alias("first"),
         F.count(F.lit(1)).cast("int").alias("occurrences"),
     )
     return grouped.select(
-        "seed", "permalink",
+        *keys, "permalink",
         *[F.col("last")[c].alias(c) for c in CARD_VALUE_FIELDS],
         F.col("first.page_no").alias("page_no"), F.col("first.pos").alias("pos"),
         "occurrences",
@@ -100,15 +101,15 @@ def dedup_cards(raw: DataFrame) -> DataFrame:
 
 
 def judged_cards(raw: DataFrame, allow_refurbished: bool = False, allow_bundles: bool = False,
-                 allow_locked: bool = False) -> DataFrame:
+                 allow_locked: bool = False, keys: tuple[str, ...] = ("seed",)) -> DataFrame:
     """Deduplicated cards with ``reason``, ``filtered_out`` and ``needs_enrichment``."""
-    cards = dedup_cards(raw)
+    cards = dedup_cards(raw, keys)
     return with_enrichment_flag(with_reason(cards, allow_refurbished, allow_bundles, allow_locked))
 
 
-def card_stats(judged: DataFrame, group: str = "seed") -> DataFrame:
+def card_stats(judged: DataFrame, group: str | list[str] = "seed") -> DataFrame:
     """Per seed: total, valid, needs_enrichment, ready and filtered_out card counts."""
-    return judged.groupBy(group).agg(
+    return judged.groupBy(*([group] if isinstance(group, str) else group)).agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(~F.col("filtered_out")).alias("valid"),
         F.count_if(F.col("needs_enrichment")).alias("needs_enrichment"),
@@ -145,14 +146,14 @@ def category_summary(raw: DataFrame) -> DataFrame:
 
 
 def top_cards(judged: DataFrame, max_cards: int | None = profile.MAX_CARDS_PER_SELLER,
-              group: str = "seed") -> DataFrame:
+              group: str | list[str] = "seed") -> DataFrame:
     """Each group's first valid cards in page order, ranked from 1; rank 1 is the sample.
 
     The rank filter lets Spark cut each group to ``max_cards`` rows on the map
     side before the shuffle, so one huge seller costs no more than a small one.
     """
     valid = judged.filter(~F.col("filtered_out"))
-    w = Window.partitionBy(group).orderBy("page_no", "pos")
+    w = Window.partitionBy(*([group] if isinstance(group, str) else group)).orderBy("page_no", "pos")
     ranked = valid.withColumn("rank", F.row_number().over(w))
     if max_cards is not None:
         ranked = ranked.filter(F.col("rank") <= max_cards)

@@ -78,3 +78,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     root = checkpoint_root(spark)
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex}") if "://" not in root else \
         f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Jobs whose branches all read one expensive input (parsed pages) cut its
+    lineage here, so it is computed once and a lost executor does not redo it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
