@@ -151,3 +151,13 @@ def test_matches_reference_sql(spark, folder, name, job, sql):
     df = job(spark, folder)
     cols = [c for c in df.columns if c != "sellListingId"] if name == "upsert_listings" else None
     assert_same(df, duck(folder), sql, cols)
+
+
+def test_export_listings_rerun_adds_nothing(spark, sf001, tmp_path):
+    root = str(tmp_path / "store")
+    first = export.export_listings(spark, sf001, store_root=root).first()
+    assert first["new_count"] > 0
+    second = export.export_listings(spark, sf001, store_root=root).first()
+    assert second["new_count"] == 0
+    new = export.new_listings(spark, sf001).count()
+    assert first["new_count"] == new

@@ -9,7 +9,7 @@ from tianguis import profile
 from tianguis.operators import export as ex
 from tianguis.operators import fx as fx_ops
 from tianguis.operators import store_ops
-from tianguis.session import configure
+from tianguis.session import configure, materialize, new_work_dir
 from tianguis.sources import ndjson
 from tianguis.sources.tables import read_table
 
@@ -140,6 +140,44 @@ def upsert_listings(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_
                        "createdAt", "updatedAt", "sellListingId")
 
 
+def export_listings(spark: SparkSession, folder: str, store_root: str | None = None,
+                    run_ts: str = DEFAULT_RUN_TS, default_rate: float | None = None) -> DataFrame:
+    """Incremental export of the loose items into a listing store; returns its summary.
+
+    Exportable items become USD-priced sell listings; those whose key
+    (channel, market, channelItemId) the store does not hold yet are appended
+    to it as one delta named after the run.  ``store_root`` names the store;
+    without it a new store is started in the session's checkpoint folder from
+    the ``stored_listings`` snapshot.  Running the same export again adds
+    nothing, because its listings are then stored.
+    """
+    from tianguis.sources.store import ListingStore
+    configure(spark)
+    if store_root is None:
+        store_root = new_work_dir(spark, "listing-store")
+    store = ListingStore(spark, store_root)
+    if store.latest_number() is None:
+        store.initialise(read_table(spark, folder, "stored_listings"))
+    objs = _objects(spark, folder)
+    gated = ex.gate_export(objs)
+    listings = ex.to_sell_listings(gated.filter(F.col("skip_reason").isNull()),
+                                   _rate(spark, folder, run_ts, default_rate), run_ts)
+    current = store.read()
+    new = materialize(listings.join(ex.stored_keys(current), ["channel", "market", "channelItemId"],
+                                    "left_anti"))
+    key = F.concat_ws("\u0001", "channel", "market", "channelItemId")
+    rows = new.select(
+        F.xxhash64(key).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("sellListingId"), "channel", "market",
+        "channelItemId", "title", "sellPriceOriginal", "currencyOriginal", "sellPriceUsd", "fxRateToUsd",
+        "fxAsOfDate", "fulfillmentType", "listingTimestamp", "unifiedProductId",
+        F.lit(run_ts).alias("createdAt"), F.lit(run_ts).alias("updatedAt"))
+    batch = new.agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    if batch["n"]:
+        store.append(rows, f"export-{run_ts.replace(':', '')}-{batch['lo']}-{batch['hi']}-{batch['n']}")
+    summary = ex.export_summary(objs, gated, new, current)
+    return summary.select("*", F.lit(store_root).alias("store_root"))
+
+
 ASOF_FX_SQL = """
 WITH rates AS (SELECT asOfDate, max(rate) AS rate FROM fx_rates WHERE rate IS NOT NULL GROUP BY asOfDate),
 days AS (SELECT unnest(generate_series((SELECT min(asOfDate) FROM fx_rates),

@@ -4,6 +4,11 @@ A snapshot is never changed once written.  An upsert writes a new snapshot
 folder and only then appends its number to the manifest table, so a reader
 (or a restart after a failure) always finds the latest complete snapshot.
 The first snapshot may be any existing table, such as ``stored_listings``.
+
+An insert-only export does not rewrite the store: it writes its new rows as a
+delta folder and then records the delta, so the store is the latest snapshot
+plus the deltas recorded after it.  A delta that was written but not recorded
+(a failed run) is never read.
 """
 
 from __future__ import annotations
@@ -42,12 +47,41 @@ class ListingStore:
             raise
         return None if row is None or row["n"] is None else int(row["n"])
 
+    @property
+    def delta_manifest_path(self) -> str:
+        return _join(self.root, "delta_manifest")
+
+    def delta_path(self, name: str) -> str:
+        return _join(self.root, "deltas", name)
+
+    def _deltas(self, after: int | None) -> list[str]:
+        try:
+            rows = self.spark.read.parquet(self.delta_manifest_path).collect()
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return []
+            raise
+        return sorted(r["delta"] for r in rows if (r["after_snapshot"] or 0) >= (after or 0))
+
     def read(self) -> DataFrame:
-        """The latest complete snapshot; an empty table for a new store."""
+        """The latest complete snapshot with its recorded deltas; empty for a new store."""
         number = self.latest_number()
-        if number is None:
-            return self.spark.createDataFrame([], schemas.STORED_LISTINGS)
-        return self.spark.read.schema(schemas.STORED_LISTINGS).parquet(self.snapshot_path(number))
+        schema = schemas.STORED_LISTINGS
+        base = (self.spark.createDataFrame([], schema) if number is None
+                else self.spark.read.schema(schema).parquet(self.snapshot_path(number)))
+        paths = [self.delta_path(d) for d in self._deltas(number)]
+        if paths:
+            base = base.unionByName(self.spark.read.schema(schema).parquet(*paths))
+        return base
+
+    def append(self, rows: DataFrame, name: str) -> None:
+        """Write ``rows`` as delta ``name``, then record it; a recorded name is not written again."""
+        if name in self._deltas(None):
+            return
+        cols = [f.name for f in schemas.STORED_LISTINGS.fields]
+        rows.select(*cols).write.mode("overwrite").parquet(self.delta_path(name))
+        self.spark.createDataFrame([(name, self.latest_number() or 0)], "delta string, after_snapshot long") \
+            .write.mode("append").parquet(self.delta_manifest_path)
 
     def commit(self, snapshot: DataFrame) -> int:
         """Write ``snapshot`` as the next snapshot, then record it in the manifest."""
