@@ -13,14 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tianguis import schemas
 from tianguis.operators import cards as card_ops
 from tianguis.operators import export as ex
 from tianguis.operators import fx as fx_ops
 from tianguis.session import configure, new_work_dir
 from tianguis.sources import ndjson
 from tianguis.sources.store import ListingStore
-from tianguis.sources.tables import read_table, table_path
+from tianguis.sources.tables import read_table, stream_table
 
 KEY = ["channel", "market", "channelItemId"]
 
@@ -30,10 +29,7 @@ def _join(root: str, *parts: str) -> str:
 
 
 def _stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(folder, name))
+    return stream_table(spark, folder, name, max_files_per_trigger)
 
 
 def _run(query_builder, checkpoint: str):
