@@ -23,7 +23,7 @@ _KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "
 
 def kind_of(x: Column) -> Column:
     """JSON type of a variant with a single schema walk; SQL null when absent."""
-    word = F.regexp_extract(F.schema_of_variant(x), r"^[A-Z]+", 0)
+    word = F.substring_index(F.substring_index(F.schema_of_variant(x), "<", 1), "(", 1)
     kind_map = F.create_map(*[F.lit(x) for kv in _KINDS.items() for x in kv])
     return F.element_at(kind_map, word)
 

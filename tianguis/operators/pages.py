@@ -67,18 +67,20 @@ def with_page_facts(pages: DataFrame) -> DataFrame:
     return pages.mapInArrow(html_facts.facts_batches, ddl)
 
 
-def good_page_facts(captures: DataFrame, url_filter: Column | None = None) -> DataFrame:
+def good_page_facts(captures: DataFrame, url_filter: Column | None = None, snippet: bool = True) -> DataFrame:
     """Facts of each URL's latest good capture: ``url, fetched_at, snippet, facts``.
 
     Pages are parsed where they are read; only facts are shuffled to pick the
-    latest capture (greatest ``fetched_at``, then the longer document).
+    latest capture (greatest ``fetched_at``, then the longer document).  The
+    leading ``snippet`` of the document is carried only when asked for (item
+    rows need it, listing pages do not).
     """
     good = captures.filter(is_ok(F.col("status"), F.col("html")))
     if url_filter is not None:
         good = good.filter(url_filter)
+    head = (F.substring("html", 1, profile.SNIPPET_CHARS) if snippet else F.lit(None).cast("string"))
     parsed = with_page_facts(good.select(
-        "url", "fetched_at", F.length("html").alias("html_len"),
-        F.substring("html", 1, profile.SNIPPET_CHARS).alias("snippet"), "html"))
+        "url", "fetched_at", F.length("html").alias("html_len"), head.alias("snippet"), "html"))
     chosen = F.max_by(F.struct("fetched_at", "snippet", "facts"), F.struct("fetched_at", "html_len"))
     return (parsed.groupBy("url").agg(chosen.alias("p"))
             .select("url", "p.fetched_at", "p.snippet", "p.facts"))

@@ -365,7 +365,8 @@ def follow_pagination(spark: SparkSession, folder: str, max_pages: int = 3) -> D
     seeds = (requests.select(F.explode("category_urls").alias("seed"))
              .filter(F.col("seed").startswith("http")).distinct())
     captures = read_table(spark, folder, "captures")
-    nodes = materialize(pg.next_links(pg.good_page_facts(captures, pg.page_kind(F.col("url")) != "detail")))
+    nodes = materialize(pg.next_links(pg.good_page_facts(captures, pg.page_kind(F.col("url")) != "detail",
+                                                         snippet=False)))
     walked = crawl.walk(seeds.select("seed", F.col("seed").alias("url")), nodes, max_pages)
     return walked.select("seed", "hop", "url", "ok")
 

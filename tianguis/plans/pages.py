@@ -17,7 +17,7 @@ def _captures(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Facts of the latest good capture of every listing page (category or seller)."""
-    return pg.good_page_facts(_captures(spark, folder), pg.page_kind(F.col("url")) != "detail")
+    return pg.good_page_facts(_captures(spark, folder), pg.page_kind(F.col("url")) != "detail", snippet=False)
 
 
 def detail_facts(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tianguis.functions.jsonvals import fence
 from tianguis.functions.text import strip_ws
 
 STATUSES = ["blank", "malformed", "object", "other"]
@@ -21,19 +22,23 @@ def parse_lines(lines: DataFrame, text_col: str = "json") -> DataFrame:
 
     Repeated keys resolve to their last value (the session setting
     ``spark.sql.variant.allowDuplicateKeys`` must be on, see ``session.configure``).
+    Each step is its own named column: the parse is referenced by several
+    branches, and a named column is computed once where an inlined expression
+    would be evaluated in every branch.
     """
-    stripped = strip_ws(F.col(text_col))
-    parsed = F.try_parse_json(stripped)
+    df = lines.withColumn("_stripped", strip_ws(F.col(text_col)))
+    df = df.withColumn("_parsed", F.try_parse_json("_stripped"))
     # Exactly one value: wrapping the text in brackets must give a one-element array.
-    single = F.json_array_length(F.concat(F.lit("["), stripped, F.lit("]"))) == 1
-    shape = F.schema_of_variant(parsed)
-    status = (F.when(F.col(text_col).isNull() | (stripped == ""), F.lit("blank"))
-              .when(parsed.isNull() | ~F.coalesce(single, F.lit(False)), F.lit("malformed"))
-              .when(shape.startswith("OBJECT"), F.lit("object"))
+    df = df.withColumn("_single", F.json_array_length(F.concat(F.lit("["), F.col("_stripped"), F.lit("]"))) == 1)
+    df = df.withColumn("_shape", F.schema_of_variant("_parsed"))
+    status = (F.when(F.col(text_col).isNull() | (F.col("_stripped") == ""), F.lit("blank"))
+              .when(F.col("_parsed").isNull() | ~F.coalesce(F.col("_single"), F.lit(False)), F.lit("malformed"))
+              .when(F.col("_shape").startswith("OBJECT"), F.lit("object"))
               .otherwise(F.lit("other")))
-    out = lines.withColumn("status", status)
-    return (out.withColumn("item", F.when(F.col("status") == "object", stripped))
-            .withColumn("v", F.when(F.col("status") == "object", parsed)))
+    df = df.withColumn("status", status)
+    return (df.withColumn("item", F.when(F.col("status") == "object", F.col("_stripped")))
+            .withColumn("v", F.when(F.col("status") == "object", F.col("_parsed")))
+            .drop("_stripped", "_parsed", "_single", "_shape"))
 
 
 def read_items(lines: DataFrame) -> DataFrame:
@@ -43,7 +48,8 @@ def read_items(lines: DataFrame) -> DataFrame:
 
 def object_items(lines: DataFrame) -> DataFrame:
     """Object lines only, with ``seq``, ``item`` text and ``v`` variant."""
-    return parse_lines(lines).filter(F.col("status") == "object").select("seq", "item", "v")
+    parsed = fence(parse_lines(lines).select("seq", "status", "item", "v"), "lines")
+    return parsed.filter(F.col("status") == "object").select("seq", "item", "v")
 
 
 def read_text_lines(spark, path: str) -> DataFrame:
