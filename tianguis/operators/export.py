@@ -252,29 +252,32 @@ def new_listings(candidates: DataFrame, store: DataFrame) -> DataFrame:
 def export_summary(objs: DataFrame, gated: DataFrame, new: DataFrame, store: DataFrame) -> DataFrame:
     """One row: items, existing_count, new_count, skipped and skips per reason.
 
-    Each count is a small aggregate; they meet in one final aggregate over
-    their union, so no join or cross product is needed.
+    ``gated`` is read once: every row gets its key and a stored flag from one
+    left join to the stored keys, and one small aggregate per skip reason
+    (null for kept rows) carries all counts.  ``objs`` and ``new`` are the
+    inputs ``gated`` and its new listings came from; the counts are derived
+    from ``gated`` directly, so neither is evaluated again.
     """
+    keys = ["channel", "market", "channelItemId"]
     mine = store.filter((F.col("channel") == profile.CHANNEL) & (F.col("market") == profile.MARKET)
                         & F.col("channelItemId").isNotNull() & (F.col("channelItemId") != ""))
-    parts = [
-        objs.agg(F.count(F.lit(1)).alias("n")).select(F.lit("items").alias("kind"),
-                                                       F.lit(None).cast("string").alias("reason"), "n"),
-        mine.agg(F.count_distinct("channelItemId").alias("n")).select(
-            F.lit("existing").alias("kind"), F.lit(None).cast("string").alias("reason"), "n"),
-        new.agg(F.count(F.lit(1)).alias("n")).select(F.lit("new").alias("kind"),
-                                                      F.lit(None).cast("string").alias("reason"), "n"),
-        gated.filter(F.col("skip_reason").isNotNull()).groupBy(F.col("skip_reason").alias("reason"))
-             .agg(F.count(F.lit(1)).alias("n")).select(F.lit("skip").alias("kind"), "reason", "n"),
-    ]
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    total = lambda k: F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).cast("long")
-    return u.agg(
-        total("items").alias("items"), total("existing").alias("existing_count"),
-        total("new").alias("new_count"), total("skip").alias("skipped"),
-        F.map_from_entries(F.coalesce(F.collect_list(F.when(F.col("kind") == "skip", F.struct(
+    stored = stored_keys(store).withColumn("_stored", F.lit(True))
+    keyed = (item_identity(gated).select("skip_reason", "channelItemId")
+             .withColumn("channel", F.lit(profile.CHANNEL)).withColumn("market", F.lit(profile.MARKET)))
+    flagged = keyed.join(stored, keys, "left")
+    per_reason = flagged.groupBy(F.col("skip_reason").alias("reason")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("skip_reason").isNull() & F.col("_stored").isNull()).alias("new_n"))
+    existing = mine.agg(F.count_distinct("channelItemId").alias("n")).select(
+        F.lit(True).alias("is_store"), F.lit(None).cast("string").alias("reason"), "n",
+        F.lit(0).cast("long").alias("new_n"))
+    parts = per_reason.select(F.lit(False).alias("is_store"), "reason", "n", "new_n").unionByName(existing)
+    rows = ~F.col("is_store")
+    total = lambda cond, c: F.coalesce(F.sum(F.when(cond, F.col(c))), F.lit(0)).cast("long")
+    return parts.agg(
+        total(rows, "n").alias("items"), total(F.col("is_store"), "n").alias("existing_count"),
+        total(rows, "new_n").alias("new_count"), total(rows & F.col("reason").isNotNull(), "n").alias("skipped"),
+        F.map_from_entries(F.coalesce(F.collect_list(F.when(rows & F.col("reason").isNotNull(), F.struct(
             "reason", F.col("n").cast("long")))), F.array())).alias("skips"))
 
 
