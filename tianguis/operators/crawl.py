@@ -120,8 +120,12 @@ def walk(starts: DataFrame, nodes: DataFrame, max_hops: int, cap: str | None = N
     keys = [c for c in starts.columns if c != "url"]
     step_t = "array<struct<hop: int, url: string, page_url: string, ok: boolean>>"
     cur = starts.select(*keys, F.col("url").alias("_at"), F.array().cast(step_t).alias("_path"))
+    # Walks that have ended have no URL to read.  They still pass through later hops' joins, under a
+    # per-walk key that no URL can equal, so they spread over all partitions instead of all landing
+    # on the partition of the null key.
+    parked = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in keys]).cast("string"))
     for k in range(1, max_hops + 1):
-        cur = cur.join(good, F.col("_at") == F.col("_n_url"), "left")
+        cur = cur.join(good, F.coalesce(F.col("_at"), parked) == F.col("_n_url"), "left")
         page, nxt = F.when(F.col("_n_url").isNotNull(), F.col("_at")), F.col("_n_next")
         if fallback is not None:
             fb = good.select(F.col("_n_url").alias("_f_url"), F.col("_n_next").alias("_f_next"))

@@ -80,11 +80,22 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
         f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def has_checkpoint_root(spark: SparkSession) -> bool:
+    try:
+        checkpoint_root(spark)
+    except RuntimeError:
+        return False
+    return True
+
+
 def materialize(df):
     """Write ``df`` once to the shared checkpoint folder and read it from there.
 
     Jobs whose branches all read one expensive input (parsed pages) cut its
     lineage here, so it is computed once and a lost executor does not redo it.
+    Without a shared checkpoint folder the lineage is kept: the result is the
+    same, and each branch recomputes its input.
     """
-    checkpoint_root(df.sparkSession)
+    if not has_checkpoint_root(df.sparkSession):
+        return df
     return df.checkpoint(eager=True)
