@@ -57,3 +57,27 @@ def test_run_accounts_for_every_request(spark, sf001):
     assert enriched.filter(F.col("permalink").isNotNull()).count() == 0
     frontier = run.seller_frontier()
     assert frontier.groupBy("request_id").count().filter(F.col("count") > 500).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_follow_pagination_matches_a_plain_walk(spark, request, which):
+    from tianguis.plans import pages
+    folder = request.getfixturevalue(which)
+    con = duck(folder)
+    edges = {r["url"]: r["next_url"] for r in pages.extract_next_links(spark, folder).collect()}
+    good = {u for (u,) in con.sql("SELECT DISTINCT url FROM captures "
+                                  "WHERE status = 200 AND html IS NOT NULL").fetchall()}
+    seeds = {u for (u,) in con.sql("SELECT DISTINCT unnest(category_urls) FROM scrape_requests").fetchall()
+             if u is not None and u.startswith("http")}
+    want = set()
+    for seed in seeds:
+        url, hop = seed, 1
+        while True:
+            ok = url in good
+            want.add((seed, hop, url, ok))
+            nxt = edges.get(url) if ok else None
+            if not nxt or hop >= 3:
+                break
+            url, hop = nxt, hop + 1
+    got = {(r["seed"], r["hop"], r["url"], r["ok"]) for r in crawl.follow_pagination(spark, folder).collect()}
+    assert got == want

@@ -51,7 +51,7 @@ class Crawl:
         self.redirects = read_table(spark, folder, "redirects")
         self.facts = materialize(pg.good_page_facts(self.captures))
         listing = self.facts.filter(pg.page_kind(F.col("url")) != "detail")
-        self.nodes = pg.next_links(listing)
+        self.nodes = pg.next_links(self.facts)
         self.page_cards = pg.page_cards(listing)
         self.page_sellers = pg.page_sellers(listing)
         self.seeds = crawl.request_seeds(self.requests)
@@ -365,8 +365,10 @@ def follow_pagination(spark: SparkSession, folder: str, max_pages: int = 3) -> D
     seeds = (requests.select(F.explode("category_urls").alias("seed"))
              .filter(F.col("seed").startswith("http")).distinct())
     captures = read_table(spark, folder, "captures")
-    nodes = materialize(pg.next_links(pg.good_page_facts(captures, pg.page_kind(F.col("url")) != "detail",
-                                                         snippet=False)))
+    # Every URL with a good capture is a readable hop; listing pages also carry their next link.
+    listing_next = pg.next_links(pg.good_page_facts(captures, pg.page_kind(F.col("url")) != "detail",
+                                                    snippet=False))
+    nodes = materialize(crawl.good_fetches(captures).select("url").join(listing_next, "url", "left"))
     walked = crawl.walk(seeds.select("seed", F.col("seed").alias("url")), nodes, max_pages)
     return walked.select("seed", "hop", "url", "ok")
 
