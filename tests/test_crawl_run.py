@@ -115,3 +115,15 @@ def test_qa_and_run(run):
     assert (one["items_found"], one["total_enriched"], one["enrichment_errors"], one["ok"]) == (2, 1, 1, True)
     assert (one["exportable"], one["new_listings"]) == (1, 1)
     assert qa[2]["ok"] is False and qa[2]["categories_total_in_plan"] == 0
+
+
+def test_run_loads_new_listings_once(spark, folder, tmp_path):
+    from tianguis.sources.store import ListingStore
+    root = str(tmp_path / "store")
+    first = {r["request_id"]: r["new_listings"] for r in crawl.Crawl(spark, folder).inventory_run(root).collect()}
+    assert first[1] == 1
+    stored = ListingStore(spark, root).read()
+    assert stored.filter(stored.channelItemId == "MLM1000000003").count() == 1
+    again = {r["request_id"]: r["new_listings"] for r in crawl.Crawl(spark, folder).inventory_run(root).collect()}
+    assert again[1] == 0
+    assert ListingStore(spark, root).read().count() == stored.count()

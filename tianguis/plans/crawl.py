@@ -309,8 +309,11 @@ class Crawl:
             z("missing_identity").alias("missing_identity"),
             ((z("enriched") > 0) & (z("missing_identity") == 0)).alias("ok"))
 
-    def export_counts(self) -> DataFrame:
-        """Per request: enriched items offered to the export, exportable, skipped and new."""
+    def export_counts(self, store_root: str | None = None, run_ts: str | None = None) -> DataFrame:
+        """Per request: enriched items offered to the export, exportable, skipped and new.
+
+        With ``store_root`` the new listings are also appended to that listing store.
+        """
         items = self.enrich_items().filter(F.col("error").isNull())
         item_cols = ["source", "permalink", "title", "item_id", "product_id", "up_id", "channel_item_id",
                      "id_source", "needs_enrichment", "seller_id", "price_mxn", "currency", "condition",
@@ -320,6 +323,15 @@ class Crawl:
         gated = ex.gate_export(ndjson.object_items(lines.select("seq", "json")))
         store = read_table(self.spark, self.folder, "stored_listings")
         new = ex.new_listings(ex.export_candidates(gated), store).select("seq", F.lit(True).alias("is_new"))
+        if store_root is not None:
+            from tianguis.operators import fx as fx_ops
+            from tianguis.plans.export import DEFAULT_RUN_TS, append_new_listings, open_store
+            run_ts = run_ts or DEFAULT_RUN_TS
+            target = open_store(self.spark, self.folder, store_root)
+            rate = fx_ops.rate_on(read_table(self.spark, self.folder, "fx_rates"), run_ts[:10])
+            listings = ex.to_sell_listings(gated.filter(F.col("skip_reason").isNull()), rate, run_ts)
+            new = append_new_listings(target, listings, run_ts, "inventory").select(
+                "seq", F.lit(True).alias("is_new"))
         per = (lines.select("request_id", "seq").join(gated.select("seq", "skip_reason"), "seq", "left")
                .join(new, "seq", "left"))
         return per.groupBy("request_id").agg(
@@ -328,10 +340,14 @@ class Crawl:
             F.count_if(F.col("skip_reason").isNotNull()).alias("export_skipped"),
             F.count_if(F.coalesce("is_new", F.lit(False))).alias("new_listings"))
 
-    def inventory_run(self) -> DataFrame:
-        """One row per request: QA report, enrichment counts and export counts."""
+    def inventory_run(self, store_root: str | None = None, run_ts: str | None = None) -> DataFrame:
+        """One row per request: QA report, enrichment counts and export counts.
+
+        With ``store_root`` the run's new listings are appended to that listing store;
+        a rerun adds nothing.
+        """
         qa = self.qa_report()
-        exp = self.export_counts()
+        exp = self.export_counts(store_root, run_ts)
         z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
         return qa.join(exp, "request_id", "left").select(
             *qa.columns, *[z(c).alias(c) for c in ["export_items", "exportable", "export_skipped",
@@ -421,9 +437,10 @@ def qa_report(spark: SparkSession, folder: str) -> DataFrame:
     return Crawl(spark, folder).qa_report()
 
 
-def inventory_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Per request: QA report, enrichment and export counts of the whole run."""
-    return Crawl(spark, folder).inventory_run()
+def inventory_run(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Per request: QA report, enrichment and export counts of the whole run; with
+    ``store_root`` the new listings are appended to that store."""
+    return Crawl(spark, folder).inventory_run(store_root)
 
 
 _LIMITS_SQL = """coalesce(limits.max_pages_per_category, 3) AS max_pages_per_category,

@@ -140,6 +140,41 @@ def upsert_listings(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_
                        "createdAt", "updatedAt", "sellListingId")
 
 
+def append_new_listings(store, listings: DataFrame, run_ts: str, name: str) -> DataFrame:
+    """Append the sell listings whose key the store does not hold yet, as one delta.
+
+    Returns the appended listings (read back from a checkpoint when the session
+    has a shared folder, so later counts do not see the store after the write).
+    The delta is named after ``name`` and the batch it holds, so a repeated
+    call with the same input adds nothing.
+    """
+    current = store.read()
+    new = materialize(listings.join(ex.stored_keys(current), ["channel", "market", "channelItemId"],
+                                    "left_anti"))
+    key = F.concat_ws("\u0001", "channel", "market", "channelItemId")
+    rows = new.select(
+        F.xxhash64(key).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("sellListingId"), "channel", "market",
+        "channelItemId", "title", "sellPriceOriginal", "currencyOriginal", "sellPriceUsd", "fxRateToUsd",
+        "fxAsOfDate", "fulfillmentType", "listingTimestamp", "unifiedProductId",
+        F.lit(run_ts).alias("createdAt"), F.lit(run_ts).alias("updatedAt"))
+    batch = new.agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    if batch["n"]:
+        store.append(rows, f"{name}-{run_ts.replace(':', '')}-{batch['lo']}-{batch['hi']}-{batch['n']}")
+    return new
+
+
+def open_store(spark: SparkSession, folder: str, store_root: str | None):
+    """The listing store at ``store_root`` (a new one in the checkpoint folder when None),
+    seeded from ``stored_listings`` when it has no snapshot yet."""
+    from tianguis.sources.store import ListingStore
+    if store_root is None:
+        store_root = new_work_dir(spark, "listing-store")
+    store = ListingStore(spark, store_root)
+    if store.latest_number() is None:
+        store.initialise(read_table(spark, folder, "stored_listings"))
+    return store
+
+
 def export_listings(spark: SparkSession, folder: str, store_root: str | None = None,
                     run_ts: str = DEFAULT_RUN_TS, default_rate: float | None = None) -> DataFrame:
     """Incremental export of the loose items into a listing store; returns its summary.
@@ -151,31 +186,16 @@ def export_listings(spark: SparkSession, folder: str, store_root: str | None = N
     the ``stored_listings`` snapshot.  Running the same export again adds
     nothing, because its listings are then stored.
     """
-    from tianguis.sources.store import ListingStore
     configure(spark)
-    if store_root is None:
-        store_root = new_work_dir(spark, "listing-store")
-    store = ListingStore(spark, store_root)
-    if store.latest_number() is None:
-        store.initialise(read_table(spark, folder, "stored_listings"))
+    store = open_store(spark, folder, store_root)
     objs = _objects(spark, folder)
     gated = ex.gate_export(objs)
     listings = ex.to_sell_listings(gated.filter(F.col("skip_reason").isNull()),
                                    _rate(spark, folder, run_ts, default_rate), run_ts)
     current = store.read()
-    new = materialize(listings.join(ex.stored_keys(current), ["channel", "market", "channelItemId"],
-                                    "left_anti"))
-    key = F.concat_ws("\u0001", "channel", "market", "channelItemId")
-    rows = new.select(
-        F.xxhash64(key).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("sellListingId"), "channel", "market",
-        "channelItemId", "title", "sellPriceOriginal", "currencyOriginal", "sellPriceUsd", "fxRateToUsd",
-        "fxAsOfDate", "fulfillmentType", "listingTimestamp", "unifiedProductId",
-        F.lit(run_ts).alias("createdAt"), F.lit(run_ts).alias("updatedAt"))
-    batch = new.agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-    if batch["n"]:
-        store.append(rows, f"export-{run_ts.replace(':', '')}-{batch['lo']}-{batch['hi']}-{batch['n']}")
+    new = append_new_listings(store, listings, run_ts, "export")
     summary = ex.export_summary(objs, gated, new, current)
-    return summary.select("*", F.lit(store_root).alias("store_root"))
+    return summary.select("*", F.lit(store.root).alias("store_root"))
 
 
 ASOF_FX_SQL = """
