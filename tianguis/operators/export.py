@@ -178,15 +178,17 @@ def item_identity(gated: DataFrame) -> DataFrame:
 def convert_prices(kept: DataFrame, rate_row: DataFrame, run_date: str) -> DataFrame:
     """Add ``sellPriceOriginal``, ``sellPriceUsd``, ``fxRateToUsd``, ``fxAsOfDate``, ``rate_date``.
 
-    ``rate_row`` is the one-row output of ``fx.rate_on``; it is broadcast.
+    ``rate_row`` is the one-row output of ``fx.rate_on``.  Its single value is
+    read once and becomes a literal of the plan, so no join is needed.
     ``fxAsOfDate`` is the run date even when the rate is older.
     """
-    joined = kept.withColumn("fx_key", F.lit(1)).join(F.broadcast(rate_row), "fx_key", "left")
-    return (joined.withColumn("sellPriceOriginal", F.col("price"))
-            .withColumn("sellPriceUsd", F.bround(F.col("price") * F.col("rate"), 6))
-            .withColumn("fxRateToUsd", F.col("rate"))
+    served = rate_row.first()
+    rate = F.lit(served["rate"]).cast("double")
+    return (kept.withColumn("sellPriceOriginal", F.col("price"))
+            .withColumn("sellPriceUsd", F.bround(F.col("price") * rate, 6))
+            .withColumn("fxRateToUsd", rate)
             .withColumn("fxAsOfDate", F.lit(run_date))
-            .drop("fx_key", "rate"))
+            .withColumn("rate_date", F.lit(served["rate_date"]).cast("date")))
 
 
 def loose_attributes(df: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def rate_on(fx: DataFrame, day: str, default_rate: float | None = None,
     """One row ``(fx_key, rate, rate_date)`` with the rate that serves ``day``.
 
     The row fails the job at execution time when neither a published rate nor a
-    default exists.  ``fx_key`` is the constant 1, for an equi-join.
+    default exists.  Callers read its single value once and use it as a literal.
     """
     d = F.to_date(F.lit(day))
     rates = published_rates(fx).filter(

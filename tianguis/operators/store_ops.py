@@ -25,11 +25,11 @@ def page_listings(store: DataFrame, channel: str, market: str, page: int = 1,
     if page < 1 or page_size < 1:
         raise ValueError("page and page_size start at 1")
     rows = store.filter((F.col("channel") == channel) & (F.col("market") == market))
-    total = rows.agg(F.count(F.lit(1)).alias("totalRows")).withColumn("k", F.lit(1))
+    total = rows.count()
     ordered = rows.orderBy(F.col("channelItemId").asc_nulls_first(), "sellListingId")
-    paged = ordered.offset((page - 1) * page_size).limit(page_size).withColumn("k", F.lit(1))
-    return paged.join(F.broadcast(total), "k").select(
-        "sellListingId", "channelItemId", "title", "sellPriceOriginal", "totalRows")
+    paged = ordered.offset((page - 1) * page_size).limit(page_size)
+    return paged.select("sellListingId", "channelItemId", "title", "sellPriceOriginal",
+                        F.lit(total).cast("bigint").alias("totalRows"))
 
 
 def incoming_from_items(items: DataFrame) -> DataFrame:
@@ -61,10 +61,9 @@ def upsert_listings(store: DataFrame, incoming: DataFrame, run_ts: str) -> DataF
         F.min("createdAt").alias("first_created"))
     latest = incoming.groupBy(*keys).agg(
         F.max_by(F.struct("title", "sellPriceOriginal"), "seq").alias("b"))
-    top_id = store.agg(F.coalesce(F.max("sellListingId"), F.lit(0)).alias("top_id")).withColumn("k", F.lit(1))
+    top_id = store.agg(F.coalesce(F.max("sellListingId"), F.lit(0))).first()[0]
     merged = kept.join(latest, keys, "full_outer")
-    fresh_id = F.col("top_id") + 1 + F.monotonically_increasing_id()
-    merged = merged.withColumn("k", F.lit(1)).join(F.broadcast(top_id), "k")
+    fresh_id = F.lit(top_id).cast("bigint") + 1 + F.monotonically_increasing_id()
     in_batch = F.col("b").isNotNull()
     out = merged.select(
         F.coalesce(F.col("s.sellListingId"), fresh_id).alias("sellListingId"),
