@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tianguis.session import checkpoint_root
+from tianguis.session import materialize
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, node: str, via: str,
@@ -17,17 +17,18 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str, via: str
     list); two nodes are adjacent when they share a ``via``.  Each round
     spreads the smallest label of a ``via`` to all its nodes; the loop stops
     when no label changes.  Every few rounds the labels are checkpointed to
-    the session's checkpoint folder so the plan does not grow with the rounds.
+    the session's shared checkpoint folder so the plan does not grow with the
+    rounds (without such a folder the lineage is kept, which is slower for
+    long chains but gives the same labels).
     """
-    checkpoint_root(links.sparkSession)
     labels = nodes.select(F.col(node).alias("n"), F.col(node).alias("label"))
-    pairs = links.select(F.col(node).alias("n"), F.col(via).alias("via")).distinct().checkpoint()
+    pairs = materialize(links.select(F.col(node).alias("n"), F.col(via).alias("via")).distinct())
     for round_no in range(1, max_rounds + 1):
         via_label = pairs.join(labels, "n").groupBy("via").agg(F.min("label").alias("label"))
         offered = pairs.join(via_label, "via").select("n", "label")
         new = labels.unionByName(offered).groupBy("n").agg(F.min("label").alias("label"))
         if round_no % checkpoint_every == 0:
-            new = new.checkpoint()
+            new = materialize(new)
         changed = new.join(labels.withColumnRenamed("label", "old"), "n") \
             .filter(F.col("label") < F.col("old")).limit(1).count()
         labels = new
