@@ -91,8 +91,7 @@ def recover_permalinks(objs: DataFrame) -> DataFrame:
               .when(F.col("_hit").isNotNull(), F.struct(F.col("_hit.key").alias("field"),
                                                         F.col("_hit.s").alias("url"))))
     return J.fence(df.withColumn("_found", chosen)
-                   .withColumn("permalink", F.col("_found.url"))
-                   .withColumn("field", F.col("_found.field"))
+                   .withColumns({"permalink": F.col("_found.url"), "field": F.col("_found.field")})
                    .drop("_found", "_alias", "_entries", "_keyed", "_hit"), "recover")
 
 
@@ -118,8 +117,8 @@ def gate_export(objs: DataFrame) -> DataFrame:
     from_text = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
     price = F.coalesce(num, F.when(is_finite(from_text), from_text))
     currency = F.when(~_t("currency"), F.lit(profile.CURRENCY)).otherwise(F.upper(_s("currency")))
-    df = (df.withColumn("title", F.coalesce(strip_ws(_s("title")), F.lit("")))
-          .withColumn("_price", price).withColumn("currency", currency))
+    df = df.withColumns({"title": F.coalesce(strip_ws(_s("title")), F.lit("")), "_price": price,
+                         "currency": currency})
     reason = (F.when(F.col("permalink").isNull() | (F.col("permalink") == ""),
                      F.lit(profile.SKIP_MISSING_PERMALINK))
               .when(F.length(F.col("title")) < 3, F.lit(profile.SKIP_INVALID_PAYLOAD))
@@ -184,11 +183,10 @@ def convert_prices(kept: DataFrame, rate_row: DataFrame, run_date: str) -> DataF
     """
     served = rate_row.first()
     rate = F.lit(served["rate"]).cast("double")
-    return (kept.withColumn("sellPriceOriginal", F.col("price"))
-            .withColumn("sellPriceUsd", F.bround(F.col("price") * rate, 6))
-            .withColumn("fxRateToUsd", rate)
-            .withColumn("fxAsOfDate", F.lit(run_date))
-            .withColumn("rate_date", F.lit(served["rate_date"]).cast("date")))
+    return kept.withColumns({"sellPriceOriginal": F.col("price"),
+                             "sellPriceUsd": F.bround(F.col("price") * rate, 6),
+                             "fxRateToUsd": rate, "fxAsOfDate": F.lit(run_date),
+                             "rate_date": F.lit(served["rate_date"]).cast("date")})
 
 
 def loose_attributes(df: DataFrame) -> DataFrame:
@@ -200,12 +198,11 @@ def loose_attributes(df: DataFrame) -> DataFrame:
              .when(_s("pictures") != "",
                    F.when(F.col("_pics_parsed").isNull(), _s("pictures"))
                     .when(J.kind_of(F.col("_pics_parsed")) == "array", first_of(F.col("_pics_parsed")))))
-    return (df.withColumn("image", image)
-            .withColumn("condition", A.nonempty(_s("condition")))
-            .withColumn("brand", F.coalesce(A.nonempty(_s("brand")), A.jsonld_brand(F.col("_attrs"))))
-            .withColumn("rating", A.rating(F.col("_attrs")))
-            .withColumn("reviewsCount", A.rating_count(F.col("_attrs")))
-            .withColumn("attributes_json", F.to_json(F.col("_attrs")))
+    return (df.withColumns({
+        "image": image, "condition": A.nonempty(_s("condition")),
+        "brand": F.coalesce(A.nonempty(_s("brand")), A.jsonld_brand(F.col("_attrs"))),
+        "rating": A.rating(F.col("_attrs")), "reviewsCount": A.rating_count(F.col("_attrs")),
+        "attributes_json": F.to_json(F.col("_attrs"))})
             .drop("_pics_parsed"))
 
 
@@ -234,8 +231,7 @@ def to_sell_listings(gated_kept: DataFrame, rate_row: DataFrame, run_ts: str,
 def export_candidates(gated: DataFrame) -> DataFrame:
     """Kept items with the store key ``(channel, market, channelItemId)``."""
     kept = item_identity(gated.filter(F.col("skip_reason").isNull()))
-    return (kept.withColumn("channel", F.lit(profile.CHANNEL))
-            .withColumn("market", F.lit(profile.MARKET)))
+    return kept.withColumns({"channel": F.lit(profile.CHANNEL), "market": F.lit(profile.MARKET)})
 
 
 def stored_keys(store: DataFrame) -> DataFrame:
@@ -265,7 +261,7 @@ def export_summary(objs: DataFrame, gated: DataFrame, new: DataFrame, store: Dat
                         & F.col("channelItemId").isNotNull() & (F.col("channelItemId") != ""))
     stored = stored_keys(store).withColumn("_stored", F.lit(True))
     keyed = (item_identity(gated).select("skip_reason", "channelItemId")
-             .withColumn("channel", F.lit(profile.CHANNEL)).withColumn("market", F.lit(profile.MARKET)))
+             .withColumns({"channel": F.lit(profile.CHANNEL), "market": F.lit(profile.MARKET)}))
     flagged = keyed.join(stored, keys, "left")
     per_reason = flagged.groupBy(F.col("skip_reason").alias("reason")).agg(
         F.count(F.lit(1)).alias("n"),
