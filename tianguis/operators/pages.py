@@ -44,19 +44,23 @@ def is_detail_url(url: Column) -> Column:
             & ~url.contains("listado."))
 
 
-def latest_captures(captures: DataFrame) -> DataFrame:
+def latest_captures(captures: DataFrame, keep_html: bool = True) -> DataFrame:
     """One row per URL: its latest good capture, else its latest capture.
 
     Ties on ``fetched_at`` go to the larger status, then the longer document.
-    ``html`` of the chosen capture is kept for later jobs.
+    With ``keep_html`` the chosen capture's ``html`` is kept for later jobs;
+    without it the document never enters the shuffle: its length and
+    presence are computed where the page is read.
     """
-    ok = is_ok(F.col("status"), F.col("html"))
-    order = F.struct(ok, F.col("fetched_at"), F.col("status"),
-                     F.coalesce(F.length("html"), F.lit(-1)))
-    chosen = F.max_by(F.struct("status", "fetched_at", ok.alias("ok"), "html"), order)
-    return (captures.groupBy("url")
+    pages = captures.select("url", "status", "fetched_at",
+                            is_ok(F.col("status"), F.col("html")).alias("ok"),
+                            F.coalesce(F.length("html"), F.lit(-1)).alias("_len"),
+                            *(["html"] if keep_html else []))
+    order = F.struct("ok", "fetched_at", "status", "_len")
+    chosen = F.max_by(F.struct("status", "fetched_at", "ok", *(["html"] if keep_html else [])), order)
+    return (pages.groupBy("url")
             .agg(chosen.alias("c"), F.count(F.lit(1)).alias("n_captures"))
-            .select("url", "c.status", "c.fetched_at", "c.ok", "n_captures", "c.html"))
+            .select("url", "c.status", "c.fetched_at", "c.ok", "n_captures", *(["c.html"] if keep_html else [])))
 
 
 def with_page_facts(pages: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def detail_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_captures(spark: SparkSession, folder: str) -> DataFrame:
     """One row per URL: its latest good capture, else its latest capture, with the count."""
-    return pg.latest_captures(_captures(spark, folder)).drop("html")
+    return pg.latest_captures(_captures(spark, folder), keep_html=False)
 
 
 def fetch_health(spark: SparkSession, folder: str) -> DataFrame:
