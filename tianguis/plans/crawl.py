@@ -38,8 +38,11 @@ class Crawl:
     """Shared DataFrames of one crawl job over a folder of tables."""
 
     def __init__(self, spark: SparkSession, folder: str, max_sellers: int | None = profile.MAX_SELLERS_TOTAL,
-                 max_cards: int | None = profile.MAX_CARDS_PER_SELLER,
+                 max_cards: int = profile.MAX_CARDS_PER_SELLER,
                  max_fallback_permalinks: int | None = profile.MAX_FALLBACK_PERMALINKS):
+        if not isinstance(max_cards, int) or max_cards < 1:
+            # The top cards of a seller are returned as one array per seller, so they are bounded.
+            raise ValueError("max_cards must be a positive number of cards per seller")
         configure(spark)
         self.spark = spark
         self.folder = folder
