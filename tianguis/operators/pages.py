@@ -71,6 +71,19 @@ def with_page_facts(pages: DataFrame) -> DataFrame:
     return pages.mapInArrow(html_facts.facts_batches, ddl)
 
 
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Spread pages over the session's cores when the scan gives fewer tasks than that.
+
+    Parsing costs far more than moving a document, so a table stored as a few
+    large row groups is redistributed round-robin before the parse.  A large
+    table already scans as many tasks and is parsed where it is read.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def good_page_facts(captures: DataFrame, url_filter: Column | None = None, snippet: bool = True) -> DataFrame:
     """Facts of each URL's latest good capture: ``url, fetched_at, snippet, facts``.
 
@@ -82,6 +95,7 @@ def good_page_facts(captures: DataFrame, url_filter: Column | None = None, snipp
     good = captures.filter(is_ok(F.col("status"), F.col("html")))
     if url_filter is not None:
         good = good.filter(url_filter)
+    good = spread_for_parsing(good)
     head = (F.substring("html", 1, profile.SNIPPET_CHARS) if snippet else F.lit(None).cast("string"))
     parsed = with_page_facts(good.select(
         "url", "fetched_at", F.length("html").alias("html_len"), head.alias("snippet"), "html"))
