@@ -28,6 +28,11 @@ def kind_of(x: Column) -> Column:
     return F.element_at(kind_map, word)
 
 
+def _kind_sql(x: str) -> str:
+    pairs = ", ".join(f"'{word}', '{name}'" for word, name in _KINDS.items())
+    return f"element_at(map({pairs}), substring_index(substring_index(schema_of_variant({x}), '<', 1), '(', 1))"
+
+
 def typed_fields(df: DataFrame, text_col: str, names: list[str], prefix: str = "j") -> DataFrame:
     """Parse JSON object text once into ``{prefix}`` (a struct of VARIANT fields) and add,
     for every field ``n``: ``{prefix}_k_n`` (JSON type), ``{prefix}_s_n`` (string value),
@@ -35,30 +40,33 @@ def typed_fields(df: DataFrame, text_col: str, names: list[str], prefix: str = "
     ``or`` chain).
 
     Repeated keys resolve to their last value.  Each step is its own small
-    projection so that the generated code stays compact.
+    projection so that the generated code stays compact; the expressions are
+    written as SQL text, one per column, which keeps building the plan cheap
+    however many fields there are.
     """
     schema = "struct<" + ", ".join(f"`{n}`: variant" for n in names) + ">"
-    df = df.withColumn(prefix, F.from_json(F.col(text_col), schema))
-    f = lambda n: F.col(prefix)[n]
-    df = df.select("*", *[kind_of(f(n)).alias(f"{prefix}_k_{n}") for n in names])
+    df = df.selectExpr("*", f"from_json(`{text_col}`, '{schema}') AS `{prefix}`")
+    x = lambda n: f"`{prefix}`.`{n}`"
+    k = lambda n: f"`{prefix}_k_{n}`"
+    df = df.selectExpr("*", *[f"{_kind_sql(x(n))} AS {k(n)}" for n in names])
     cols = []
     for n in names:
-        k = F.col(f"{prefix}_k_{n}")
-        cols.append(F.when(k == "string", F.try_variant_get(f(n), "$", "string")).alias(f"{prefix}_s_{n}"))
-        num = F.when(k == "number", F.try_variant_get(f(n), "$", "double"))
-        cols.append(F.when(is_finite(num), num).alias(f"{prefix}_d_{n}"))
-    df = df.select("*", *cols)
+        num = f"try_variant_get({x(n)}, '$', 'double')"
+        cols.append(f"CASE WHEN {k(n)} = 'string' THEN try_variant_get({x(n)}, '$', 'string') END "
+                    f"AS `{prefix}_s_{n}`")
+        cols.append(f"CASE WHEN {k(n)} = 'number' AND NOT isnan({num}) AND abs({num}) < CAST('Infinity' AS DOUBLE) "
+                    f"THEN {num} END AS `{prefix}_d_{n}`")
+    df = df.selectExpr("*", *cols)
     truth = []
     for n in names:
-        k, sv = F.col(f"{prefix}_k_{n}"), F.col(f"{prefix}_s_{n}")
-        t = (F.when(k.isNull() | (k == "null"), F.lit(False))
-             .when(k == "number", F.try_variant_get(f(n), "$", "double") != 0)
-             .when(k == "string", sv != "")
-             .when(k == "boolean", F.try_variant_get(f(n), "$", "boolean"))
-             .when(k.isin("array", "object"), ~F.to_json(f(n)).isin("[]", "{}"))
-             .otherwise(F.lit(True)))
-        truth.append(t.alias(f"{prefix}_t_{n}"))
-    return fence(df.select("*", *truth), prefix)
+        truth.append(
+            f"CASE WHEN {k(n)} IS NULL OR {k(n)} = 'null' THEN false "
+            f"WHEN {k(n)} = 'number' THEN try_variant_get({x(n)}, '$', 'double') != 0 "
+            f"WHEN {k(n)} = 'string' THEN `{prefix}_s_{n}` != '' "
+            f"WHEN {k(n)} = 'boolean' THEN try_variant_get({x(n)}, '$', 'boolean') "
+            f"WHEN {k(n)} IN ('array', 'object') THEN NOT to_json({x(n)}) IN ('[]', '{{}}') "
+            f"ELSE true END AS `{prefix}_t_{n}`")
+    return fence(df.selectExpr("*", *truth), prefix)
 
 
 def fence(df: DataFrame, name: str = "") -> DataFrame:
