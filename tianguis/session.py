@@ -14,8 +14,12 @@ from pyspark.sql import SparkSession
 
 # SQL options the jobs depend on.  Repeated JSON keys resolve to the last
 # value, the session clock is UTC, and Arrow batches stay small because a
-# batch of captured pages carries whole HTML documents.
+# batch of captured pages carries whole HTML documents.  Typed JSON items are
+# a hundred-odd columns wide, above the default field limit of whole-stage
+# code generation; the higher limit keeps them compiled (Spark falls back to
+# interpreted evaluation on its own if a generated method grows too large).
 JOB_SETTINGS = {
+    "spark.sql.codegen.maxFields": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
