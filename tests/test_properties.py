@@ -44,3 +44,15 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+def test_crawl_run_does_not_depend_on_partitioning(spark, sf001):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "2")
+        few = spark_rows(crawl.inventory_run(spark, sf001))
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        many = spark_rows(crawl.inventory_run(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many
