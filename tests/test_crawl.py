@@ -81,3 +81,18 @@ def test_follow_pagination_matches_a_plain_walk(spark, request, which):
             url, hop = nxt, hop + 1
     got = {(r["seed"], r["hop"], r["url"], r["ok"]) for r in crawl.follow_pagination(spark, folder).collect()}
     assert got == want
+
+
+def test_crawl_keys_on_odd_tables(spark, odd):
+    run = crawl.Crawl(spark, odd)
+    checks = [(run.category_inventory(), ["request_id", "seed"]),
+              (run.seller_inventory(), ["request_id", "seller_id"]),
+              (run.seller_frontier(), ["request_id", "seller_id"]),
+              (run.item_frontier().filter(F.col("url").isNotNull()), ["request_id", "url"]),
+              (run.inventory_run(), ["request_id"])]
+    for df, key in checks:
+        assert df.groupBy(*key).count().filter(F.col("count") > 1).count() == 0, key
+    frontier = run.item_frontier().count()
+    assert run.enrich_items().count() == frontier
+    for r in run.enrichment_stats().collect():
+        assert r["attempted"] == r["enriched"] + r["errors"]
