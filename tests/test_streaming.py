@@ -55,3 +55,17 @@ def test_export_keys_stream(spark, split_folder, sf001, tmp_path):
     again = jobs.streaming_export_keys(spark, split_folder, work_dir=work, max_files_per_trigger=1)
     assert rows(again, cols) == rows(got, cols)
     assert ListingStore(spark, os.path.join(work, "store")).read().count() == store.count()
+
+
+def test_card_stats_resume_after_more_files_arrive(spark, sf001, tmp_path):
+    cols = ["seed", "total", "valid", "needs_enrichment", "ready", "filtered_out"]
+    folder = str(tmp_path / "arriving")
+    table = os.path.join(folder, "raw_cards.parquet")
+    cards_df = spark.read.parquet(os.path.join(sf001, "raw_cards.parquet"))
+    first, second = cards_df.randomSplit([0.5, 0.5], seed=7)
+    first.write.parquet(table)
+    work = str(tmp_path / "work")
+    jobs.streaming_card_stats(spark, folder, work_dir=work, max_files_per_trigger=1).collect()
+    second.write.mode("append").parquet(table)
+    got = jobs.streaming_card_stats(spark, folder, work_dir=work, max_files_per_trigger=1)
+    assert rows(got, cols) == rows(cards.card_stats(spark, sf001), cols)
