@@ -69,3 +69,28 @@ def test_card_stats_resume_after_more_files_arrive(spark, sf001, tmp_path):
     second.write.mode("append").parquet(table)
     got = jobs.streaming_card_stats(spark, folder, work_dir=work, max_files_per_trigger=1)
     assert rows(got, cols) == rows(cards.card_stats(spark, sf001), cols)
+
+
+def test_export_keys_resume_after_more_files_arrive(spark, sf001, tmp_path):
+    from tianguis.sources.store import ListingStore
+    folder = str(tmp_path / "arriving")
+    for name in ["stored_listings", "fx_rates"]:
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).write.parquet(
+            os.path.join(folder, f"{name}.parquet"))
+    table = os.path.join(folder, "loose_items.parquet")
+    lines = spark.read.parquet(os.path.join(sf001, "loose_items.parquet"))
+    first, second = lines.randomSplit([0.5, 0.5], seed=11)
+    second.write.parquet(table)
+    work = str(tmp_path / "work")
+    jobs.streaming_export_keys(spark, folder, work_dir=work, max_files_per_trigger=1).collect()
+    first.write.mode("append").parquet(table)
+    got = jobs.streaming_export_keys(spark, folder, work_dir=work, max_files_per_trigger=1)
+    want = export.new_listings(spark, sf001).groupBy("channel", "market", "channelItemId") \
+        .agg({"seq": "min"}).withColumnRenamed("min(seq)", "first_seq")
+    cols = ["channel", "market", "channelItemId", "first_seq"]
+    assert rows(got, cols) == rows(want, cols)
+    stored = ListingStore(spark, os.path.join(work, "store")).read()
+    added = stored.join(spark.read.parquet(os.path.join(sf001, "stored_listings.parquet")).select("sellListingId"),
+                        "sellListingId", "left_anti")
+    assert added.count() == want.count()
+    assert added.groupBy("channel", "market", "channelItemId").count().filter("count > 1").count() == 0
