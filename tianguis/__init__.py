@@ -15,4 +15,11 @@ Layout:
 * ``streaming``  Structured Streaming variants of the card and export jobs
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package travel to the executors by value, so the package need not be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session", "profile", "schemas"]

@@ -102,13 +102,13 @@ def product_price_spread(raw: DataFrame) -> DataFrame:
         "product_id", "sellers", "cards", "min_price", "median_price", "max_price")
 
 
-def seller_product_groups(raw: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def seller_product_groups(raw: DataFrame) -> DataFrame:
     """Group sellers linked, directly or through others, by listing the same catalog product."""
     links = identity.add_listing_ids(raw.filter(F.col("seller_id").isNotNull())
                                      .select("seller_id", "permalink").distinct(), "permalink") \
         .select("seller_id", "product_id").distinct()
     sellers = raw.filter(F.col("seller_id").isNotNull()).select("seller_id").distinct()
     edges = links.filter(F.col("product_id").isNotNull())
-    labels = connected_components(sellers, edges, "seller_id", "product_id", checkpoint_every)
+    labels = connected_components(sellers, edges, "seller_id", "product_id")
     sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "group_id").select("seller_id", "group_id", "size")

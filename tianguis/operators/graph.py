@@ -1,37 +1,51 @@
-"""Connected components of a bipartite graph as iterated joins and aggregates."""
+"""Connected components of very large graphs by alternating star steps."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tianguis.session import materialize
+from tianguis.session import stored
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, node: str, via: str,
-                         checkpoint_every: int = 4, max_rounds: int = 10_000) -> DataFrame:
-    """Label every node with the smallest node of its component.
+def components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) for every node of the edges (``a``, ``b``).
 
-    ``nodes`` has one row per node (column ``node``).  ``links`` pairs nodes
-    with shared ``via`` values (for example sellers with the products they
-    list); two nodes are adjacent when they share a ``via``.  Each round
-    spreads the smallest label of a ``via`` to all its nodes; the loop stops
-    when no label changes.  Every few rounds the labels are checkpointed to
-    the session's shared checkpoint folder so the plan does not grow with the
-    rounds (without such a folder the lineage is kept, which is slower for
-    long chains but gives the same labels).
+    Each step links the larger neighbours of a node to the smallest node near it, then does the
+    same for its smaller neighbours.  Paths shrink by a constant factor, so the steps grow with the
+    logarithm of the longest path.  The loop ends when a step changes nothing, which is when every
+    node points at the smallest of its component.
     """
-    labels = nodes.select(F.col(node).alias("n"), F.col(node).alias("label"))
-    pairs = materialize(links.select(F.col(node).alias("n"), F.col(via).alias("via")).distinct())
-    for round_no in range(1, max_rounds + 1):
-        via_label = pairs.join(labels, "n").groupBy("via").agg(F.min("label").alias("label"))
-        offered = pairs.join(via_label, "via").select("n", "label")
-        new = labels.unionByName(offered).groupBy("n").agg(F.min("label").alias("label"))
-        if round_no % checkpoint_every == 0:
-            new = materialize(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "n") \
-            .filter(F.col("label") < F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select(F.col("n").alias(node), F.col("label").alias("group_id"))
+    pairs = stored(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+                   .filter("u > v").distinct(), "edges")
+    seen = _fingerprint(pairs)
+    while True:
+        both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = both.groupBy("u").agg(F.least("u", F.min("v")).alias("low"))
+        large = both.join(low, "u").filter("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        low = large.groupBy("u").agg(F.min("v").alias("low"))
+        small = large.join(low, "u").filter("v > low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        pairs = stored(small.unionByName(low.toDF("u", "v")).distinct(), "edges")
+        now = _fingerprint(pairs)
+        if now == seen:
+            roots = pairs.select("v").distinct()
+            return pairs.toDF("node", "component").unionByName(roots.select(F.col("v").alias("node"), F.col("v").alias("component")))
+        seen = now
+
+
+def _fingerprint(pairs: DataFrame) -> tuple:
+    return tuple(pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+
+def connected_components(nodes: DataFrame, links: DataFrame, node: str, via: str) -> DataFrame:
+    """Label every node with the smallest node of its component, as ``group_id``.
+
+    ``nodes`` has one row per node (column ``node``).  ``links`` pairs nodes with shared ``via``
+    values (for example sellers with the products they list); two nodes are adjacent when they
+    share one.  Every node is linked to the smallest node of each of its ``via`` values.
+    """
+    pairs = links.select(node, via).distinct()
+    edges = pairs.join(pairs.groupBy(via).agg(F.min(node).alias("low")), via)
+    found = components(edges, node, "low").toDF(node, "component")
+    return nodes.select(node).join(found, node, "left") \
+        .select(node, F.coalesce("component", node).alias("group_id"))

@@ -8,9 +8,11 @@ shared folder that the cluster names for checkpoints.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # SQL options the jobs depend on.  Repeated JSON keys resolve to the last
 # value, the session clock is UTC, and Arrow batches stay small because a
@@ -60,8 +62,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     It comes from ``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``.
-    Jobs that cut lineage or keep streaming state need it; without one they fail
-    early instead of writing to a machine-local folder.
+    Jobs that cut lineage or keep streaming state need it.  A session that runs on one
+    machine (``local[...]``) gets a temporary folder where none is set; on a cluster the
+    jobs fail early instead of writing to a machine-local folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -70,6 +73,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^-]*\])?", sc.master):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tianguis-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "this job needs a shared checkpoint folder: set spark.checkpoint.dir "
@@ -103,3 +109,14 @@ def materialize(df):
     if not has_checkpoint_root(df.sparkSession):
         return df
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet in the session's shared checkpoint folder and read it back.
+
+    Later steps read the file, so the plan stays short and a lost executor does not bring
+    back earlier work.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
