@@ -7,10 +7,11 @@ probability below one in a million.  The samples are also folded into an odd ske
 one of 512 bits, and the number of bits that differ between two sketches estimates the similarity.
 Pairs that are clearly below the threshold stop there; the others are compared on their full sets.
 
-A bucket of ``m`` classes is not expanded into all its pairs.  It is compared with a few pivots at
-a time, and classes that are already linked need no comparison.  Pivots leave the bucket once
-they have met everyone in it, and their number doubles from round to round, so that every pair is
-either compared or linked through others, without a cap on the size of a bucket.
+A bucket is not expanded into all its pairs.  First everyone in it meets its smallest member, which
+links most copies of one text.  Buckets whose members are then still apart form families.  In a
+family, those outside its largest linked group are compared with all others: both sides are cut into
+blocks of bounded size, and a task counts the shared shingles of two blocks at once and returns
+links only.
 
 Documents without words, and rows without an id, are linked with nothing.  Rows that repeat an id
 and its text are one document.
@@ -37,6 +38,7 @@ BANDS, ROWS = 24, 5
 SKETCH_WORDS = 8  # of 64 bits
 # Pairs whose estimate is this far below the threshold are dropped: six standard errors.
 MARGIN = 0.2
+BLOCK = 300_000  # shingles in one side of a block comparison, about
 
 
 def shingle_set(hashes: WordHashes, text: bytes, n: int = SHINGLE) -> np.ndarray:
@@ -118,6 +120,66 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))).select("a", "b")
 
 
+def _labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``doc_id`` and ``label``, the smallest document it is linked with."""
+    return stored(nodes.join(components(links, "a", "b").withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                  .select("doc_id", F.coalesce("component", "doc_id").alias("label")), "labels")
+
+
+def _families(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``label`` and ``family`` of the members of buckets that hold more than one label."""
+    labelled = members.join(labels, "doc_id")
+    mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                                           F.min("doc_id").alias("first")).filter("low < high")
+    meet = stored(labelled.join(mixed.select("bucket", "first"), "bucket").select("doc_id", "label", "first").distinct(), "mixed")
+    family = components(meet, "doc_id", "first").toDF("doc_id", "family")
+    return meet.select("doc_id", "label").distinct().join(family, "doc_id")
+
+
+def _links_in_families(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of one family that have different labels."""
+    rows = stored(families.join(sets, "doc_id").withColumn("size", F.size("shingles").cast("long")), "families")
+    largest = rows.groupBy("family", "label").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    cut = lambda size: F.ceil(size / BLOCK).cast("int")
+    plan = largest.groupBy("family").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("size").alias("size"),
+                                         F.max_by("size", F.struct("n", "label")).alias("main_size")) \
+        .select("family", "main", cut(F.col("size")).alias("blocks"),
+                F.greatest(cut(F.col("size") - F.col("main_size")), F.lit(1)).alias("other_blocks"))
+    planned = rows.join(plan, "family")
+    block = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    one = planned.filter("label <> main").select("family", block("other_blocks").alias("i"), every("blocks").alias("j"),
+                                                 "doc_id", "label", "shingles")
+    other = planned.select("family", every("other_blocks").alias("i"), block("blocks").alias("j"), "doc_id", "label", "shingles") \
+        .toDF("family", "i", "j", "doc_id", "label", "shingles")
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        return linked(left, right, percent)
+
+    return one.groupBy("family", "i", "j").cogroup(other.groupBy("family", "i", "j")).applyInArrow(compare, "a long, b long")
+
+
+def linked(left: pa.Table, right: pa.Table, percent: int) -> pa.Table:
+    """Links (a, b) from each document on the left to one document of each other label on the right."""
+    ids, labels = right["doc_id"].to_numpy(), right["label"].to_numpy()
+    sizes = np.array([len(s) for s in right["shingles"]], np.int64)
+    shingles = np.concatenate([s.values.to_numpy() for s in right["shingles"]] or [np.empty(0, np.int64)])
+    order = np.argsort(shingles, kind="stable")
+    shingles, owner = shingles[order], np.repeat(np.arange(len(ids)), sizes)[order]
+    a, b = [], []
+    for doc_id, label, own in zip(left["doc_id"].to_pylist(), left["label"].to_pylist(), left["shingles"], strict=True):
+        x = own.values.to_numpy()
+        low = np.searchsorted(shingles, x)
+        count = np.searchsorted(shingles, x, "right") - low
+        at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        shared = np.bincount(owner[at], minlength=len(ids))
+        close = np.flatnonzero((100 * shared >= percent * (len(x) + sizes - shared)) & (labels != label))
+        for k in close[np.unique(labels[close], return_index=True)[1]]:
+            a.append(doc_id)
+            b.append(int(ids[k]))
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -137,28 +199,14 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sketches = stored(matching(heads, compared, "doc_id").select("doc_id", "sketch"), "sketches")
     sets = stored(_sets(matching(docs, compared, "doc_id")).dropDuplicates(["doc_id"]), "sets")
 
-    links, labels, salts = None, compared.withColumn("label", F.col("doc_id")), 1
-    while True:
-        labelled = members.join(labels, "doc_id")
-        mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")) \
-            .filter("low < high").select("bucket")
-        members = stored(labelled.join(mixed, "bucket", "left_semi"), "members")
-        pivots = stored(members.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"))
-                        .agg(F.min("doc_id").alias("a"), F.min_by("label", "doc_id").alias("of")), "pivots")
-        if pivots.isEmpty():
-            break
-        pairs = members.join(pivots, "bucket").filter("label <> of") \
-            .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
-        similar = pairs.join(sketches.toDF("b", "y"), "b").join(sketches.toDF("a", "x"), "a") \
-            .filter(similarity_estimate(F.col("x"), F.col("y")) >= percent / 100 - MARGIN).select("a", "b")
-        found = stored(_verified(similar, sets, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        if not found.isEmpty():
-            labels = compared.join(components(links, "a", "b"), F.col("doc_id") == F.col("node"), "left") \
-                .select("doc_id", F.coalesce("component", "doc_id").alias("label"))
-        members = members.join(pivots.select("bucket", F.col("a").alias("doc_id")), ["bucket", "doc_id"], "left_anti") \
-            .select("doc_id", "bucket")
-        salts *= 4
+    pivots = members.groupBy("bucket").agg(F.min("doc_id").alias("a"))
+    pairs = members.join(pivots, "bucket").filter("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    similar = pairs.join(sketches.toDF("b", "y"), "b").join(sketches.toDF("a", "x"), "a") \
+        .filter(similarity_estimate(F.col("x"), F.col("y")) >= percent / 100 - MARGIN).select("a", "b")
+    links = stored(_verified(similar, sets, percent), "links")
+    labels = _labels(compared, links)
+    more = stored(_links_in_families(_families(members, labels), sets, percent), "links")
+    labels = _labels(compared, links.unionByName(more))
 
     named = classes.join(labels, "doc_id", "left").select("set_id", F.coalesce("label", "doc_id").alias("component"))
     return signed.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("set_id")).alias("set_id")) \
