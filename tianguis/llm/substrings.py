@@ -27,8 +27,9 @@ WIDTH = 20
 SHORTEST = 5
 
 
-def anchor_runs(h: np.ndarray, size: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, first window and number of windows for each run of windows that share an anchor.
+def anchor_runs(h: np.ndarray, size: int, width: int,
+                alive: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor hash, first window and number of windows for each run of ``alive`` windows that share an anchor.
 
     Two windows of one run never hold the same words: their anchor lies at different offsets.
     """
@@ -41,8 +42,20 @@ def anchor_runs(h: np.ndarray, size: int, width: int) -> tuple[np.ndarray, np.nd
         best = np.where(smaller, best[hop:], best[:-hop])
         at = np.where(smaller, at[hop:], at[:-hop])
         covered += hop
-    first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-    return best[first], first, np.diff(np.r_[first, len(at)])
+    cut = at[1:] != at[:-1]
+    if alive is not None:
+        cut |= alive[1:] != alive[:-1]
+    first = np.flatnonzero(np.r_[True, cut])
+    n = np.diff(np.r_[first, len(at)])
+    if alive is not None:
+        first, n = first[alive[first]], n[alive[first]]
+    return best[first], first, n
+
+
+def in_runs(runs: pa.ListScalar, n: int) -> np.ndarray:
+    """Which of ``n`` windows lie in the runs."""
+    first, length = (runs.values.field(k).to_numpy() for k in ("first", "n"))
+    return np.cumsum(np.bincount(first, minlength=n + 1) - np.bincount(first + length, minlength=n + 1))[:n] > 0
 
 
 def _anchors(docs: DataFrame, size: int, width: int) -> DataFrame:
@@ -58,12 +71,9 @@ def _anchors(docs: DataFrame, size: int, width: int) -> DataFrame:
                 h = hashes.of((text.as_py() or b"").split())
                 if len(h) < width:
                     continue
-                spans = [(0, len(h))]
-                if limited:
-                    spans = merged_runs(batch.column("alive")[k].as_py(), width)
-                for start, end in spans:
-                    anchor, first, n = anchor_runs(h[start:end], size, width)
-                    found.append((anchor.view(np.int64), np.full(len(n), ids[k]), first + start, n))
+                alive = in_runs(batch.column("alive")[k], len(h) - width + 1) if limited else None
+                anchor, first, n = anchor_runs(h, size, width, alive)
+                found.append((anchor.view(np.int64), np.full(len(n), ids[k]), first, n))
             if found:
                 anchor, doc, first, n = map(np.concatenate, zip(*found, strict=True))
                 yield pa.RecordBatch.from_arrays(
@@ -73,17 +83,6 @@ def _anchors(docs: DataFrame, size: int, width: int) -> DataFrame:
     return docs.mapInArrow(find, "anchor long, doc_id long, first int, n int")
 
 
-def merged_runs(runs: list[dict], width: int) -> list[tuple[int, int]]:
-    """Word spans that the windows of ``runs`` cover, where neighbouring runs are joined."""
-    spans: list[tuple[int, int]] = []
-    for first, n in sorted((r["first"], r["n"]) for r in runs):
-        if spans and first == spans[-1][1] - width + 1:
-            spans[-1] = (spans[-1][0], first + n + width - 1)
-        else:
-            spans.append((first, first + n + width - 1))
-    return spans
-
-
 def _kept_words(docs: DataFrame, width: int) -> DataFrame:
     """Remove the words of all ``alive`` windows but those that start here first.
 
@@ -97,11 +96,10 @@ def _kept_words(docs: DataFrame, width: int) -> DataFrame:
             for text, alive, firsts in zip(*(batch.column(c) for c in ("text", "alive", "firsts")), strict=True):
                 tokens = text.as_py().encode().split()
                 windows = shingle_hashes(hashes.of(tokens), width)
-                later = np.zeros(len(windows), bool)
-                for run in alive.as_py():
-                    later[run["first"]:run["first"] + run["n"]] = True
+                later = in_runs(alive, len(windows))
                 own, start = np.unique(windows, return_index=True)
-                later[start[np.isin(own, np.array(firsts.as_py() or [], np.int64).view(np.uint64))]] = False
+                if firsts.is_valid:
+                    later[start[np.isin(own, firsts.values.to_numpy().view(np.uint64))]] = False
                 steps = np.zeros(len(tokens) + 1, np.int32)
                 steps[:len(later)] += later
                 steps[width:] -= later

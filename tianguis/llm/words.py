@@ -35,7 +35,7 @@ def lower_ascii(text: Column) -> Column:
 class WordHashes(dict):
     """64-bit hash of each word, computed once per task and kept for up to ``limit`` words."""
 
-    limit = 1_000_000
+    limit = 500_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.limit:
@@ -53,11 +53,6 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> _HALF)
 
 
-def join_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Hash of two neighbouring runs, from the hashes of both."""
-    return mix(left * _STEP + right)
-
-
 def shingle_hashes(h: np.ndarray, n: int) -> np.ndarray:
     """One hash for every run of ``n`` consecutive words."""
     count = max(len(h) - n + 1, 0)
