@@ -16,22 +16,38 @@ size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import string
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tianguis.llm.tables import small
-from tianguis.llm.words import count_words
 from tianguis.session import stored
 
 WEIGHTS = (5, 2, 1)
 MOST_EPOCHS = 3
+MARKS = (string.digits + string.punctuation).encode()
 PER_RANGE = 5_000  # documents per key range, on average
 
 
-def letter_share(text: Column) -> Column:
-    """Quality weight of a text: 0.1, and up to 1 with the share of characters that are no digits or symbols."""
-    marks = F.length(F.regexp_replace(text, r"[^0-9!-/:-@\[-`{-~]", ""))
-    return F.coalesce(1 - 0.9 * marks / F.greatest(F.length(text), F.lit(1)), F.lit(0.1))
+def measured(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``source``, ``size`` in words and ``quality``, the weight of each document.
+
+    The quality is 1 less nine tenths of the share of ASCII digits and symbols in the text.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [(t.as_py() or "").encode() for t in batch.column("text")]
+            quality = [1 - 0.9 * (1 - len(t.translate(None, MARKS)) / max(len(t), 1)) for t in texts]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("source"), pa.array([len(t.split()) for t in texts], pa.int64()),
+                 pa.array(quality, pa.float64())], ["doc_id", "source", "size", "quality"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", "text") \
+        .mapInArrow(measure, "doc_id long, source string, size long, quality double")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_EPOCHS) -> DataFrame:
@@ -57,13 +73,10 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
         F.when(F.col("limited"), F.lit(float(most)) * F.col("source_size")).otherwise(F.col("level") * F.col("weight")).alias("target"))
 
 
-def mix_sources(docs: DataFrame, quality: Column | None = None, seed: int = 17) -> DataFrame:
+def mix_sources(docs: DataFrame, seed: int = 17) -> DataFrame:
     """Per document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` words, ``source`` and ``copies``."""
-    text = F.col("text")
-    weight = F.greatest(quality if quality is not None else letter_share(text), F.lit(1e-3))
     draw = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    rows = stored(docs.select("doc_id", "source", count_words(text).alias("size"),
-                              (-F.log(draw) / weight).alias("key")), "sizes")
+    rows = stored(measured(docs).select("doc_id", "source", "size", (-F.log(draw) / F.col("quality")).alias("key")), "sizes")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     targets = sizes.join(source_targets(sizes.select("source", "source_size"))
                          .select(F.col("source").alias("name"), "target"), F.col("source").eqNullSafe(F.col("name")))

@@ -23,10 +23,6 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(blank, " "), "")
 
 
-def count_words(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-
-
 def lower_ascii(text: Column) -> Column:
     """``text`` with A to Z in lower case and every other character unchanged."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
