@@ -1,161 +1,163 @@
 """Source sites: which marketplace a URL belongs to, its page type and its site ID.
 
-The rule list is configuration, compiled into native ``CASE`` / ``rlike``
-expressions; no Python runs per row.  Matching ignores case.  The first source
-(in list order) whose domain pattern occurs anywhere in the URL wins.  Its page
-type is the name of its first matching named pattern, else ``category``,
-``search`` or ``general``; the site ID is group 1 of that first named pattern,
-not decoded.
+A URL is cut once into what precedes the site's domain, the path segments behind it and the
+query.  Each page type is then a condition on those parts that also yields the page's ID, so no
+rule has to read the whole URL.  Everything is a native expression and ignores case.  The first
+site (in list order) whose domain occurs anywhere in the URL owns it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+class UrlParts:
+    """Columns for the parts of ``url`` around the first place where ``domain`` occurs."""
+
+    def __init__(self, url: Column, domain: str):
+        at = F.instr(F.lower(url), domain)
+        rest = F.split_part(F.substr(url, at + len(domain)), F.lit("#"), F.lit(1))
+        self.before = F.lower(F.substr(url, F.lit(1), at - 1))
+        self.query = F.regexp_extract(rest, r"(?s)\?(.*)", 1)
+        self.segments = F.split(F.split_part(rest, F.lit("?"), F.lit(1)), "/")
+
+    def segment(self, n: int) -> Column:
+        """Path segment ``n``, from 1 on; empty where the path is shorter."""
+        return F.coalesce(F.get(self.segments, F.lit(n)), F.lit(""))
+
+    def named(self, n: int, name: str) -> Column:
+        return F.lower(self.segment(n)) == name
+
+    def after(self, name: str) -> Column:
+        """The segment behind the first one called ``name``."""
+        place = F.array_position(F.transform(self.segments, F.lower), name)
+        return F.when(place > 0, F.get(self.segments, place.cast("int")))
+
+
+def _start(text: Column, pattern: str) -> Column:
+    """What the group of ``pattern`` matches at the start of ``text``; null where it does not."""
+    return F.nullif(F.regexp_extract(text, "(?i)^" + pattern, 1), F.lit(""))
+
+
+def _mercadolibre(u: UrlParts) -> dict[str, Column]:
+    return {"product_id": _start(u.after("p"), r"(MLM\d+)"),
+            "up_id": _start(u.after("up"), r"(MLMU\d+)"),
+            "item_id": _start(u.segment(1), r"(?:MLM-)?(\d{6,15})"),
+            "seller": F.when(u.named(1, "tienda"), _start(u.segment(2), r"(\d+)"))}
+
+
+def _samsung(u: UrlParts) -> dict[str, Column]:
+    return {"product": F.nullif(u.segment(2), F.lit(""))}
+
+
+def _ebay(u: UrlParts) -> dict[str, Column]:
+    return {"search": F.when(u.named(1, "sch") & u.named(2, "i.html"), _start(u.query, r"(?:.*&)?_nkw=([^&]+)")),
+            "item": F.when(u.named(1, "itm"), _start(u.segment(2), r"(\d+)")),
+            "store": F.when(u.named(1, "str"), F.nullif(u.segment(2), F.lit("")))}
+
+
+def _amazon(u: UrlParts) -> dict[str, Column]:
+    product = F.when(u.named(1, "dp"), u.segment(2)).when(u.named(1, "gp") & u.named(2, "product"), u.segment(3))
+    return {"search": F.when(u.named(1, "s"), _start(u.query, "k=([^&]+)")),
+            "product": _start(product, "([A-Z0-9]{10})")}
+
+
+def _aliexpress(u: UrlParts) -> dict[str, Column]:
+    return {"search": F.when(u.named(1, "w"), _start(u.segment(2), r"wholesale-([^.-]+)")),
+            "product": F.when(u.named(1, "item"), _start(u.segment(2), r"(\d+)")),
+            "category": _start(u.segment(1), r".+-([^-]+)$")}
+
+
+def _begins(u: UrlParts, *starts: str) -> Column:
+    return F.lower(u.segment(1)).rlike("^(" + "|".join(starts) + ")")
+
+
 @dataclass(frozen=True)
-class SourceRule:
+class Site:
+    """A source site: its page types that carry an ID, and when other pages are categories or searches."""
+
     name: str
     display_name: str
     domain: str
-    domain_pattern: str
-    patterns: tuple[tuple[str, str], ...]
-    category_pattern: str
-    search_pattern: str
     market: str
+    pages: Callable[[UrlParts], dict[str, Column]]
+    category: Callable[[UrlParts], Column] = lambda u: F.lit(False)
+    search: Callable[[UrlParts], Column] = lambda u: F.lit(False)
     enabled: bool = True
 
 
-# The five source sites, in matching order: name, display name, domain, domain regex,
-# named URL patterns (name, regex with the ID in group 1), category regex, search regex
-# and the market code used for export.
-SOURCE_RULES = [
-    SourceRule("mercadolibre", "MercadoLibre México", "mercadolibre.com.mx", r"mercadolibre\.com\.mx",
-               (("product_id", r"/p/(MLM\d+)"),
-                ("up_id", r"/up/(MLMU\d+)"),
-                ("item_id", r"(?:articulo\.)?mercadolibre\.com\.mx/(?:MLM-)?(\d{6,15})"),
-                ("seller", r"(?:listado\.)?mercadolibre\.com\.mx/tienda/(\d+)")),
-               r"listado\.mercadolibre\.com\.mx/[a-z0-9-]+", r"listado\.mercadolibre\.com\.mx/_ContainerId_",
-               "MLM"),
-    SourceRule("samsung", "Samsung México", "samsung.com", r"samsung\.com",
-               (("product", r"samsung\.com/[^/]*/([^/]+)/?"),
-                ("category", r"samsung\.com/[^/]*/(smartphones|tablets|wearables)")),
-               r"samsung\.com/[^/]*/(smartphones|tablets|wearables|audiovideo)", r"samsung\.com/[^/]*/search",
-               "MX"),
-    SourceRule("ebay", "eBay", "ebay.com", r"ebay\.com",
-               (("search", r"ebay\.com/sch/i\.html\?.*_nkw=([^&]+)"),
-                ("item", r"ebay\.com/itm/(\d+)"),
-                ("store", r"ebay\.com/str/([^/]+)")),
-               r"ebay\.com/sch/i\.html", r"ebay\.com/sch/i\.html\?.*_nkw=", "US"),
-    SourceRule("amazon", "Amazon México", "amazon.com.mx", r"amazon\.com\.mx",
-               (("search", r"amazon\.com\.mx/s\?k=([^&]+)"),
-                ("product", r"amazon\.com\.mx/(?:dp|gp/product)/([A-Z0-9]{10})")),
-               r"amazon\.com\.mx/(?:s|b|electronics|computers|smartphones)", r"amazon\.com\.mx/s\?k=", "MX"),
-    SourceRule("aliexpress", "AliExpress", "aliexpress.com", r"aliexpress\.com",
-               (("search", r"aliexpress\.com/w/wholesale-([^.-]+)"),
-                ("product", r"aliexpress\.com/item/(\d+)"),
-                ("category", r"aliexpress\.com/[^/]+-([^/]+)")),
-               r"aliexpress\.com/(?:category|categories)", r"aliexpress\.com/w/wholesale-", "CN"),
+SITES = [
+    Site("mercadolibre", "MercadoLibre México", "mercadolibre.com.mx", "MLM", _mercadolibre,
+         category=lambda u: u.before.endswith("listado.") & _begins(u, "[a-z0-9-]"),
+         search=lambda u: u.before.endswith("listado.") & _begins(u, "_containerid_")),
+    Site("samsung", "Samsung México", "samsung.com", "MX", _samsung),
+    Site("ebay", "eBay", "ebay.com", "US", _ebay, category=lambda u: u.named(1, "sch") & u.named(2, "i.html")),
+    Site("amazon", "Amazon México", "amazon.com.mx", "MX", _amazon,
+         category=lambda u: _begins(u, "s", "b", "electronics", "computers")),
+    Site("aliexpress", "AliExpress", "aliexpress.com", "CN", _aliexpress,
+         category=lambda u: _begins(u, "category", "categories")),
 ]
 
-CASE_INSENSITIVE = "(?i)"
-
-
-def _ci(pattern: str) -> str:
-    return CASE_INSENSITIVE + pattern
-
-
-def source_name(url: Column, rules: list[SourceRule] = SOURCE_RULES) -> Column:
-    """Name of the first enabled source whose domain occurs in the URL, else null."""
-    out = None
-    for r in rules:
-        if not r.enabled:
-            continue
-        hit = url.rlike(_ci(r.domain_pattern))
-        out = F.when(hit, F.lit(r.name)) if out is None else out.when(hit, F.lit(r.name))
-    return out.otherwise(F.lit(None).cast("string"))
-
-
-def _per_source(source: Column, rules: list[SourceRule], value) -> Column:
-    out = None
-    for r in rules:
-        v = value(r)
-        out = F.when(source == r.name, v) if out is None else out.when(source == r.name, v)
-    return out
-
-
-def page_type(url: Column, source: Column, rules: list[SourceRule] = SOURCE_RULES) -> Column:
-    """First matching named pattern of the URL's source, else category, search or general."""
-    def of(r: SourceRule) -> Column:
-        c = None
-        for name, rx in r.patterns:
-            hit = url.rlike(_ci(rx))
-            c = F.when(hit, F.lit(name)) if c is None else c.when(hit, F.lit(name))
-        return (c.when(url.rlike(_ci(r.category_pattern)), F.lit("category"))
-                .when(url.rlike(_ci(r.search_pattern)), F.lit("search"))
-                .otherwise(F.lit("general")))
-    return _per_source(source, rules, of)
-
-
-def source_id(url: Column, source: Column, rules: list[SourceRule] = SOURCE_RULES) -> Column:
-    """Group 1 of the first named pattern of the URL's source that matches, else null."""
-    def of(r: SourceRule) -> Column:
-        c = None
-        for _, rx in r.patterns:
-            hit = url.rlike(_ci(rx))
-            v = F.regexp_extract(url, _ci(rx), 1)
-            c = F.when(hit, v) if c is None else c.when(hit, v)
-        return c
-    return _per_source(source, rules, of)
-
-
-def classify_urls(df: DataFrame, url: str = "url", rules: list[SourceRule] = SOURCE_RULES) -> DataFrame:
-    """Add ``source``, ``page_type`` and ``supported`` (a known, enabled source)."""
-    src = source_name(F.col(url), rules)
-    df = df.withColumn("source", src)
-    return (df.withColumn("page_type", page_type(F.col(url), F.col("source"), rules))
-            .withColumn("supported", F.col("source").isNotNull()))
-
-
-def with_source_ids(df: DataFrame, url: str = "url", rules: list[SourceRule] = SOURCE_RULES) -> DataFrame:
-    """Add ``source``, ``id_kind`` (the pattern name) and ``source_id``."""
-    df = df.withColumn("source", source_name(F.col(url), rules))
-    def kind(r: SourceRule) -> Column:
-        c = None
-        for name, rx in r.patterns:
-            hit = F.col(url).rlike(_ci(rx))
-            c = F.when(hit, F.lit(name)) if c is None else c.when(hit, F.lit(name))
-        return c
-    return (df.withColumn("id_kind", _per_source(F.col("source"), rules, kind))
-            .withColumn("source_id", source_id(F.col(url), F.col("source"), rules)))
-
-
-def source_table(spark: SparkSession, rules: list[SourceRule] = SOURCE_RULES) -> DataFrame:
-    """The rule list as a small dimension: name, display_name, domain, market, enabled."""
+
+def source_name(url: Column, sites: list[Site] = SITES) -> Column:
+    """Name of the first enabled site whose domain occurs in the URL, else null."""
+    return F.coalesce(*[F.when(F.lower(url).contains(s.domain), F.lit(s.name)) for s in sites if s.enabled])
+
+
+def _page(url: Column, sites: list[Site]) -> Column:
+    """Struct of ``kind`` and ``id``: the first page type of the URL's site that yields an ID."""
+    pages = []
+    for s in sites:
+        found = [F.when(id_.isNotNull(), F.struct(F.lit(kind).alias("kind"), id_.alias("id")))
+                 for kind, id_ in s.pages(UrlParts(url, s.domain)).items()]
+        pages.append(F.when(F.col("source") == s.name, F.coalesce(*found)))
+    return F.coalesce(*pages)
+
+
+def classify_urls(df: DataFrame, url: str = "url", sites: list[Site] = SITES) -> DataFrame:
+    """Add ``source``, ``page_type`` and ``supported`` (a known, enabled source).
+
+    Pages without an ID are ``category``, ``search`` or ``general``.
+    """
+    df = df.withColumn("source", source_name(F.col(url), sites))
+    other = []
+    for s in sites:
+        u = UrlParts(F.col(url), s.domain)
+        other.append(F.when(F.col("source") == s.name, F.when(s.category(u), "category")
+                            .when(s.search(u), "search").otherwise("general")))
+    return df.withColumn("page_type", F.coalesce(_page(F.col(url), sites)["kind"], *other)) \
+        .withColumn("supported", F.col("source").isNotNull())
+
+
+def with_source_ids(df: DataFrame, url: str = "url", sites: list[Site] = SITES) -> DataFrame:
+    """Add ``source``, ``id_kind`` (the page type that carries the ID) and ``source_id``."""
+    df = df.withColumn("source", source_name(F.col(url), sites)).withColumn("_page", _page(F.col(url), sites))
+    return df.withColumns({"id_kind": F.col("_page.kind"), "source_id": F.col("_page.id")}).drop("_page")
+
+
+def source_table(spark: SparkSession, sites: list[Site] = SITES) -> DataFrame:
+    """The sites as a small dimension: source_name, display_name, domain, market, enabled."""
     return spark.createDataFrame(
-        [(r.name, r.display_name, r.domain, r.market, r.enabled) for r in rules],
+        [(s.name, s.display_name, s.domain, s.market, s.enabled) for s in sites],
         "source_name string, display_name string, domain string, market string, enabled boolean")
 
 
 def attach_source_info(df: DataFrame, spark: SparkSession, source: str | None, url: str,
-                       rules: list[SourceRule] = SOURCE_RULES) -> DataFrame:
+                       sites: list[Site] = SITES) -> DataFrame:
     """Add source metadata, market and ``supported`` by source name, else by URL domain.
 
-    The dimension has one row per configured source (a handful), so it is
+    The dimension has one row per configured site (a handful), so it is
     broadcast; the large side is never shuffled.
     """
-    by_domain = source_name(F.col(url), rules)
+    key = source_name(F.col(url), sites)
     if source is not None:
         known = F.lower(F.trim(F.col(source)))
-        names = [r.name for r in rules]
-        key = F.when(known.isin(*names), known).otherwise(by_domain)
-    else:
-        key = by_domain
-    dim = source_table(spark, rules)
+        key = F.when(known.isin([s.name for s in sites]), known).otherwise(key)
     keyed = df.withColumn("_source_key", key)
-    joined = keyed.join(F.broadcast(dim), keyed["_source_key"] == dim["source_name"], "left")
+    joined = keyed.join(F.broadcast(source_table(spark, sites)), F.col("_source_key") == F.col("source_name"), "left")
     return joined.select(*df.columns, "source_name", "display_name", "domain", "market",
                          F.coalesce(F.col("enabled"), F.lit(False)).alias("supported"))

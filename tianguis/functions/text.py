@@ -11,7 +11,7 @@ _WS = r"[\s\x1c-\x1f]"
 _STRIP = r"(?U)^" + _WS + r"+|" + _WS + r"+$"
 
 # An ASCII decimal number, optionally signed, with an optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def strip_ws(col: Column) -> Column:

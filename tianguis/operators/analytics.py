@@ -8,10 +8,7 @@ from pyspark.sql import functions as F
 from tianguis.functions import identity
 from tianguis.operators import cards as card_ops
 from tianguis.operators.graph import connected_components
-
-# Seeds whose HyperLogLog estimate is below this are recounted exactly.  The
-# estimator's error at that size is a few units, far from the threshold.
-EXACT_BELOW = 128
+from tianguis.session import stored
 
 
 def distinct_listing_ids(raw: DataFrame) -> DataFrame:
@@ -25,23 +22,17 @@ def distinct_listing_keys(raw: DataFrame) -> DataFrame:
         .select("permalink", "channel_item_id", "id_source")
 
 
-def approx_listings_per_seed(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct listing keys per seed, exact for small seeds.
+def approx_listings_per_seed(raw: DataFrame, log_size: int = 14) -> DataFrame:
+    """Approximate distinct listing keys per seed, in one pass.
 
-    One pass builds a HyperLogLog sketch per seed.  Seeds whose estimate is
-    small are then counted exactly over their own rows only, so dashboards get
-    exact numbers where an error would be visible and sketches elsewhere.
+    A theta sketch keeps up to ``2 ** log_size`` hashes: counts below that are exact, and
+    larger ones are off by about 1 % (one standard error) at the default size.
     """
-    keyed = identity.add_listing_keys(raw.select("seed", "permalink"), "permalink") \
-        .select("seed", F.col("channel_item_id").alias("key"))
-    approx = keyed.groupBy("seed").agg(
+    keyed = identity.add_listing_keys(raw.select("seed", "permalink"), "permalink")
+    return keyed.groupBy("seed").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("key", rsd).alias("approx_keys"))
-    small = approx.filter(F.col("approx_keys") < EXACT_BELOW).select("seed")
-    exact = (keyed.join(small, "seed", "left_semi").distinct()
-             .groupBy("seed").agg(F.count(F.lit(1)).alias("exact_keys")))
-    return approx.join(exact, "seed", "left").select(
-        "seed", "rows", F.coalesce("exact_keys", "approx_keys").cast("long").alias("approx_keys"))
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("channel_item_id", log_size)), F.lit(0))
+        .cast("long").alias("approx_keys"))
 
 
 def valid_cards(raw: DataFrame) -> DataFrame:
@@ -67,9 +58,10 @@ def exact_median(df: DataFrame, group: str, value: str, partitions: int | None =
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     vals = df.select(F.col(group).alias("g"), F.col(value).alias("v")).filter(F.col("v").isNotNull())
-    placed = (vals.repartitionByRange(n_parts, "g", "v").sortWithinPartitions("g", "v")
-              .select("g", "v", F.spark_partition_id().alias("pid"),
-                      F.monotonically_increasing_id().alias("mid")))
+    # Stored, because range borders are sampled anew whenever a plan runs again.
+    placed = stored(vals.repartitionByRange(n_parts, "g", "v").sortWithinPartitions("g", "v")
+                    .select("g", "v", F.spark_partition_id().alias("pid"),
+                            F.monotonically_increasing_id().alias("mid")), "ranks")
     segs = placed.groupBy("pid", "g").agg(F.count(F.lit(1)).alias("cnt"), F.min("mid").alias("first_mid"))
     w = Window.partitionBy("g").orderBy("pid")
     segs = (segs.withColumn("before", F.coalesce(F.sum("cnt").over(

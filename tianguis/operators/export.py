@@ -46,6 +46,11 @@ def _j(n):
     return F.col("j")[n]
 
 
+def _absent(n):
+    """Whether a field is missing, null or the empty string."""
+    return _k(n).isNull() | (_k(n) == "null") | F.coalesce(_s(n) == "", F.lit(False))
+
+
 def typed_items(objs: DataFrame) -> DataFrame:
     """Object lines with every export field parsed and typed once (columns ``j_*``)."""
     if "j" in objs.columns:
@@ -96,9 +101,9 @@ def recover_permalinks(objs: DataFrame) -> DataFrame:
 
 
 def _raw_price_parts():
-    """(kind, string, number, present) of ``price_mxn``, or ``price`` when that is absent,
+    """(kind, string, number) of ``price_mxn``, or ``price`` when that is absent,
     null, 0 or ''."""
-    use_pm = _t("price_mxn")
+    use_pm = ~(_absent("price_mxn") | F.coalesce(_d("price_mxn") == 0, F.lit(False)))
     pick = lambda a, b: F.when(use_pm, a).otherwise(b)
     return (pick(_k("price_mxn"), _k("price")), pick(_s("price_mxn"), _s("price")),
             pick(_d("price_mxn"), _d("price")))
@@ -116,7 +121,7 @@ def gate_export(objs: DataFrame) -> DataFrame:
     kind, text, num = _raw_price_parts()
     from_text = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
     price = F.coalesce(num, F.when(is_finite(from_text), from_text))
-    currency = F.when(~_t("currency"), F.lit(profile.CURRENCY)).otherwise(F.upper(_s("currency")))
+    currency = F.when(_absent("currency"), F.lit(profile.CURRENCY)).otherwise(F.upper(_s("currency")))
     df = df.withColumns({"title": F.coalesce(strip_ws(_s("title")), F.lit("")), "_price": price,
                          "currency": currency})
     reason = (F.when(F.col("permalink").isNull() | (F.col("permalink") == ""),

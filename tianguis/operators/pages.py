@@ -18,6 +18,7 @@ from tianguis import profile
 from tianguis.functions import html_facts
 from tianguis.functions.identity import add_listing_keys
 from tianguis.functions.jsonvals import field, kind
+from tianguis.functions.text import decimal_text_to_double
 
 DROPPED_CARD_LINKS = ["/tienda/", "/publi/", "/advertising/"]
 DROPPED_BARE_LINKS = ["/tienda/", "/_CustId_", "/publi/", "/advertising/"]
@@ -71,31 +72,21 @@ def with_page_facts(pages: DataFrame) -> DataFrame:
     return pages.mapInArrow(html_facts.facts_batches, ddl)
 
 
-def spread_for_parsing(pages: DataFrame) -> DataFrame:
-    """Spread pages over the session's cores when the scan gives fewer tasks than that.
-
-    Parsing costs far more than moving a document, so a table stored as a few
-    large row groups is redistributed round-robin before the parse.  A large
-    table already scans as many tasks and is parsed where it is read.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
-def good_page_facts(captures: DataFrame, url_filter: Column | None = None, snippet: bool = True) -> DataFrame:
+def good_page_facts(captures: DataFrame, url_filter: Column | None = None, snippet: bool = True,
+                    spread: int | None = None) -> DataFrame:
     """Facts of each URL's latest good capture: ``url, fetched_at, snippet, facts``.
 
     Pages are parsed where they are read; only facts are shuffled to pick the
     latest capture (greatest ``fetched_at``, then the longer document).  The
     leading ``snippet`` of the document is carried only when asked for (item
-    rows need it, listing pages do not).
+    rows need it, listing pages do not).  A table stored as a few large row
+    groups can first be ``spread`` over that many partitions.
     """
     good = captures.filter(is_ok(F.col("status"), F.col("html")))
     if url_filter is not None:
         good = good.filter(url_filter)
-    good = spread_for_parsing(good)
+    if spread is not None:
+        good = good.repartition(spread)
     head = (F.substring("html", 1, profile.SNIPPET_CHARS) if snippet else F.lit(None).cast("string"))
     parsed = with_page_facts(good.select(
         "url", "fetched_at", F.length("html").alias("html_len"), head.alias("snippet"), "html"))
@@ -109,7 +100,7 @@ def _first_title(titles: Column) -> Column:
 
 
 def _first_price(texts: Column) -> Column:
-    parsed = F.transform(texts, lambda t: F.regexp_replace(t, ",", "").try_cast("double"))
+    parsed = F.transform(texts, lambda t: decimal_text_to_double(F.replace(t, F.lit(","), F.lit(""))))
     return F.get(F.filter(parsed, lambda p: p.isNotNull()), 0)
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tianguis import profile
 from tianguis.functions.text import strip_ws
+from tianguis.session import stored
 
 
 def scan_listings(store: DataFrame) -> DataFrame:
@@ -16,18 +17,37 @@ def scan_listings(store: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("keys"))
 
 
+def listing_id() -> Column:
+    """Id of a new listing: 63 bits of a hash of its channel, market and key.
+
+    It does not depend on the ids stored so far, so exports and upserts give a key the same id.
+    """
+    key = F.concat_ws("\u0001", "channel", "market", "channelItemId")
+    return F.xxhash64(key).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
+
+
 def page_listings(store: DataFrame, channel: str, market: str, page: int = 1,
                   page_size: int = 50) -> DataFrame:
     """One 1-based page of the listings of a channel and market, with ``totalRows``.
 
-    Rows are ordered by ``channelItemId`` (nulls first) then ``sellListingId``.
+    Rows are ordered by ``channelItemId`` (nulls first) then ``sellListingId``.  They are
+    placed in ranges of that order, and the sizes of the ranges tell which of them hold the
+    page, so a page far down sorts no more rows than the first.
     """
     if page < 1 or page_size < 1:
         raise ValueError("page and page_size start at 1")
-    rows = store.filter((F.col("channel") == channel) & (F.col("market") == market))
-    total = rows.count()
-    ordered = rows.orderBy(F.col("channelItemId").asc_nulls_first(), "sellListingId")
-    paged = ordered.offset((page - 1) * page_size).limit(page_size)
+    order = [F.col("channelItemId").asc_nulls_first(), F.col("sellListingId").asc()]
+    rows = store.filter((F.col("channel") == channel) & (F.col("market") == market)) \
+        .select("sellListingId", "channelItemId", "title", "sellPriceOriginal")
+    ranges = int(store.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = stored(rows.repartitionByRange(ranges, *order).withColumn("range", F.spark_partition_id()), "ranges")
+    start, before, held, total = (page - 1) * page_size, 0, [], 0
+    for r in placed.groupBy("range").count().orderBy("range").collect():
+        if total + r["count"] > start and total < start + page_size:
+            before = total if not held else before
+            held.append(r["range"])
+        total += r["count"]
+    paged = placed.filter(F.col("range").isin(held)).orderBy(*order).offset(max(start - before, 0)).limit(page_size)
     return paged.select("sellListingId", "channelItemId", "title", "sellPriceOriginal",
                         F.lit(total).cast("bigint").alias("totalRows"))
 
@@ -48,9 +68,8 @@ def upsert_listings(store: DataFrame, incoming: DataFrame, run_ts: str) -> DataF
     The highest ``seq`` of a key supplies title and price, ``updatedAt`` becomes
     ``run_ts`` and ``createdAt`` stays the stored one (earliest if stored twice).
     Keys only in the store keep the row with the smallest ``sellListingId``.
-    Stored rows without a key pass through unchanged.  New keys get ids above
-    every stored id; they are unique because each partition numbers its own rows
-    in a disjoint range.
+    Stored rows without a key pass through unchanged.  New keys get the id of
+    :func:`listing_id`.
     """
     keys = ["channel", "market", "channelItemId"]
     has_key = F.col("channelItemId").isNotNull() & (F.col("channelItemId") != "")
@@ -61,12 +80,10 @@ def upsert_listings(store: DataFrame, incoming: DataFrame, run_ts: str) -> DataF
         F.min("createdAt").alias("first_created"))
     latest = incoming.groupBy(*keys).agg(
         F.max_by(F.struct("title", "sellPriceOriginal"), "seq").alias("b"))
-    top_id = store.agg(F.coalesce(F.max("sellListingId"), F.lit(0))).first()[0]
     merged = kept.join(latest, keys, "full_outer")
-    fresh_id = F.lit(top_id).cast("bigint") + 1 + F.monotonically_increasing_id()
     in_batch = F.col("b").isNotNull()
     out = merged.select(
-        F.coalesce(F.col("s.sellListingId"), fresh_id).alias("sellListingId"),
+        F.coalesce(F.col("s.sellListingId"), listing_id()).alias("sellListingId"),
         *keys,
         F.when(in_batch, F.col("b.title")).otherwise(F.col("s.title")).alias("title"),
         F.when(in_batch, F.col("b.sellPriceOriginal")).otherwise(F.col("s.sellPriceOriginal"))

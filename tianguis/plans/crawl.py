@@ -37,9 +37,9 @@ def _zero_if_error(error: Column, value: Column) -> Column:
 class Crawl:
     """Shared DataFrames of one crawl job over a folder of tables."""
 
-    def __init__(self, spark: SparkSession, folder: str, max_sellers: int | None = profile.MAX_SELLERS_TOTAL,
+    def __init__(self, spark: SparkSession, folder: str, max_sellers: int | None = None,
                  max_cards: int = profile.MAX_CARDS_PER_SELLER,
-                 max_fallback_permalinks: int | None = profile.MAX_FALLBACK_PERMALINKS):
+                 max_fallback_permalinks: int | None = None):
         if not isinstance(max_cards, int) or max_cards < 1:
             # The top cards of a seller are returned as one array per seller, so they are bounded.
             raise ValueError("max_cards must be a positive number of cards per seller")
@@ -384,10 +384,7 @@ def follow_pagination(spark: SparkSession, folder: str, max_pages: int = 3) -> D
     seeds = (requests.select(F.explode("category_urls").alias("seed"))
              .filter(F.col("seed").startswith("http")).distinct())
     captures = read_table(spark, folder, "captures")
-    # Every URL with a good capture is a readable hop; listing pages also carry their next link.
-    listing_next = pg.next_links(pg.good_page_facts(captures, pg.page_kind(F.col("url")) != "detail",
-                                                    snippet=False))
-    nodes = materialize(crawl.good_fetches(captures).select("url").join(listing_next, "url", "left"))
+    nodes = materialize(pg.next_links(pg.good_page_facts(captures, snippet=False)))
     walked = crawl.walk(seeds.select("seed", F.col("seed").alias("url")), nodes, max_pages)
     return walked.select("seed", "hop", "url", "ok")
 
@@ -410,9 +407,13 @@ def category_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return Crawl(spark, folder).category_inventory()
 
 
-def seller_frontier(spark: SparkSession, folder: str) -> DataFrame:
-    """Per request: the sellers to walk, seeds first, capped."""
-    return Crawl(spark, folder).seller_frontier()
+def seller_frontier(spark: SparkSession, folder: str,
+                    max_sellers: int | None = profile.MAX_SELLERS_TOTAL) -> DataFrame:
+    """Per request: the first ``max_sellers`` sellers to walk, seeds first.
+
+    The other jobs walk every seller of a request.
+    """
+    return Crawl(spark, folder, max_sellers=max_sellers).seller_frontier()
 
 
 def seller_inventory(spark: SparkSession, folder: str) -> DataFrame:

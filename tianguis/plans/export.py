@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tianguis import profile
 from tianguis.operators import export as ex
 from tianguis.operators import fx as fx_ops
 from tianguis.operators import store_ops
-from tianguis.session import configure, materialize, new_work_dir
+from tianguis.session import configure, new_work_dir, stored
 from tianguis.sources import ndjson
 from tianguis.sources.tables import read_table
 
@@ -130,36 +132,40 @@ def page_listings(spark: SparkSession, folder: str, channel: str = profile.CHANN
                                    page, page_size)
 
 
-def upsert_listings(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """The store snapshot after merging the scraped items in by channel, market and key."""
+def upsert_listings(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS,
+                    store_root: str | None = None) -> DataFrame:
+    """Merge the scraped items into the listing store by channel, market and key.
+
+    The merged store is written as a new complete snapshot under ``store_root`` and returned
+    from there.  Without it a new store is started from ``stored_listings``.
+    """
     configure(spark)
-    store = read_table(spark, folder, "stored_listings")
+    store = open_store(spark, folder, store_root)
     incoming = store_ops.incoming_from_items(read_table(spark, folder, "scraped_items"))
-    snap = store_ops.upsert_listings(store, incoming, run_ts)
-    return snap.select("channel", "market", "channelItemId", "title", "sellPriceOriginal",
-                       "createdAt", "updatedAt", "sellListingId")
+    store.commit(store_ops.upsert_listings(store.read(), incoming, run_ts))
+    return store.read().select("channel", "market", "channelItemId", "title", "sellPriceOriginal",
+                               "createdAt", "updatedAt", "sellListingId")
 
 
 def append_new_listings(store, listings: DataFrame, run_ts: str, name: str) -> DataFrame:
-    """Append the sell listings whose key the store does not hold yet, as one delta.
+    """Append one listing for each key that the store does not hold yet, as one delta.
 
-    Returns the appended listings (read back from a checkpoint when the session
-    has a shared folder, so later counts do not see the store after the write).
-    The delta is named after ``name`` and the batch it holds, so a repeated
-    call with the same input adds nothing.
+    Of listings with equal keys the one with the highest ``seq`` is stored; listings
+    without a key are not.  Returns the appended listings, read back from storage, so later
+    counts do not see the store after the write.  A repeated call finds its keys stored and
+    adds nothing.
     """
-    current = store.read()
-    new = materialize(listings.join(ex.stored_keys(current), ["channel", "market", "channelItemId"],
-                                    "left_anti"))
-    key = F.concat_ws("\u0001", "channel", "market", "channelItemId")
+    keys = ["channel", "market", "channelItemId"]
+    rest = [c for c in listings.columns if c not in keys]
+    missing = listings.filter("channelItemId <> ''").join(ex.stored_keys(store.read()), keys, "left_anti")
+    new = stored(missing.groupBy(*keys).agg(F.max_by(F.struct(*rest), "seq").alias("l")).select(*keys, "l.*"), "new-listings")
     rows = new.select(
-        F.xxhash64(key).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("sellListingId"), "channel", "market",
+        store_ops.listing_id().alias("sellListingId"), "channel", "market",
         "channelItemId", "title", "sellPriceOriginal", "currencyOriginal", "sellPriceUsd", "fxRateToUsd",
         "fxAsOfDate", "fulfillmentType", "listingTimestamp", "unifiedProductId",
         F.lit(run_ts).alias("createdAt"), F.lit(run_ts).alias("updatedAt"))
-    batch = new.agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-    if batch["n"]:
-        store.append(rows, f"{name}-{run_ts.replace(':', '')}-{batch['lo']}-{batch['hi']}-{batch['n']}")
+    if not new.isEmpty():
+        store.append(rows, f"{name}-{uuid.uuid4().hex}")
     return new
 
 

@@ -15,6 +15,11 @@ def _captures(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "captures")
 
 
+def page_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts of the latest good capture of every URL."""
+    return pg.good_page_facts(_captures(spark, folder), snippet=False)
+
+
 def listing_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Facts of the latest good capture of every listing page (category or seller)."""
     return pg.good_page_facts(_captures(spark, folder), pg.page_kind(F.col("url")) != "detail", snippet=False)
@@ -57,13 +62,13 @@ def extract_link_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_next_links(spark: SparkSession, folder: str) -> DataFrame:
-    """``url, next_url`` of every good listing page."""
-    return pg.next_links(listing_facts(spark, folder))
+    """``url, next_url`` of every good page; most detail pages have no next page."""
+    return pg.next_links(page_facts(spark, folder))
 
 
 def extract_sellers(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct numeric sellers linked from every good listing page."""
-    return pg.page_sellers(listing_facts(spark, folder))
+    """Distinct numeric sellers linked from every good page."""
+    return pg.page_sellers(page_facts(spark, folder))
 
 
 def extract_jsonld(spark: SparkSession, folder: str) -> DataFrame:

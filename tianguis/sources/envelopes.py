@@ -4,8 +4,8 @@ A document may arrive wrapped in a Markdown code fence (with or without a
 ``json`` tag); the fence is removed first.  Then:
 
 * blank or absent: no rows (an absent output means empty);
-* an object with an ``items`` array: one item row per element, and one error
-  row per element of its ``errors`` array;
+* an object with an ``items`` or ``errors`` array: one item row per element of
+  the first and one error row per element of the second;
 * any other object: one item row (a bare item);
 * an array: one item row per object element, an error row for other elements;
 * anything else, or text that is not JSON: one error row.
@@ -53,8 +53,8 @@ def unpack(docs: DataFrame, key: str, text: str) -> DataFrame:
                                              F.lit(None).cast("string").alias("item"), msg.alias("error")))
     entries = (F.when(F.col(text).isNull() | (body == ""), F.array().cast(entry_t))
                .when(v.isNull(), one_error(F.lit("malformed JSON")).cast(entry_t))
-               .when((k == "object") & items.isNotNull(),
-                     F.concat(F.transform(items, item_entry).cast(entry_t),
+               .when((k == "object") & (items.isNotNull() | errors.isNotNull()),
+                     F.concat(F.transform(F.coalesce(items, F.array().cast("array<variant>")), item_entry).cast(entry_t),
                               F.transform(F.coalesce(errors, F.array().cast("array<variant>")), error_entry)
                               .cast(entry_t)))
                .when(k == "object", F.array(item_entry(v)).cast(entry_t))
