@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tianguis.functions.jsonvals import fence
 from tianguis.llm.words import lower_ascii
 
 # Phrases that always label a text.
@@ -66,7 +67,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     """
     phrases, templates = phrases or PHRASES, templates or TEMPLATES
     pattern = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-    worded = docs.select("doc_id", F.array_remove(F.split(lower_ascii(F.coalesce("text", F.lit(""))), pattern), "").alias("words"))
+    # Fences keep Spark from computing an array anew for every element that a later step looks at.
+    worded = fence(docs.select("doc_id", F.array_remove(F.split(lower_ascii(F.coalesce("text", F.lit(""))), pattern), "").alias("words")))
 
     texts = [(label, notice.split(), key) for label, notice, key in templates]
     vocabulary = sorted({w for _, notice, _ in texts for w in notice})
@@ -76,9 +78,10 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
 
     # Licence words of a text with their places; phrases are tried where their first word stands.
     listed = sorted({*vocabulary, *(w for p in phrases for w in p.split())})
-    hits = worded.withColumn("hits", F.filter(
+    hits = fence(worded.withColumn("hits", F.filter(
         F.transform("words", lambda w, i: F.when(w.isin(listed), F.struct(w.alias("word"), i.alias("at")))),
-        lambda h: h.isNotNull()))
+        lambda h: h.isNotNull())))
+    hits = hits.select("doc_id", F.size("words").cast("long").alias("n_words"), F.when(F.size("hits") > 0, F.col("words")).alias("words"), "hits")
 
     def places(phrase: str) -> Column:
         tokens = phrase.split()
@@ -89,14 +92,14 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     postings = F.create_map(*[x for w in by_rarity for x in (F.lit(w), F.array(*[
         F.lit((t << 32) - at) for t, (_, notice, _) in enumerate(texts) for at, word in enumerate(notice) if word == w]))])
     rarest = F.slice(F.array_sort(F.array_distinct(F.transform("hits", lambda h: ranks[h["word"]]))), 1, RAREST)
-    found = hits.withColumn("base", F.concat(*map(places, phrases))).withColumn("rarest", rarest)
+    found = fence(hits.withColumn("base", F.concat(*map(places, phrases))).withColumn("rarest", rarest))
     # A start is named by template number and word place in one number, so equal starts sort together.
     starts = F.array_sort(F.flatten(F.transform(
         F.filter("hits", lambda h: F.array_contains("rarest", ranks[h["word"]])),
         lambda h: F.transform(postings[h["word"]], lambda p: p + h["at"]))))
-    found = found.withColumn("starts", starts)
+    found = fence(found.withColumn("starts", starts))
     agreed = F.array_distinct(F.filter("starts", lambda s, i: F.get("starts", i + AGREE - 1) == s))
-    found = found.withColumn("agreed", agreed)
+    found = fence(found.withColumn("agreed", agreed))
 
     def coverage(start: Column) -> Column:
         best = F.lit(None)
@@ -109,11 +112,11 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
             best = F.when(inside, F.struct(F.lit(label).alias("label"), share.alias("share"))).otherwise(best)
         return best
 
-    judged = found.withColumn("notices", F.filter(F.transform("agreed", coverage), lambda n: n["share"] >= COVERAGE))
+    judged = fence(found.withColumn("notices", F.filter(F.transform("agreed", coverage), lambda n: n["share"] >= COVERAGE)))
     base = F.array_sort(F.array_distinct(F.col("base.label")))
     every = F.array_sort(F.array_union(F.col("base.label"), F.col("notices.label")))
     return judged.select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), F.size("base").cast("long").alias("n_base"),
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
         F.array_min("base.at").cast("long").alias("first_word"), F.array_max("base.at").cast("long").alias("last_word"),
         F.array_join(base, ",").alias("base_labels"), F.array_join(every, ",").alias("labels"),
         F.when(F.size("base") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0))).alias("score"))
