@@ -113,40 +113,9 @@ def as_number(x: Column) -> Column:
     return F.when(is_finite(d), d)
 
 
-def as_bool(x: Column) -> Column:
-    return F.when(kind(x) == "boolean", F.try_variant_get(x, "$", "boolean"))
-
-
-def truthy(x: Column) -> Column:
-    """Whether a JSON value counts as present in a Python-style ``a or b`` chain.
-
-    Absent, null, numeric zero, the empty string, false and empty containers
-    do not count.
-    """
-    k = kind(x)
-    return (F.when(x.isNull() | (k == "null"), F.lit(False))
-            .when(k == "number", F.try_variant_get(x, "$", "double") != 0)
-            .when(k == "string", F.try_variant_get(x, "$", "string") != "")
-            .when(k == "boolean", F.try_variant_get(x, "$", "boolean"))
-            .when(k == "array", F.size(F.try_variant_get(x, "$", "array<variant>")) > 0)
-            .when(k == "object", F.size(F.try_variant_get(x, "$", "map<string,variant>")) > 0)
-            .otherwise(F.lit(True)))
-
-
 def number_or_numeric_text(x: Column) -> Column:
     """A finite number, or text that is exactly an ASCII decimal number, as double."""
     text = as_string(x)
     from_text = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
     value = F.coalesce(as_number(x), from_text)
     return F.when(is_finite(value), value)
-
-
-def object_or_object_text(x: Column) -> Column:
-    """An object value, or a string holding a JSON object, as a variant; else null."""
-    parsed = F.try_parse_json(as_string(x))
-    return (F.when(kind(x) == "object", x)
-            .when(kind(parsed) == "object", parsed))
-
-
-def to_json_text(x: Column) -> Column:
-    return F.to_json(x)

@@ -126,7 +126,7 @@ SELECT seed, permalink,
 FROM (SELECT DISTINCT * FROM raw_cards)
 GROUP BY seed, permalink"""
 
-_JUDGED_CTE = f"""
+JUDGED_CTE = f"""
 dedup AS ({DEDUP_CARDS_SQL}),
 {_IDS_CTE.strip()},
 judged AS (
@@ -135,14 +135,14 @@ judged AS (
   FROM dedup d JOIN ids USING (permalink), LATERAL (SELECT {_REASON} AS reason) r
 )"""
 
-CARD_STATS_SQL = f"""WITH {_JUDGED_CTE}
+CARD_STATS_SQL = f"""WITH {JUDGED_CTE}
 SELECT seed, count(*) AS total, count(*) FILTER (WHERE NOT filtered_out) AS valid,
   count(*) FILTER (WHERE needs_enrichment) AS needs_enrichment,
   count(*) FILTER (WHERE NOT filtered_out AND NOT needs_enrichment) AS ready,
   count(*) FILTER (WHERE filtered_out) AS filtered_out
 FROM judged GROUP BY seed"""
 
-CATEGORY_SUMMARY_SQL = f"""WITH {_JUDGED_CTE},
+CATEGORY_SUMMARY_SQL = f"""WITH {JUDGED_CTE},
 stats AS (SELECT seed, count(*) AS listings, count(*) FILTER (WHERE NOT filtered_out) AS passing
           FROM judged GROUP BY seed),
 seeds AS (SELECT seed, count(*) AS raw_rows, count(DISTINCT page_no) AS pages
@@ -151,7 +151,7 @@ SELECT seed, raw_rows, pages, listings, passing,
   CASE WHEN listings > 0 THEN passing::DOUBLE / listings END AS passing_share
 FROM seeds JOIN stats USING (seed)"""
 
-TOP_CARDS_PER_SELLER_SQL = f"""WITH {_JUDGED_CTE},
+TOP_CARDS_PER_SELLER_SQL = f"""WITH {JUDGED_CTE},
 ranked AS (
   SELECT seed, seller_id, row_number() OVER (PARTITION BY seed ORDER BY page_no, pos)::INTEGER AS rank,
          permalink, title, price_mxn
@@ -159,7 +159,7 @@ ranked AS (
     AND seed IN (SELECT seed FROM raw_cards GROUP BY seed HAVING count(seller_id) > 0))
 SELECT *, rank = 1 AS is_sample FROM ranked WHERE rank <= {profile.MAX_CARDS_PER_SELLER}"""
 
-PRODUCT_PRICE_SPREAD_SQL = f"""WITH {_JUDGED_CTE}
+PRODUCT_PRICE_SPREAD_SQL = f"""WITH {JUDGED_CTE}
 SELECT ids.product_id, count(DISTINCT j.seller_id) AS sellers, count(*) AS cards,
   min(j.price_mxn) AS min_price, median(j.price_mxn) AS median_price, max(j.price_mxn) AS max_price
 FROM judged j JOIN ids USING (permalink)

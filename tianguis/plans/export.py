@@ -29,10 +29,20 @@ def _gated(spark: SparkSession, folder: str) -> DataFrame:
     return ex.gate_export(_objects(spark, folder))
 
 
-def read_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Status of every NDJSON line (blank, malformed, object, other) and the object text."""
+def read_items(spark: SparkSession, folder: str, out_root: str | None = None,
+               ndjson_path: str | None = None) -> DataFrame:
+    """Status of every NDJSON line (blank, malformed, object, other) and the object text.
+
+    Object lines are also written as ``items`` and the others as ``rejects`` under ``out_root``,
+    a new folder beside the session's checkpoints by default.  The lines come from
+    ``loose_items``, or from NDJSON files where ``ndjson_path`` names them.
+    """
     configure(spark)
-    return ndjson.read_items(read_table(spark, folder, "loose_items"))
+    lines = ndjson.read_text_lines(spark, ndjson_path) if ndjson_path else read_table(spark, folder, "loose_items")
+    parsed = stored(ndjson.read_items(lines), "lines")
+    root = out_root or new_work_dir(spark, "items")
+    ndjson.split_items(parsed, f"{root}/items", f"{root}/rejects")
+    return parsed
 
 
 def recover_permalinks(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,13 +53,12 @@ def recover_permalinks(spark: SparkSession, folder: str) -> DataFrame:
 def gate_export(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
     """First failed export check of every object line, and the price of kept ones.
 
-    With ``rejects_path`` the rejects (seq, reason, permalink) are also written there.
+    The rejects (seq, reason, permalink) are also written to ``rejects_path``, a new folder
+    beside the session's checkpoints by default.
     """
-    gated = _gated(spark, folder).select("seq", "skip_reason", "price", "permalink")
-    if rejects_path:
-        gated.filter(F.col("skip_reason").isNotNull()).select(
-            "seq", F.col("skip_reason").alias("reason"), "permalink") \
-            .write.mode("overwrite").parquet(rejects_path)
+    gated = stored(_gated(spark, folder).select("seq", "skip_reason", "price", "permalink"), "gated")
+    gated.filter(F.col("skip_reason").isNotNull()).select("seq", F.col("skip_reason").alias("reason"), "permalink") \
+        .write.mode("overwrite").parquet(rejects_path or new_work_dir(spark, "rejects"))
     return gated
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tianguis.operators import pages as pg
-from tianguis.session import configure
+from tianguis.session import configure, new_work_dir
 from tianguis.sources.tables import read_table
 
 
@@ -30,9 +30,16 @@ def detail_facts(spark: SparkSession, folder: str) -> DataFrame:
     return pg.good_page_facts(_captures(spark, folder), pg.is_detail_url(F.col("url")))
 
 
-def latest_captures(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per URL: its latest good capture, else its latest capture, with the count."""
-    return pg.latest_captures(_captures(spark, folder), keep_html=False)
+def latest_captures(spark: SparkSession, folder: str, pages_path: str | None = None) -> DataFrame:
+    """One row per URL: its latest good capture, else its latest capture, with the count.
+
+    The chosen captures are written with their ``html`` to ``pages_path``, for later jobs; by
+    default that is a new folder beside the session's checkpoints.
+    """
+    chosen = pg.latest_captures(_captures(spark, folder), keep_html=True)
+    path = pages_path or new_work_dir(spark, "pages")
+    chosen.write.parquet(path)
+    return spark.read.schema(chosen.schema).parquet(path).drop("html")
 
 
 def fetch_health(spark: SparkSession, folder: str) -> DataFrame:

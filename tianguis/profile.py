@@ -71,7 +71,6 @@ DEFAULT_LIMITS = {
 }
 MAX_SELLERS_TOTAL = 500
 MAX_CARDS_PER_SELLER = 20
-MAX_FALLBACK_PERMALINKS = 50
 
 # Exchange rates: how many days back a published rate still serves.
 FX_LOOKBACK_DAYS = 7

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from tianguis.functions.jsonvals import fence
 from tianguis.functions.text import strip_ws
 
-STATUSES = ["blank", "malformed", "object", "other"]
-
 
 def parse_lines(lines: DataFrame, text_col: str = "json") -> DataFrame:
     """Add ``status``, ``item`` (stripped object text) and ``v`` (the object as VARIANT).
@@ -64,16 +62,7 @@ def read_text_lines(spark, path: str) -> DataFrame:
                       F.col("value").alias("json"))
 
 
-def split_items(lines: DataFrame, items_path: str, rejects_path: str) -> dict[str, int]:
-    """Write object lines as the item table and every other line to rejects.
-
-    Returns the number of rows per status.
-    """
-    parsed = read_items(lines).persist()
-    parsed.filter(F.col("status") == "object").select("seq", "item") \
-        .write.mode("overwrite").parquet(items_path)
-    parsed.filter(F.col("status") != "object").select("seq", "status") \
-        .write.mode("overwrite").parquet(rejects_path)
-    counts = {r["status"]: r["n"] for r in parsed.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
-    parsed.unpersist()
-    return {s: int(counts.get(s, 0)) for s in STATUSES}
+def split_items(parsed: DataFrame, items_path: str, rejects_path: str) -> None:
+    """Write the object lines of :func:`read_items` as the item table and all others as rejects."""
+    parsed.filter(F.col("status") == "object").select("seq", "item").write.parquet(items_path)
+    parsed.filter(F.col("status") != "object").select("seq", "status").write.parquet(rejects_path)
