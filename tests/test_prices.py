@@ -1,11 +1,16 @@
+import datetime as dt
+
 import pytest
 
 from tests.helpers import assert_same, duck
+from tianguis import schemas
+from tianguis.operators import availability
 from tianguis.plans import prices
 
 CASES = {
     "price_anomalies": (prices.price_anomalies, prices.PRICE_ANOMALIES_SQL),
     "seller_price_position": (prices.seller_price_position, prices.SELLER_PRICE_POSITION_SQL),
+    "match_catalog_products": (prices.match_catalog_products, prices.MATCH_CATALOG_PRODUCTS_SQL),
     "channel_price_gaps": (prices.channel_price_gaps, prices.CHANNEL_PRICE_GAPS_SQL),
 }
 
@@ -16,3 +21,26 @@ def test_matches_reference_sql(spark, request, which, name):
     folder = request.getfixturevalue(which)
     job, sql = CASES[name]
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_listing_availability(spark):
+    """All listings and pages below are made up for the test."""
+    item = "https://www.mercadolibre.com.mx/MLM-100000000{}-x-_JM"
+    page = '<html><body><span class="andes-badge">{}</span></body></html>'
+    day = lambda n: dt.datetime(2026, 1, n)
+    captures = [
+        (item.format(1), page.format("Nuevo"), 200, day(1)), (item.format(1), None, 404, day(2)),
+        (item.format(2), None, 410, day(1)), (item.format(2), page.format("Usado"), 200, day(3)),
+        (item.format(2) + "?a=1", "<p>", 200, day(3)),
+        (item.format(3), None, 500, day(4)), (item.format(3), "", 200, day(4)),
+        (item.format(4), page.format("Nuevo"), 200, day(5)), (item.format(4), None, 404, day(5)),
+    ]
+    keys = ["MLM1000000001", "MLM1000000002", "MLM1000000003", "MLM1000000004", "MLM1000000002", "", None]
+    store = [(n, "mercadolibre", "MLM", key) + (None,) * 11 for n, key in enumerate(keys)]
+    store.append((7, "mercadolibre", "MLA", keys[0]) + (None,) * 11)
+    rows = availability.listing_availability(spark.createDataFrame(store, schemas.STORED_LISTINGS),
+                                             spark.createDataFrame(captures, schemas.CAPTURES)).collect()
+    got = {r["sellListingId"]: (r["state"], r["checked_at"], r["last_seen"], r["condition"]) for r in rows}
+    assert got == {0: ("gone", day(2), day(1), "nuevo"), 1: ("available", day(3), day(3), "usado"),
+                   2: ("unknown", None, None, None), 3: ("available", day(5), day(5), "nuevo"),
+                   4: ("available", day(3), day(3), "usado")}

@@ -1,11 +1,11 @@
-"""Price jobs over ``raw_cards`` and ``stored_listings``."""
+"""Price and product jobs over ``raw_cards``, ``stored_listings`` and ``captures``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tianguis.operators import prices
-from tianguis.plans.cards import DEDUP_CARDS_SQL, JUDGED_CTE, LISTING_KEYS_SQL
+from tianguis.operators import availability, matching, prices
+from tianguis.plans.cards import DEDUP_CARDS_SQL, JUDGED_CTE, LISTING_IDS_SQL, LISTING_KEYS_SQL
 from tianguis.session import configure
 from tianguis.sources.tables import read_table
 
@@ -28,6 +28,19 @@ def channel_price_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return prices.channel_price_gaps(read_table(spark, folder, "stored_listings"))
 
 
+def match_catalog_products(spark: SparkSession, folder: str, min_similarity: float = 0.8) -> DataFrame:
+    """Cards that name no catalog product, linked to the product with the most similar title."""
+    configure(spark)
+    return matching.match_catalog_products(read_table(spark, folder, "raw_cards"), min_similarity)
+
+
+def listing_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the page of every stored listing is still up, and when it was last seen."""
+    configure(spark)
+    return availability.listing_availability(read_table(spark, folder, "stored_listings"),
+                                             read_table(spark, folder, "captures"))
+
+
 PRICE_ANOMALIES_SQL = f"""
 WITH d AS ({DEDUP_CARDS_SQL}), k AS ({LISTING_KEYS_SQL}),
 c AS (SELECT d.seed, d.permalink, k.channel_item_id, d.price_mxn FROM d JOIN k USING (permalink)
@@ -60,3 +73,18 @@ SELECT b.product, b.places, b.channel AS buy_channel, b.market AS buy_market, b.
        s.channel AS sell_channel, s.market AS sell_market, s.id AS sell_id, s.usd AS sell_usd,
        s.usd - b.usd AS gap_usd, (s.usd - b.usd) / b.usd AS gap_share
 FROM r b JOIN r s ON b.product = s.product AND b.low = 1 AND s.high = 1 WHERE b.places > 1"""
+
+
+MATCH_CATALOG_PRODUCTS_SQL = rf"""
+WITH d AS ({DEDUP_CARDS_SQL}), ids AS ({LISTING_IDS_SQL}),
+c AS (SELECT d.seed, d.permalink, ids.product_id,
+             list_sort(list_distinct(regexp_extract_all(lower(d.title), '[\p{{L}}\p{{M}}\p{{Nd}}]+'))) AS words
+      FROM d JOIN ids USING (permalink) WHERE d.title IS NOT NULL),
+a AS (SELECT DISTINCT words FROM c WHERE product_id IS NULL AND permalink <> '' AND len(words) > 0),
+b AS (SELECT words, min(product_id) AS product_id FROM c WHERE product_id IS NOT NULL AND len(words) > 0 GROUP BY words),
+s AS (SELECT a.words, b.product_id, len(list_intersect(a.words, b.words)) AS shared,
+             len(a.words) + len(b.words) - shared AS either FROM a, b),
+m AS (SELECT words, product_id, shared / either AS similarity FROM s WHERE shared / either >= 0.8
+      QUALIFY row_number() OVER (PARTITION BY words ORDER BY shared / either DESC, product_id) = 1)
+SELECT c.seed, c.permalink, m.product_id, m.similarity FROM c JOIN m USING (words)
+WHERE c.product_id IS NULL AND c.permalink <> ''"""
