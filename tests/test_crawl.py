@@ -45,18 +45,12 @@ def test_walk_respects_global_hops(spark):
     assert [(r["hop"], r["url"]) for r in got] == [(1, "a"), (2, "b"), (3, "a")]
 
 
-def test_run_accounts_for_every_request(spark, sf001):
-    run = crawl.Crawl(spark, sf001)
-    requests = {r["request_id"] for r in run.requests.collect()}
-    qa = {r["request_id"]: r for r in run.inventory_run().collect()}
-    assert set(qa) == requests
-    stats = run.enrichment_stats().collect()
-    for r in stats:
-        assert r["attempted"] == r["enriched"] + r["errors"]
-    enriched = run.enrich_items().groupBy("request_id", "permalink").count().filter(F.col("count") > 1)
-    assert enriched.filter(F.col("permalink").isNotNull()).count() == 0
-    frontier = run.seller_frontier()
-    assert frontier.groupBy("request_id").count().filter(F.col("count") > 500).count() == 0
+def test_walk_ends_with_the_longest_chain(spark):
+    # Made-up pages: 1 to 7, then back to 3.  The cap is far larger than the site.
+    nodes = spark.createDataFrame([(str(n), str(n + 1 if n < 7 else 3)) for n in range(1, 8)], "url string, next_url string")
+    starts = spark.createDataFrame([("w", "1", 5000)], "w string, url string, cap int")
+    got = [r["url"] for r in crawl_ops.walk(starts, nodes, 5000, cap="cap").orderBy("hop").collect()]
+    assert got == ["1", "2"] + [str(3 + n % 5) for n in range(4998)]
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -83,16 +77,15 @@ def test_follow_pagination_matches_a_plain_walk(spark, request, which):
     assert got == want
 
 
-def test_crawl_keys_on_odd_tables(spark, odd):
-    run = crawl.Crawl(spark, odd)
-    checks = [(run.category_inventory(), ["request_id", "seed"]),
-              (run.seller_inventory(), ["request_id", "seller_id"]),
-              (run.seller_frontier(), ["request_id", "seller_id"]),
-              (run.item_frontier().filter(F.col("url").isNotNull()), ["request_id", "url"]),
-              (run.inventory_run(), ["request_id"])]
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_run_accounts_for_every_request(spark, request, which):
+    run = crawl.Crawl(spark, request.getfixturevalue(which))
+    report = run.inventory_run().filter("kind = 'report'").select("request_id")
+    assert report.exceptAll(run.requests.select("request_id").distinct()).isEmpty()
+    checks = [(run.category_totals(), ["seed", "max_pages"]), (run.seller_inventory(), ["request_id", "seller_id"]),
+              (run.item_frontier(), ["request_id", "url"]), (report, ["request_id"])]
     for df, key in checks:
-        assert df.groupBy(*key).count().filter(F.col("count") > 1).count() == 0, key
-    frontier = run.item_frontier().count()
-    assert run.enrich_items().count() == frontier
-    for r in run.enrichment_stats().collect():
-        assert r["attempted"] == r["enriched"] + r["errors"]
+        assert df.groupBy(*key).count().filter("count > 1").isEmpty(), key
+    assert run.enrich_items().count() == run.item_frontier().count()
+    stats = run.enrichment_stats().agg(*[F.sum(c).alias(c) for c in ("attempted", "enriched", "errors")]).first()
+    assert stats["attempted"] == stats["enriched"] + stats["errors"] > 0

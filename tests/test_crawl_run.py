@@ -44,6 +44,9 @@ CAPTURES = [
               '{"brand": "Gamma", "image": ["g.jpg"]}</script></head><body><h1>Gamma Phone</h1>'
               '<span class="andes-money-amount__fraction">3,000</span></body></html>', 200, T0),
     (CAT2, page([li(f"{W}/MLM-1000000005-epsilon-_JM", "Epsilon Phone", "5,000")]), 200, T0),
+    (f"{W}/MLM-1000000005-epsilon-_JM", None, 500, T0),
+    (f"{W}/MLM-1000000005-epsilon-_JM", None, 500, T0),
+    (f"{W}/MLM-1000000005-epsilon-_JM", None, 503, T0 + dt.timedelta(hours=1)),
 ]
 
 LIMITS = {"max_pages_per_category": 2, "max_sellers_per_category": None, "max_pages_per_seller": 2,
@@ -59,8 +62,8 @@ REQUESTS = [
 def folder(spark, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("site"))
     tables = {
-        "captures": CAPTURES,
-        "scrape_requests": REQUESTS,
+        "site_captures": CAPTURES,
+        "site_requests": REQUESTS,
         "redirects": [(TRACKER, LANDING)],
         "stored_listings": [],
         "fx_rates": [(dt.date(2026, 1, 30), 0.05)],
@@ -75,14 +78,19 @@ def run(spark, folder):
     return crawl.Crawl(spark, folder)
 
 
-def test_category_inventory(run):
-    got = {(r["request_id"], r["seed"]): r for r in run.category_inventory().collect()}
-    c = got[(1, CAT)]
+def test_category_inventory(spark, folder):
+    rows = crawl.category_inventory(spark, folder).collect()
+    totals = {r["seed"]: r["totals"] for r in rows if r["kind"] == "totals"}
+    c = totals[CAT]
     assert (c["pages"], c["error"], c["total"], c["valid"], c["sellers"]) == (2, None, 2, 2, 1)
-    cards = {r["permalink"]: r for r in run.category_cards().filter("request_id = 1").collect()}
-    alpha = cards[f"{W}/MLM-1000000001-alpha-_JM"]
+    assert totals[CAT2]["valid"] == 1
+    cards = {(r["seed"], r["card"]["permalink"]): r["card"] for r in rows if r["kind"] == "card"}
+    assert set(cards) == {(CAT, f"{W}/MLM-1000000001-alpha-_JM"), (CAT, f"{W}/beta/p/MLM2000000"),
+                          (CAT2, f"{W}/MLM-1000000005-epsilon-_JM")}
+    alpha = cards[(CAT, f"{W}/MLM-1000000001-alpha-_JM")]
     assert (alpha["title"], alpha["price_mxn"], alpha["page_no"], alpha["pos"]) == ("Phone Alpha v2", 1100.0, 1, 0)
-    assert got[(3, CAT2)]["valid"] == 1
+    sellers = [(r["seed"], r["seller"]["seller_id"], r["seller"]["source_url"]) for r in rows if r["kind"] == "seller"]
+    assert sellers == [(CAT, 8, CAT)]
 
 
 def test_seller_frontier_and_inventory(run):
@@ -109,21 +117,28 @@ def test_item_frontier_and_enrichment(run):
     assert stats == {1: (2, 1, 1), 2: (0, 0, 0), 3: (1, 0, 1)}
 
 
-def test_qa_and_run(run):
-    qa = {r["request_id"]: r for r in run.inventory_run().collect()}
-    one = qa[1]
-    assert (one["items_found"], one["total_enriched"], one["enrichment_errors"], one["ok"]) == (2, 1, 1, True)
-    assert (one["exportable"], one["new_listings"]) == (1, 1)
-    assert qa[2]["ok"] is False and qa[2]["categories_total_in_plan"] == 0
+def test_retry_queue(run):
+    rows = {r["url"]: (r["requests"], r["attempts"], r["last_status"], r["retry"]) for r in run.retry_queue().collect()}
+    assert rows == {f"{W}/MLM-1000000004-delta-_JM": (1, 0, None, True),
+                    f"{W}/MLM-1000000005-epsilon-_JM": (1, 2, 503, True)}
 
 
-def test_run_loads_new_listings_once(spark, folder, tmp_path):
+def test_run_stores_new_listings_once(spark, folder, tmp_path):
     from tianguis.sources.store import ListingStore
     root = str(tmp_path / "store")
-    first = {r["request_id"]: r["new_listings"] for r in crawl.Crawl(spark, folder).inventory_run(root).collect()}
-    assert first[1] == 1
-    stored = ListingStore(spark, root).read()
-    assert stored.filter(stored.channelItemId == "MLM1000000003").count() == 1
-    again = {r["request_id"]: r["new_listings"] for r in crawl.Crawl(spark, folder).inventory_run(root).collect()}
-    assert again[1] == 0
-    assert ListingStore(spark, root).read().count() == stored.count()
+    rows = crawl.inventory_run(spark, folder, root).collect()
+    reports = {r["request_id"]: r["report"] for r in rows if r["kind"] == "report"}
+    one = reports[1]
+    assert (one["items_found"], one["total_enriched"], one["enrichment_errors"], one["ok"]) == (2, 1, 1, True)
+    assert (one["sellers_total_in_plan"], one["sellers_total_scraped"]) == (1, 2)
+    assert (one["exportable"], one["new_listings"]) == (1, 1)
+    assert reports[2]["ok"] is False and reports[2]["categories_total_in_plan"] == 0
+    assert sorted((r["request_id"], r["item"]["error"] or "") for r in rows if r["kind"] == "item") == [
+        (1, ""), (1, "fetch_failed"), (2, "no_input"), (3, "fetch_failed")]
+    listings = [(r["request_id"], r["listing"]["channelItemId"], r["listing"]["sellPriceUsd"])
+                for r in rows if r["kind"] == "listing"]
+    assert listings == [(1, "MLM1000000003", 150.0)]
+    assert [r["channelItemId"] for r in ListingStore(spark, root).read().collect()] == ["MLM1000000003"]
+    again = crawl.inventory_run(spark, folder, root).collect()
+    assert not [r for r in again if r["kind"] == "listing"]
+    assert ListingStore(spark, root).read().count() == 1

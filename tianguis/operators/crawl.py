@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tianguis import profile
+from tianguis.session import materialize
 
+# Hops planned at once; after them the walks are stored, and the job ends when none goes on.
+HOPS_PER_STEP = 5
 LIMIT_FIELDS = list(profile.DEFAULT_LIMITS)
 ERROR_NO_SEEDS = "no_seeds"
 ERROR_INVALID_URL = "invalid_url"
@@ -111,15 +114,19 @@ def walk(starts: DataFrame, nodes: DataFrame, max_hops: int, cap: str | None = N
     good.  ``nodes`` is ``url, next_url`` for every good page.  Returns one
     row per (walk, hop): ``hop`` (from 1), ``url`` requested, ``page_url``
     actually read (null when the hop failed) and ``ok``.  A failed hop ends its
-    walk; there is no visited set, so a cycle repeats until the cap.
+    walk; a cycle repeats until the cap.
 
-    Each walk stays one row that gains one path entry per hop, so the plan
-    grows linearly with ``max_hops`` and every join runs once.
+    Each walk stays one row that gains one path entry per hop.  A walk that comes
+    back to a page it has read repeats the same pages for ever, so its remaining
+    hops are copied from its path.  The joins end with the longest chain of
+    different pages, however large the caps are.
     """
     good = nodes.select(F.col("url").alias("_n_url"), F.col("next_url").alias("_n_next"))
     keys = [c for c in starts.columns if c != "url"]
-    step_t = "array<struct<hop: int, url: string, page_url: string, ok: boolean>>"
-    cur = starts.select(*keys, F.col("url").alias("_at"), F.array().cast(step_t).alias("_path"))
+    step_t = "array<struct<url: string, page_url: string>>"
+    last = F.least(F.lit(max_hops), F.col(cap)) if cap is not None else F.lit(max_hops)
+    cur = starts.select(*keys, last.alias("_last"), F.col("url").alias("_at"), F.array().cast(step_t).alias("_path"),
+                        F.lit(0).cast("bigint").alias("_loop"))
     # Walks that have ended have no URL to read.  They still pass through later hops' joins, under a
     # per-walk key that no URL can equal, so they spread over all partitions instead of all landing
     # on the partition of the null key.
@@ -133,16 +140,24 @@ def walk(starts: DataFrame, nodes: DataFrame, max_hops: int, cap: str | None = N
                                 & (F.col(fallback) == F.col("_f_url"))), "left")
             page = F.coalesce(page, F.when(F.col("_f_url").isNotNull(), F.col(fallback)))
             nxt = F.when(F.col("_n_url").isNotNull(), F.col("_n_next")).otherwise(F.col("_f_next"))
-        entry = F.struct(F.lit(k).alias("hop"), F.col("_at").alias("url"), page.alias("page_url"),
-                         page.isNotNull().alias("ok"))
-        go = page.isNotNull() & nxt.isNotNull()
-        if cap is not None:
-            go = go & (F.lit(k) < F.col(cap))
-        cur = cur.select(*keys, F.when(go & F.lit(k < max_hops), nxt).alias("_at"),
+        entry = F.struct(F.col("_at").alias("url"), page.alias("page_url"))
+        go = page.isNotNull() & (F.lit(k) < F.col("_last"))
+        cur = cur.select(*keys, "_last", F.when(go, nxt).alias("_next"), "_loop",
                          F.when(F.col("_at").isNotNull(), F.concat("_path", F.array(entry)))
                          .otherwise(F.col("_path")).alias("_path"))
-    return (cur.select(*keys, F.explode("_path").alias("s"))
-            .select(*keys, "s.hop", "s.url", "s.page_url", "s.ok"))
+        seen = F.coalesce(F.array_position("_path.url", F.col("_next")), F.lit(0))
+        cur = cur.select(*keys, "_last", F.when(seen == 0, F.col("_next")).alias("_at"), "_path",
+                         F.greatest("_loop", seen).alias("_loop"))
+        if k % HOPS_PER_STEP == 0 and k < max_hops:
+            cur = materialize(cur)
+            if cur.filter(F.col("_at").isNotNull()).isEmpty():
+                break
+    read, loop = F.size("_path"), F.col("_loop")
+    place = F.when(F.col("hop") <= read, F.col("hop")).otherwise(loop + (F.col("hop") - loop) % (read - loop + 1))
+    return (cur.select(*keys, "_path", "_loop", F.explode(F.sequence(
+        F.lit(1), F.when(loop > 0, F.col("_last")).otherwise(read))).alias("hop"))
+            .select(*keys, "hop", F.get("_path", (place - 1).cast("int")).alias("s"))
+            .select(*keys, "hop", "s.url", "s.page_url", F.col("s.page_url").isNotNull().alias("ok")))
 
 
 def resolve_redirects(urls: DataFrame, redirects: DataFrame, url: str = "permalink") -> DataFrame:

@@ -1,11 +1,11 @@
 """Crawl jobs: requests to seeds, page walks, category and seller inventories,
 the item frontier, enrichment, QA and the whole per-request run.
 
-:class:`Crawl` builds the shared inputs of one job once: every good page is
-parsed in one pass whose facts are checkpointed to the session's shared
-checkpoint folder, and the next-page edges, cards and seller links of listing
-pages and the items of detail pages are views of that table.  Walks, joins and
-aggregates downstream therefore never parse a page twice.
+:class:`Crawl` builds the shared steps of one job once and keeps them in the
+session's shared checkpoint folder.  Listing pages are parsed in one pass.
+Detail pages are parsed only when a request chose them.  Categories and sellers
+that many requests name are walked once for each page limit, and requests join
+the results.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from tianguis import profile
 from tianguis.operators import cards as card_ops
 from tianguis.operators import crawl
 from tianguis.operators import export as ex
+from tianguis.operators import fx as fx_ops
 from tianguis.operators import pages as pg
+from tianguis.plans.export import DEFAULT_RUN_TS, append_new_listings, open_store
 from tianguis.session import configure, materialize
 from tianguis.sources import ndjson
 from tianguis.sources.tables import read_table
@@ -28,18 +30,35 @@ ROUTE_EMPTY = "empty"
 ERROR_NO_INPUT = "no_input"
 ENRICH_STAGE = "item_detail"
 STAT_COLUMNS = ["total", "valid", "needs_enrichment", "ready", "filtered_out"]
+CATEGORY = ["seed", "max_pages"]
+SELLER = ["seller_key", "max_pages"]
 
 
-def _zero_if_error(error: Column, value: Column) -> Column:
-    return F.when(error.isNull(), F.coalesce(value, F.lit(0))).otherwise(F.lit(0)).cast("bigint")
+def _or_zero(column: str) -> Column:
+    return F.coalesce(F.col(column), F.lit(0)).cast("bigint").alias(column)
+
+
+def _without_fragment(url: str) -> Column:
+    """A fetch never sends the fragment, so urls that differ only in it name one page."""
+    return F.substring_index(url, "#", 1)
+
+
+def _of_kinds(keys: list[str], **parts: DataFrame) -> DataFrame:
+    """Rows of several kinds in one table: ``keys``, ``kind`` and one struct column for each kind."""
+    out = None
+    for kind, rows in parts.items():
+        fields = F.struct(*[c for c in rows.columns if c not in keys])
+        part = rows.select(*keys, F.lit(kind).alias("kind"), fields.alias(kind))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out
 
 
 class Crawl:
     """Shared DataFrames of one crawl job over a folder of tables."""
 
     def __init__(self, spark: SparkSession, folder: str, max_sellers: int | None = None,
-                 max_cards: int = profile.MAX_CARDS_PER_SELLER,
-                 max_fallback_permalinks: int | None = None):
+                 max_cards: int = profile.MAX_CARDS_PER_SELLER, captures: str = "site_captures",
+                 requests: str = "site_requests"):
         if not isinstance(max_cards, int) or max_cards < 1:
             # The top cards of a seller are returned as one array per seller, so they are bounded.
             raise ValueError("max_cards must be a positive number of cards per seller")
@@ -48,313 +67,276 @@ class Crawl:
         self.folder = folder
         self.max_sellers = max_sellers
         self.max_cards = max_cards
-        self.max_fallback_permalinks = max_fallback_permalinks
-        self.captures = read_table(spark, folder, "captures")
-        self.requests = read_table(spark, folder, "scrape_requests")
+        self.captures = read_table(spark, folder, captures)
+        self.requests = read_table(spark, folder, requests)
         self.redirects = read_table(spark, folder, "redirects")
-        self.facts = materialize(pg.good_page_facts(self.captures))
-        listing = self.facts.filter(pg.page_kind(F.col("url")) != "detail")
-        self.nodes = pg.next_links(self.facts)
-        self.page_cards = pg.page_cards(listing)
-        self.page_sellers = pg.page_sellers(listing)
         self.seeds = crawl.request_seeds(self.requests)
-        self._cache: dict[str, DataFrame] = {}
+        self._steps: dict[str, DataFrame] = {}
 
     def _once(self, name, build):
-        """Build a stage once per job and checkpoint it: later stages and reports read the
-        stored rows instead of recomputing walks and joins in every branch."""
-        if name not in self._cache:
-            self._cache[name] = materialize(build())
-        return self._cache[name]
+        """Build a step once per job and store it: later steps and reports read the stored rows
+        instead of recomputing walks and joins in every branch."""
+        if name not in self._steps:
+            self._steps[name] = materialize(build())
+        return self._steps[name]
+
+    def listing_facts(self) -> DataFrame:
+        """Parsed facts of every good page that is not an item's own page."""
+        return self._once("listing_facts", lambda: pg.good_page_facts(
+            self.captures, ~pg.is_detail_url(F.col("url")), snippet=False))
+
+    def _walk(self, starts: DataFrame, fallback: str | None = None) -> DataFrame:
+        hops = starts.agg(F.max("max_pages")).first()[0] or 1
+        return crawl.walk(starts, pg.next_links(self.listing_facts()), max(hops, 1), "max_pages", fallback)
+
+    @staticmethod
+    def _status(walks: DataFrame, keys: list[str]) -> DataFrame:
+        """Pages read by each walk, and its error if a page could not be read."""
+        return walks.groupBy(*keys).agg(
+            F.count_if("ok").alias("pages"),
+            F.when(F.count_if(~F.col("ok")) > 0, F.lit(crawl.ERROR_FETCH_FAILED)).alias("error"))
 
-    def _max(self, column: str) -> int:
-        """Largest per-request page cap: the number of hops the walk must plan."""
-        row = self.seeds.agg(F.max(column)).first()
-        return int(row[0] or 0)
+    def _pages_read(self, walks: DataFrame, keys: list[str]) -> DataFrame:
+        """The pages of walks without an error."""
+        sound = self._status(walks, keys).filter("error IS NULL")
+        return walks.join(sound, keys, "left_semi").select(*keys, "hop", F.col("page_url").alias("url"))
 
     # Categories -----------------------------------------------------------
 
+    def request_categories(self) -> DataFrame:
+        """The categories of every request, with its page limit."""
+        return (self.seeds.filter("kind = 'category'").groupBy("request_id", "seed")
+                .agg(F.min("position").alias("position"), F.max("max_pages_per_category").alias("max_pages")))
+
     def category_walks(self) -> DataFrame:
-        """One row per (request, category, hop) of every request's category walks."""
-        def build():
-            cats = (self.seeds.filter(F.col("kind") == "category")
-                    .groupBy("request_id", "seed")
-                    .agg(F.min("position").alias("position"), F.max("max_pages_per_category").alias("cap")))
-            starts = cats.select("request_id", "seed", "position", "cap", F.col("seed").alias("url"))
-            return crawl.walk(starts, self.nodes, max(self._max("max_pages_per_category"), 1), cap="cap")
-        return self._once("category_walks", build)
-
-    def _walk_status(self, walks: DataFrame, keys: list[str]) -> DataFrame:
-        return walks.groupBy(*keys).agg(
-            F.count_if("ok").alias("pages"),
-            F.when(F.count_if(~F.col("ok")) > 0, F.lit(crawl.ERROR_FETCH_FAILED)).alias("error"))
+        """One row per page of every walk; a walk is a category and a page limit."""
+        return self._once("category_walks", lambda: self._walk(
+            self.request_categories().select(*CATEGORY).distinct().withColumn("url", F.col("seed"))))
 
     def category_cards(self) -> DataFrame:
         """Deduplicated, judged cards of every error-free category walk."""
         def build():
-            walks = self.category_walks()
-            status = self._walk_status(walks, ["request_id", "seed"])
-            pages = (walks.filter("ok").join(status.filter(F.col("error").isNull()), ["request_id", "seed"],
-                                             "left_semi")
-                     .select("request_id", "seed", "position", F.col("hop").alias("page_no"), "page_url"))
-            raw = pages.join(self.page_cards, pages["page_url"] == self.page_cards["url"]).select(
-                "request_id", "seed", "position", "page_no", "pos", "permalink", "title", "price_mxn",
+            pages = self._pages_read(self.category_walks(), CATEGORY).withColumnRenamed("hop", "page_no")
+            raw = pages.join(pg.page_cards(self.listing_facts()), "url").select(
+                *CATEGORY, "page_no", "pos", "permalink", "title", "price_mxn",
                 F.lit(None).cast("bigint").alias("seller_id"), "currency")
-            return card_ops.judged_cards(raw, keys=("request_id", "seed", "position"))
+            return card_ops.judged_cards(raw, keys=tuple(CATEGORY))
         return self._once("category_cards", build)
 
     def category_sellers(self) -> DataFrame:
-        """One row per (request, category, seller) linked from the walk's pages."""
-        walks = self.category_walks().filter("ok")
-        linked = walks.join(self.page_sellers, walks["page_url"] == self.page_sellers["url"]).select(
-            "request_id", "seed", "seller_id", "source_url", "hop")
-        return crawl.dedup_sellers(linked, ["request_id", "seed"])
+        """One row per error-free category walk and seller that its pages link."""
+        def build():
+            pages = self._pages_read(self.category_walks(), CATEGORY)
+            return crawl.dedup_sellers(pages.join(pg.page_sellers(self.listing_facts()), "url"), CATEGORY)
+        return self._once("category_sellers", build)
+
+    def category_totals(self) -> DataFrame:
+        """Per category walk: pages read, error, card statistics and number of sellers."""
+        def build():
+            sellers = self.category_sellers().groupBy(*CATEGORY).agg(F.count("*").alias("sellers"))
+            return (self._status(self.category_walks(), CATEGORY)
+                    .join(card_ops.card_stats(self.category_cards(), CATEGORY), CATEGORY, "left")
+                    .join(sellers, CATEGORY, "left")
+                    .select(*CATEGORY, "pages", "error", *[_or_zero(c) for c in [*STAT_COLUMNS, "sellers"]]))
+        return self._once("category_totals", build)
 
     def category_inventory(self) -> DataFrame:
-        """Per request and category: pages walked, error, card statistics and seller count."""
-        return self._once("category_inventory", self._category_inventory_plan)
-
-    def _category_inventory_plan(self) -> DataFrame:
-        walks = self.category_walks()
-        status = self._walk_status(walks, ["request_id", "seed"])
-        positions = walks.groupBy("request_id", "seed").agg(F.min("position").alias("position"))
-        stats = card_ops.card_stats(self.category_cards(), ["request_id", "seed", "position"]).drop("position")
-        sellers = self.category_sellers().groupBy("request_id", "seed").agg(
-            F.count(F.lit(1)).alias("sellers"))
-        out = (status.join(positions, ["request_id", "seed"])
-               .join(stats, ["request_id", "seed"], "left")
-               .join(sellers, ["request_id", "seed"], "left"))
-        return out.select("request_id", "seed", "position", "pages", "error",
-                          *[_zero_if_error(F.col("error"), F.col(c)).alias(c) for c in STAT_COLUMNS],
-                          _zero_if_error(F.col("error"), F.col("sellers")).alias("sellers"))
+        """Totals, valid cards and sellers of every category walk, as rows of three kinds."""
+        cards = self.category_cards().filter("NOT filtered_out").select(
+            *CATEGORY, "page_no", "pos", "permalink", "title", "price_mxn", "currency", "needs_enrichment")
+        return _of_kinds(CATEGORY, totals=self.category_totals(), card=cards, seller=self.category_sellers())
 
     # Sellers --------------------------------------------------------------
 
     def seller_frontier(self) -> DataFrame:
         """Per request: seed sellers in request order, then discovered sellers by id; distinct; capped."""
         def build():
-            seeds = (self.seeds.filter((F.col("kind") == "seller") & F.col("seed").isNotNull())
+            seeds = (self.seeds.filter("kind = 'seller' AND seed IS NOT NULL")
                      .select("request_id", F.col("seed").cast("bigint").alias("seller_id"),
                              F.lit(0).alias("priority"), "position"))
-            ok_cats = self._walk_status(self.category_walks(), ["request_id", "seed"]).filter(
-                F.col("error").isNull())
-            found = (self.category_sellers().join(ok_cats, ["request_id", "seed"], "left_semi")
-                     .select("request_id", "seller_id", F.lit(1).alias("priority"),
-                             F.lit(None).cast("int").alias("position")))
+            found = self.request_categories().join(self.category_sellers(), CATEGORY).select(
+                "request_id", "seller_id", F.lit(1).alias("priority"), F.lit(None).cast("int").alias("position"))
             best = (seeds.unionByName(found).groupBy("request_id", "seller_id")
                     .agg(F.min(F.struct("priority", "position")).alias("o")))
-            return crawl.ranked_cap(best.select("request_id", "seller_id", (F.col("o.priority") == 0)
-                                                .alias("is_seed"), "o.priority", "o.position"),
-                                    ["request_id"], [F.col("priority"), F.col("position").asc_nulls_last(),
-                                                     F.col("seller_id")], self.max_sellers)
-        return self._once("seller_frontier", build).select("request_id", "seller_id", "is_seed", "rank")
+            return crawl.ranked_cap(
+                best.select("request_id", "seller_id", (F.col("o.priority") == 0).alias("is_seed"), "o.*"),
+                ["request_id"], [F.col("priority"), F.col("position").asc_nulls_last(), F.col("seller_id")],
+                self.max_sellers).select("request_id", "seller_id", "is_seed", "rank")
+        return self._once("seller_frontier", build)
+
+    def _limits(self) -> DataFrame:
+        return self.seeds.groupBy("request_id").agg(F.max("max_pages_per_seller").alias("max_pages"),
+                                                    F.max("max_items_total").alias("max_items"))
+
+    def request_sellers(self) -> DataFrame:
+        """The sellers of every request, with its page limit."""
+        return self.seller_frontier().join(self._limits().drop("max_items"), "request_id") \
+            .withColumn("seller_key", F.col("seller_id"))
 
     def seller_walks(self) -> DataFrame:
+        """One row per page of every walk; a walk is a seller and a page limit."""
         def build():
-            limits = self.seeds.groupBy("request_id").agg(F.max("max_pages_per_seller").alias("cap"))
-            primary, fallback = crawl.seller_urls(F.col("seller_id"))
-            starts = self.seller_frontier().join(limits, "request_id").select(
-                "request_id", "seller_id", "rank", "cap", primary.alias("url"), fallback.alias("fallback"))
-            return crawl.walk(starts, self.nodes, max(self._max("max_pages_per_seller"), 1), cap="cap",
-                              fallback="fallback")
+            primary, fallback = crawl.seller_urls(F.col("seller_key"))
+            return self._walk(self.request_sellers().select(*SELLER).distinct().select(
+                *SELLER, primary.alias("url"), fallback.alias("fallback")), "fallback")
         return self._once("seller_walks", build)
 
-    def seller_cards(self) -> DataFrame:
-        """Cards of every error-free seller walk, trackers resolved, deduplicated and judged."""
+    def seller_totals(self) -> DataFrame:
+        """Per seller walk: pages, error, card statistics, trackers resolved, sample and top cards."""
         def build():
-            walks = self.seller_walks()
-            status = self._walk_status(walks, ["request_id", "seller_id"])
-            pages = (walks.filter("ok").join(status.filter(F.col("error").isNull()),
-                                             ["request_id", "seller_id"], "left_semi")
-                     .select("request_id", F.col("seller_id").alias("seller_key"), "rank",
-                             F.col("hop").alias("page_no"), "page_url"))
-            raw = pages.join(self.page_cards, pages["page_url"] == self.page_cards["url"]).select(
-                "request_id", "seller_key", "page_no", "pos", "permalink", "title", "price_mxn",
+            pages = self._pages_read(self.seller_walks(), SELLER).withColumnRenamed("hop", "page_no")
+            raw = pages.join(pg.page_cards(self.listing_facts()), "url").select(
+                *SELLER, "page_no", "pos", "permalink", "title", "price_mxn",
                 F.col("seller_key").alias("seller_id"), "currency")
             resolved = materialize(crawl.resolve_redirects(raw, self.redirects))
-            self._cache["seller_trackers"] = resolved.groupBy("request_id", "seller_key").agg(
-                F.count_if("is_tracker").alias("trackers"))
-            raw = resolved.withColumn("permalink", F.col("resolved_url")).drop(
-                "is_tracker", "resolved", "resolved_url")
-            return card_ops.judged_cards(raw, keys=("request_id", "seller_key"))
-        return self._once("seller_cards", build)
+            trackers = resolved.groupBy(*SELLER).agg(F.count_if("is_tracker").alias("trackers_resolved"))
+            judged = materialize(card_ops.judged_cards(
+                resolved.withColumn("permalink", F.col("resolved_url")), keys=tuple(SELLER)))
+            top = card_ops.top_cards(judged, self.max_cards, SELLER).groupBy(*SELLER).agg(
+                F.sort_array(F.collect_list(F.struct("rank", "permalink", "title", "price_mxn"))).alias("top_cards"))
+            return (self._status(self.seller_walks(), SELLER).join(card_ops.card_stats(judged, SELLER), SELLER, "left")
+                    .join(trackers, SELLER, "left").join(top, SELLER, "left")
+                    .select(*SELLER, "pages", "error", *[_or_zero(c) for c in [*STAT_COLUMNS, "trackers_resolved"]],
+                            F.get("top_cards", 0)["permalink"].alias("sample_permalink"),
+                            F.coalesce("top_cards", F.array()).alias("top_cards")))
+        return self._once("seller_totals", build)
 
     def seller_inventory(self) -> DataFrame:
         """Per request and seller: pages, error, statistics, trackers, sample and top cards."""
-        return self._once("seller_inventory", self._seller_inventory_plan)
-
-    def _seller_inventory_plan(self) -> DataFrame:
-        walks = self.seller_walks()
-        keys = ["request_id", "seller_id"]
-        status = self._walk_status(walks, keys)
-        judged = self.seller_cards().withColumnRenamed("seller_id", "card_seller")
-        stats = card_ops.card_stats(judged, ["request_id", "seller_key"]).withColumnRenamed("seller_key", "seller_id")
-        trackers = self._cache["seller_trackers"].withColumnRenamed("seller_key", "seller_id")
-        top = card_ops.top_cards(judged, self.max_cards, ["request_id", "seller_key"])
-        tops = (top.groupBy("request_id", F.col("seller_key").alias("seller_id"))
-                .agg(F.sort_array(F.collect_list(F.struct("rank", "permalink", "title", "price_mxn")))
-                     .alias("top_cards"),
-                     F.min_by("permalink", "rank").alias("sample_permalink")))
-        out = (self.seller_frontier().join(status, keys).join(stats, keys, "left")
-               .join(trackers, keys, "left").join(tops, keys, "left"))
-        err = F.col("error")
-        return out.select(
-            "request_id", "seller_id", "is_seed", "rank", "pages", "error",
-            *[_zero_if_error(err, F.col(c)).alias(c) for c in STAT_COLUMNS],
-            _zero_if_error(err, F.col("trackers")).alias("trackers_resolved"),
-            F.when(err.isNull(), F.col("sample_permalink")).alias("sample_permalink"),
-            F.when(err.isNull(), F.coalesce("top_cards", F.array())).otherwise(F.array()).alias("top_cards"))
+        return self.request_sellers().join(self.seller_totals(), SELLER).drop(*SELLER)
 
     # Items ----------------------------------------------------------------
 
     def item_frontier(self) -> DataFrame:
-        """Per request the URLs to enrich, their order and route; one ``empty`` row when none."""
+        """Per request the URLs to enrich, their order and route; one ``empty`` row when none.
+
+        Requests with sellers take one sample of each; the others take the cards of their
+        categories.  ``max_items_total`` bounds both.
+        """
         def build():
-            limits = self.seeds.groupBy("request_id").agg(F.max("max_items_total").alias("max_items"))
-            with_sellers = self.seller_frontier().select("request_id").distinct()
-            samples = (self.seller_inventory().filter(F.col("sample_permalink").isNotNull())
-                       .groupBy("request_id", F.col("sample_permalink").alias("url"))
-                       .agg(F.min("rank").alias("o"))
-                       .join(limits, "request_id"))
-            by_seller = crawl.ranked_cap(samples, ["request_id"], [F.col("o"), F.col("url")],
-                                         F.col("max_items"), "order").select(
-                "request_id", "order", "url", F.lit(ROUTE_SELLERS).alias("route"))
-            cat_cap = F.least(F.col("max_items"), F.lit(self.max_fallback_permalinks)) \
-                if self.max_fallback_permalinks is not None else F.col("max_items")
-            valid = (self.category_cards().filter(~F.col("filtered_out"))
-                     .join(with_sellers, "request_id", "left_anti"))
-            cats = (valid.groupBy("request_id", F.col("permalink").alias("url"))
-                    .agg(F.min(F.struct("position", "page_no", "pos")).alias("o"))
-                    .join(self.seeds.groupBy("request_id").agg(F.max("max_items_total").alias("max_items")),
-                          "request_id"))
-            by_card = crawl.ranked_cap(cats, ["request_id"], [F.col("o"), F.col("url")], cat_cap, "order") \
-                .select("request_id", "order", "url", F.lit(ROUTE_PERMALINKS).alias("route"))
-            chosen = by_seller.unionByName(by_card)
-            empty = (self.requests.select("request_id").distinct()
-                     .join(chosen.select("request_id").distinct(), "request_id", "left_anti")
-                     .select("request_id", F.lit(None).cast("int").alias("order"),
-                             F.lit(None).cast("string").alias("url"), F.lit(ROUTE_EMPTY).alias("route")))
-            return chosen.unionByName(empty)
+            limits = self._limits().drop("max_pages")
+            samples = (self.seller_inventory().filter("sample_permalink IS NOT NULL")
+                       .select("request_id", F.col("sample_permalink").alias("url"), F.lit(ROUTE_SELLERS).alias("route"),
+                               F.struct(F.col("rank").alias("a"), F.lit(0).alias("b")).alias("o")))
+            # A request never takes more cards of one category than it takes in all.
+            ranked = crawl.ranked_cap(self.category_cards().filter("NOT filtered_out").select(
+                *CATEGORY, "permalink", "page_no", "pos"), CATEGORY, [F.col("page_no"), F.col("pos")], None, "place")
+            cards = (self.request_categories().join(self.seller_frontier(), "request_id", "left_anti")
+                     .join(limits, "request_id").join(ranked, CATEGORY).filter("place <= max_items")
+                     .select("request_id", F.col("permalink").alias("url"), F.lit(ROUTE_PERMALINKS).alias("route"),
+                             F.struct(F.col("position").alias("a"), F.col("place").alias("b")).alias("o")))
+            urls = samples.unionByName(cards).groupBy("request_id", "url", "route").agg(F.min("o").alias("o"))
+            chosen = crawl.ranked_cap(urls.join(limits, "request_id"), ["request_id"], [F.col("o"), F.col("url")],
+                                      F.col("max_items"), "order").select("request_id", "order", "url", "route")
+            none = self.requests.select("request_id").distinct().join(chosen, "request_id", "left_anti")
+            return chosen.unionByName(none.withColumn("route", F.lit(ROUTE_EMPTY)), allowMissingColumns=True)
         return self._once("item_frontier", build)
 
     def enrich_items(self) -> DataFrame:
         """Exactly one row per chosen URL: its item, or an error (and one ``no_input`` row per
         request with nothing to enrich)."""
         def build():
-            frontier = self.item_frontier().withColumn(
-                "permalink", F.regexp_replace("url", r"^(https?)\.", "$1://"))
-            items = pg.page_items(self.facts).drop("permalink")
+            frontier = self.item_frontier().withColumn("page", _without_fragment("url"))
+            chosen = self.captures.join(frontier.select("page").distinct(),
+                                        _without_fragment("url") == F.col("page"), "left_semi")
+            items = pg.page_items(pg.good_page_facts(chosen)).drop("permalink")
             fields = [c for c in items.columns if c != "url"]
-            # A fetch never sends the fragment: captures of one page under several
-            # fragments are one page, and its latest capture is used.
-            items = (items.groupBy(F.substring_index("url", "#", 1).alias("_item_url"))
-                     .agg(F.max_by(F.struct(*fields), "captured_at_utc").alias("_i"))
-                     .select("_item_url", *[F.col("_i")[c].alias(c) for c in fields]))
-            joined = frontier.join(items, F.substring_index("permalink", "#", 1) == F.col("_item_url"), "left")
+            latest = items.groupBy(_without_fragment("url").alias("page")).agg(
+                F.max_by(F.struct(*fields), F.struct("captured_at_utc", "url")).alias("item"))
             error = (F.when(F.col("route") == ROUTE_EMPTY, F.lit(ERROR_NO_INPUT))
-                     .when(F.col("_item_url").isNull(), F.lit(crawl.ERROR_FETCH_FAILED)))
-            item_cols = [c for c in items.columns if c != "_item_url"]
-            return joined.select("request_id", "order", "route", "permalink",
-                                 *item_cols, error.alias("error"),
-                                 F.when(error.isNotNull(), F.lit(ENRICH_STAGE)).alias("stage"))
+                     .when(F.col("item").isNull(), F.lit(crawl.ERROR_FETCH_FAILED)))
+            return frontier.join(latest, "page", "left").select(
+                "request_id", "order", "route", F.col("url").alias("permalink"), "item.*", error.alias("error"),
+                F.when(error.isNotNull(), F.lit(ENRICH_STAGE)).alias("stage"))
         return self._once("enrich_items", build)
 
     def enrichment_stats(self) -> DataFrame:
         """Per request: attempted, enriched and failed lookups (attempted is their sum)."""
-        e = self.enrich_items()
         attempted = F.col("route") != ROUTE_EMPTY
-        return e.groupBy("request_id").agg(
+        return self.enrich_items().groupBy("request_id").agg(
             F.count_if(attempted).alias("attempted"),
             F.count_if(attempted & F.col("error").isNull()).alias("enriched"),
             F.count_if(attempted & F.col("error").isNotNull()).alias("errors"),
-            F.first(F.col("route")).alias("route"))
+            F.first("route").alias("route"))
+
+    def retry_queue(self, max_attempts: int = 3) -> DataFrame:
+        """Chosen pages without a good capture: attempts so far and whether another makes sense.
+
+        A page that is gone (404, 410) or was tried ``max_attempts`` times is not worth another.
+        """
+        chosen = self.item_frontier().filter("url IS NOT NULL").groupBy("url").agg(
+            F.count_distinct("request_id").alias("requests"))
+        fetches = self.captures.select("url", "status", "fetched_at", F.sha1("html").alias("page"),
+                                       pg.is_ok(F.col("status"), F.col("html")).alias("ok"))
+        history = fetches.join(chosen, "url", "left_semi").distinct().groupBy("url").agg(
+            F.count("*").alias("attempts"), F.max(F.struct("fetched_at", "status")).alias("last"), F.max("ok").alias("ok"))
+        left = chosen.join(history, "url", "left").filter("ok IS NULL OR NOT ok") \
+            .select("url", "requests", _or_zero("attempts"), F.col("last.status").alias("last_status"),
+                    F.col("last.fetched_at").alias("last_attempt"))
+        gone = F.coalesce(F.col("last_status").isin(404, 410), F.lit(False))
+        return left.withColumn("retry", ~gone & (F.col("attempts") < max_attempts))
+
+    # Reports --------------------------------------------------------------
 
     def qa_report(self) -> DataFrame:
-        """Per request: coverage and completeness counts, enrichment rate and a pass flag."""
-        cat = self.category_inventory()
-        cats = cat.groupBy("request_id").agg(
-            F.count(F.lit(1)).alias("categories_walked"),
-            F.count_if(F.col("error").isNull()).alias("categories_total_scraped"),
-            F.sum("valid").alias("items_found"),
-            F.count_if(F.col("error").isNull() & (F.col("valid") == 0)).alias("categories_with_zero_items"))
+        """Per request: coverage and completeness counts, enrichment rate and a pass flag.
+
+        "In plan" counts the request's own seeds; "scraped" counts walks without an error, those
+        of sellers found on the way included.
+        """
+        sound = F.col("error").isNull()
         plan = self.seeds.groupBy("request_id").agg(
-            F.count_if(F.col("kind") == "category").alias("categories_total_in_plan"))
-        to_enrich = (self.category_cards().filter(~F.col("filtered_out") & F.col("needs_enrichment"))
-                     .groupBy("request_id").agg(F.count(F.lit(1)).alias("total_to_enrich")))
-        sel = self.seller_inventory().groupBy("request_id").agg(
-            F.count(F.lit(1)).alias("sellers_total_in_plan"),
-            F.count_if(F.col("error").isNull()).alias("sellers_total_scraped"))
-        items = self.enrich_items().filter(F.col("error").isNull())
-        blank = lambda c: F.col(c).isNull() | (F.trim(F.col(c)) == "")
-        quality = items.groupBy("request_id").agg(
+            F.count_distinct(F.when(F.col("kind") == "category", F.col("seed"))).alias("categories_total_in_plan"),
+            F.count_distinct(F.when(F.col("kind") == "seller", F.col("seed"))).alias("sellers_total_in_plan"))
+        categories = self.request_categories().join(self.category_totals(), CATEGORY).groupBy("request_id").agg(
+            F.count_if(sound).alias("categories_total_scraped"), F.sum("valid").alias("items_found"),
+            F.count_if(sound & (F.col("valid") == 0)).alias("categories_with_zero_items"),
+            F.sum(F.col("valid") - F.col("ready")).alias("total_to_enrich"))
+        sellers = self.seller_inventory().groupBy("request_id").agg(F.count_if(sound).alias("sellers_total_scraped"))
+        blank = lambda c: F.col(c).isNull() | (F.trim(c) == "")
+        quality = self.enrich_items().filter(sound).groupBy("request_id").agg(
             F.count_if(blank("title") | (F.col("title") == "unknown")).alias("missing_titles"),
             F.count_if(F.col("item_id").isNull()).alias("missing_item_id"),
             F.count_if(blank("item_id") & blank("product_id") & blank("up_id") & blank("channel_item_id"))
             .alias("missing_identity"))
-        stats = self.enrichment_stats()
-        out = (self.requests.select("request_id").join(plan, "request_id", "left")
-               .join(cats, "request_id", "left").join(to_enrich, "request_id", "left")
-               .join(sel, "request_id", "left").join(stats, "request_id", "left")
-               .join(quality, "request_id", "left"))
-        z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-        rate = F.try_divide(z("enriched").cast("double"), z("total_to_enrich").cast("double"))
-        return out.select(
-            "request_id", z("categories_total_in_plan").alias("categories_total_in_plan"),
-            z("categories_total_scraped").alias("categories_total_scraped"),
-            z("items_found").alias("items_found"),
-            z("categories_with_zero_items").alias("categories_with_zero_items"),
-            z("sellers_total_in_plan").alias("sellers_total_in_plan"),
-            z("sellers_total_scraped").alias("sellers_total_scraped"),
-            z("items_found").alias("total_from_categories"), z("total_to_enrich").alias("total_to_enrich"),
-            z("enriched").alias("total_enriched"), z("errors").alias("enrichment_errors"),
-            F.when(rate.isNotNull(), F.format_string("%.2f%%", rate * 100)).alias("enrichment_rate"),
-            z("missing_titles").alias("missing_titles"), z("missing_item_id").alias("missing_item_id"),
-            z("missing_identity").alias("missing_identity"),
-            ((z("enriched") > 0) & (z("missing_identity") == 0)).alias("ok"))
-
-    def export_counts(self, store_root: str | None = None, run_ts: str | None = None) -> DataFrame:
-        """Per request: enriched items offered to the export, exportable, skipped and new.
-
-        With ``store_root`` the new listings are also appended to that listing store.
+        found = self.enrichment_stats().select("request_id", F.col("enriched").alias("total_enriched"),
+                                               F.col("errors").alias("enrichment_errors"))
+        out = self.requests.select("request_id").distinct()
+        for part in (plan, categories, sellers, found, quality):
+            out = out.join(part, "request_id", "left")
+        out = out.select("request_id", *[_or_zero(c) for c in out.columns if c != "request_id"])
+        rate = F.try_divide(F.col("total_enriched").cast("double"), F.col("total_to_enrich").cast("double"))
+        return out.withColumns({
+            "enrichment_rate": F.when(rate.isNotNull(), F.format_string("%.2f%%", rate * 100)),
+            "ok": (F.col("total_enriched") > 0) & (F.col("missing_identity") == 0)})
+
+    def inventory_run(self, store_root: str | None = None, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+        """Report, items and newly stored listings of every request, as rows of three kinds.
+
+        New listings are appended to the listing store at ``store_root``; a rerun adds nothing.
+        Without it a new store is started from ``stored_listings``.  A listing that several
+        requests chose is stored once, for one of them.
         """
-        items = self.enrich_items().filter(F.col("error").isNull())
-        item_cols = ["source", "permalink", "title", "item_id", "product_id", "up_id", "channel_item_id",
-                     "id_source", "needs_enrichment", "seller_id", "price_mxn", "currency", "condition",
-                     "brand", "pictures", "attributes", "raw_snippet", "captured_at_utc"]
-        lines = items.select("request_id", F.xxhash64("request_id", "order", "permalink").alias("seq"),
-                             F.to_json(F.struct(*item_cols)).alias("json"))
-        gated = ex.gate_export(ndjson.object_items(lines.select("seq", "json")))
-        store = read_table(self.spark, self.folder, "stored_listings")
-        new = ex.new_listings(ex.export_candidates(gated), store).select("seq", F.lit(True).alias("is_new"))
-        if store_root is not None:
-            from tianguis.operators import fx as fx_ops
-            from tianguis.plans.export import DEFAULT_RUN_TS, append_new_listings, open_store
-            run_ts = run_ts or DEFAULT_RUN_TS
-            target = open_store(self.spark, self.folder, store_root)
-            rate = fx_ops.rate_on(read_table(self.spark, self.folder, "fx_rates"), run_ts[:10])
-            listings = ex.to_sell_listings(gated.filter(F.col("skip_reason").isNull()), rate, run_ts)
-            new = append_new_listings(target, listings, run_ts, "inventory").select(
-                "seq", F.lit(True).alias("is_new"))
-        per = (lines.select("request_id", "seq").join(gated.select("seq", "skip_reason"), "seq", "left")
-               .join(new, "seq", "left"))
-        return per.groupBy("request_id").agg(
-            F.count(F.lit(1)).alias("export_items"),
+        enriched = self.enrich_items()
+        fields = [c for c in enriched.columns if c not in ("request_id", "order", "route", "error", "stage")]
+        lines = materialize(enriched.filter("error IS NULL").select(
+            "request_id", F.xxhash64("request_id", "order", "permalink").alias("seq"),
+            F.to_json(F.struct(*fields)).alias("json")))
+        gated = materialize(ex.gate_export(ndjson.object_items(lines.select("seq", "json"))))
+        rate = fx_ops.rate_on(read_table(self.spark, self.folder, "fx_rates"), run_ts[:10])
+        store = open_store(self.spark, self.folder, store_root)
+        listings = append_new_listings(store, ex.to_sell_listings(gated.filter("skip_reason IS NULL"), rate, run_ts),
+                                       run_ts, "inventory")
+        requests = lines.select("request_id", "seq")
+        exported = requests.join(gated.select("seq", "skip_reason"), "seq").join(
+            listings.select("seq", F.lit(1).alias("new")), "seq", "left").groupBy("request_id").agg(
             F.count_if(F.col("skip_reason").isNull()).alias("exportable"),
-            F.count_if(F.col("skip_reason").isNotNull()).alias("export_skipped"),
-            F.count_if(F.coalesce("is_new", F.lit(False))).alias("new_listings"))
-
-    def inventory_run(self, store_root: str | None = None, run_ts: str | None = None) -> DataFrame:
-        """One row per request: QA report, enrichment counts and export counts.
-
-        With ``store_root`` the run's new listings are appended to that listing store;
-        a rerun adds nothing.
-        """
+            F.count_if(F.col("skip_reason").isNotNull()).alias("export_skipped"), F.count("new").alias("new_listings"))
         qa = self.qa_report()
-        exp = self.export_counts(store_root, run_ts)
-        z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-        return qa.join(exp, "request_id", "left").select(
-            *qa.columns, *[z(c).alias(c) for c in ["export_items", "exportable", "export_skipped",
-                                                    "new_listings"]])
+        report = qa.join(exported, "request_id", "left").select(
+            *qa.columns, *[_or_zero(c) for c in ("exportable", "export_skipped", "new_listings")])
+        return _of_kinds(["request_id"], report=report, item=enriched,
+                         listing=requests.join(listings, "seq").drop("seq"))
 
 
 def request_seeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,13 +379,13 @@ def resolve_redirects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_sellers(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per request, category and seller linked from the category walk; the latest
-    page that links the seller supplies its source URL."""
+    """One row per category walk and seller that its pages link; the latest page that links
+    the seller supplies its source URL."""
     return Crawl(spark, folder).category_sellers()
 
 
 def category_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """Per request and category: pages walked, error, card statistics and seller count."""
+    """Totals, valid cards and sellers of every requested category, as rows of three kinds."""
     return Crawl(spark, folder).category_inventory()
 
 
@@ -436,14 +418,19 @@ def enrichment_stats(spark: SparkSession, folder: str) -> DataFrame:
     return Crawl(spark, folder).enrichment_stats()
 
 
+def retry_queue(spark: SparkSession, folder: str, max_attempts: int = 3) -> DataFrame:
+    """Chosen detail pages that could not be read, and whether another try makes sense."""
+    return Crawl(spark, folder).retry_queue(max_attempts)
+
+
 def qa_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per request: coverage and completeness counts, enrichment rate and pass flag."""
     return Crawl(spark, folder).qa_report()
 
 
 def inventory_run(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
-    """Per request: QA report, enrichment and export counts of the whole run; with
-    ``store_root`` the new listings are appended to that store."""
+    """Report, items and newly stored listings of every request; the listings are appended to
+    the store at ``store_root``."""
     return Crawl(spark, folder).inventory_run(store_root)
 
 

@@ -107,6 +107,8 @@ TABLES = {
     "stored_listings": STORED_LISTINGS,
     "scrape_requests": SCRAPE_REQUESTS,
     "fx_rates": FX_RATES,
+    "site_captures": CAPTURES,
+    "site_requests": SCRAPE_REQUESTS,
 }
 
 # The 24 fields of a sell listing, in the order the listing store expects.
