@@ -1,10 +1,11 @@
 import datetime as dt
+import random
 
 import pytest
 
 from tests.helpers import assert_same, duck
 from tianguis import schemas
-from tianguis.operators import availability
+from tianguis.operators import availability, matching
 from tianguis.plans import prices
 
 CASES = {
@@ -44,3 +45,21 @@ def test_listing_availability(spark):
     assert got == {0: ("gone", day(2), day(1), "nuevo"), 1: ("available", day(3), day(3), "usado"),
                    2: ("unknown", None, None, None), 3: ("available", day(5), day(5), "nuevo"),
                    4: ("available", day(3), day(3), "usado")}
+
+
+@pytest.mark.parametrize("least", [0.3, 0.5, 0.6, 0.75, 0.8, 0.9, 1.0])
+def test_no_similar_title_is_missed(spark, least):
+    """Random made-up titles against a comparison of every pair."""
+    rng = random.Random(int(least * 100))
+    site = "https://www.mercadolibre.com.mx"
+    titles = [" ".join(rng.sample("abcdefghijklmnop", rng.randint(1, 14))) for _ in range(160)]
+    cards = [(f"{site}/x/p/MLM{9000 + n % 50}" if n < 80 else f"{site}/MLM-1000000{n}-x", title, 1.0, None, "MXN", f"s{n}", 1, 0)
+             for n, title in enumerate(titles)]
+    want = {}
+    for n in range(80, 160):
+        mine = set(titles[n].split())
+        near = [(-len(mine & set(o.split())) / len(mine | set(o.split())), f"MLM{9000 + i % 50}") for i, o in enumerate(titles[:80])]
+        if -min(near)[0] >= least:
+            want[f"s{n}"] = (min(near)[1], -min(near)[0])
+    got = matching.match_catalog_products(spark.createDataFrame(cards, schemas.RAW_CARDS), least).collect()
+    assert {r["seed"]: (r["product_id"], r["similarity"]) for r in got} == want

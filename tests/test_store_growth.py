@@ -79,7 +79,7 @@ def test_document_with_errors_only(spark):
 
 def test_every_seller_of_a_request_is_walked(spark, scratch_dir, sf0001):
     request = (1, "MX", "mercadolibre", [], list(range(1, 502)), (1, 1, 1, 10), None)
-    folder = folder_with(spark, scratch_dir, sf0001, "scrape_requests", [request], schemas.TABLES["scrape_requests"])
+    folder = folder_with(spark, scratch_dir, sf0001, "site_requests", [request], schemas.TABLES["site_requests"])
     assert crawl.seller_inventory(spark, folder).count() == 501
     assert crawl.seller_frontier(spark, folder).count() == 500
 

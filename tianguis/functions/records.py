@@ -20,7 +20,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tianguis.functions.jsonvals import as_number, as_string, field, kind
+from tianguis.functions.jsonvals import field, kind_of
 from tianguis.functions.text import DECIMAL_TEXT, is_finite
 
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
@@ -77,29 +77,26 @@ RECORD_TYPES = {
 }
 
 
-def _coerce(x: Column, ftype: str) -> Column:
-    k = kind(x)
+def _coerce(x: Column, k: Column, ftype: str) -> Column:
+    """The variant ``x`` of JSON type ``k`` as a field of type ``ftype``; null if it does not fit."""
+    text = F.when(k == "string", F.try_variant_get(x, "$", "string"))
+    number = F.when(k == "number", F.try_variant_get(x, "$", "double"))
     if ftype == "string":
-        return as_string(x)
+        return text
     if ftype == "long":
-        num = as_number(x)
-        text = as_string(x)
-        return (F.when((k == "number") & (num == F.floor(num)) & (F.abs(num) < 9.2e18), num.cast("bigint"))
+        return (F.when((number == F.floor(number)) & (F.abs(number) < 9.2e18), number.cast("bigint"))
                 .when(text.rlike(INTEGER_TEXT), F.trim(text).try_cast("bigint")))
     if ftype == "double":
-        text = F.trim(as_string(x))
-        from_text = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-        value = F.coalesce(as_number(x), from_text)
+        value = F.coalesce(number, F.when(F.trim(text).rlike(DECIMAL_TEXT), F.trim(text).try_cast("double")))
         return F.when(is_finite(value), value)
     if ftype == "boolean":
-        word = F.lower(F.trim(as_string(x)))
-        num = as_number(x)
+        word = F.lower(F.trim(text))
         return (F.when(k == "boolean", F.try_variant_get(x, "$", "boolean"))
-                .when(num == 1, F.lit(True)).when(num == 0, F.lit(False))
-                .when(word.isin(*TRUE_WORDS), F.lit(True)).when(word.isin(*FALSE_WORDS), F.lit(False)))
+                .when((number == 1) | word.isin(*TRUE_WORDS), F.lit(True))
+                .when((number == 0) | word.isin(*FALSE_WORDS), F.lit(False)))
     if ftype == "string_list":
         members = F.try_variant_get(x, "$", "array<variant>")
-        all_text = F.forall(members, lambda m: kind(m) == "string")
+        all_text = F.forall(members, lambda m: kind_of(m) == "string")
         return F.when((k == "array") & all_text, F.try_variant_get(x, "$", "array<string>"))
     if ftype == "object":
         return F.when(k == "object", F.to_json(x))
@@ -115,19 +112,19 @@ def conform(objs: DataFrame, record_type: str | list[Field], v: str = "v",
     error.  ``keep`` names input columns carried along (such as ``seq``).
     """
     fields = RECORD_TYPES[record_type] if isinstance(record_type, str) else record_type
-    raw = objs.select(*(keep or []), *[field(F.col(v), f.name).alias(f"_r_{f.name}") for f in fields])
+    keep = keep or []
+    # Values, their JSON types and their coerced forms are columns of their own, computed once each.
+    raw = objs.select(*keep, *[field(F.col(v), f.name).alias(f"_r_{f.name}") for f in fields])
+    typed = raw.select("*", *[kind_of(F.col(f"_r_{f.name}")).alias(f"_k_{f.name}") for f in fields])
+    coerced = typed.select(*keep, *[f"_k_{f.name}" for f in fields], *[
+        _coerce(F.col(f"_r_{f.name}"), F.col(f"_k_{f.name}"), f.type).alias(f"_c_{f.name}") for f in fields])
     cols, errs = [], []
     for f in fields:
-        x = F.col(f"_r_{f.name}")
-        absent = x.isNull()
-        null = kind(x) == "null"
-        coerced = _coerce(x, f.type)
-        default = F.lit(f.default).cast(SPARK_TYPES[f.type]) if f.default is not None and f.type != "string_list" \
-            else (F.array().cast("array<string>") if f.default == [] else F.lit(None).cast(SPARK_TYPES[f.type]))
-        cols.append(F.when(absent, default).otherwise(coerced).alias(f.name))
-        problem = F.when(absent & F.lit(f.required), F.lit(f"{f.name}: missing"))
-        problem = problem.when(~absent & null & F.lit(not f.nullable), F.lit(f"{f.name}: null"))
-        problem = problem.when(~absent & ~null & coerced.isNull(), F.lit(f"{f.name}: wrong type"))
-        errs.append(problem)
-    out = raw.select(*(keep or []), *cols, F.array_compact(F.array(*errs)).alias("errors"))
+        k, value = F.col(f"_k_{f.name}"), F.col(f"_c_{f.name}")
+        default = F.array() if f.default == [] else F.lit(f.default)
+        cols.append(F.when(k.isNull(), default.cast(SPARK_TYPES[f.type])).otherwise(value).alias(f.name))
+        errs.append(F.when(k.isNull(), F.lit(f"{f.name}: missing") if f.required else None)
+                    .when(k == "null", None if f.nullable else F.lit(f"{f.name}: null"))
+                    .when(value.isNull(), F.lit(f"{f.name}: wrong type")))
+    out = coerced.select(*keep, *cols, F.array_compact(F.array(*errs)).alias("errors"))
     return out.withColumn("valid", F.size("errors") == 0)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,24 +17,36 @@ def title_words(title: Column) -> Column:
     return F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower(title), F.lit(r"([\p{L}\p{M}\p{Nd}]+)"))))
 
 
-def _word_pairs(titles: DataFrame, min_similarity: float) -> DataFrame:
-    """One row per pair of rare words by which a similar title can find this one.
+def _word_groups(titles: DataFrame, min_similarity: float) -> DataFrame:
+    """Keys by which similar titles find each other: a group of rare words and both sizes.
 
-    Titles this similar share at least ``ceil(min_similarity * n)`` of the ``n`` words of either.
-    With words in one global order, rarest first, two of the shared words are then among the
-    first ``n - ceil(min_similarity * n) + 2`` words of both.
+    Similar titles of ``n`` and ``m`` words share at least ``s = t / (1 + t) * (n + m)`` of them,
+    rounded up, where ``t`` is the least similarity.  With words in one global order, rarest
+    first, any ``g`` of the shared words that come first are among the first ``n - s + g`` words
+    of one title and the first ``m - s + g`` of the other.  Different titles that are similar
+    share at least ``t / (1 - t)`` words, so groups have that size, or four where it is larger.
     """
+    t = min_similarity
+    # The small constants keep a product such as 0.8 * 5 from being rounded to the next word.
+    size = 4 if t >= 0.8 else max(1, math.ceil(t / (1 - t) - 1e-9))
     words = titles.select("title_id", F.explode("words").alias("word"))
     counts = words.groupBy("word").agg(F.count("*").alias("n"))
     ordered = words.join(counts, "word").groupBy("title_id").agg(
-        F.array_sort(F.collect_list(F.struct("n", "word"))).alias("by_rarity"))
-    size = F.size("by_rarity")
-    # The small constant keeps a product such as 0.8 * 5 from being rounded up to the next word.
-    head = size - F.ceil(size * F.lit(min_similarity) - F.lit(1e-9)).cast("int") + 2
-    rare = ordered.select("title_id", F.slice("by_rarity.word", 1, F.least(size, head)).alias("rare"))
-    pairs = F.flatten(F.transform("rare", lambda a, i: F.transform(
-        F.slice("rare", i + 2, F.size("rare")), lambda b: F.xxhash64(a, b))))
-    return rare.select("title_id", F.explode(pairs).alias("pair"))
+        F.array_sort(F.collect_list(F.struct("n", "word")))["word"].alias("words"))
+    n, m = F.size("words"), F.col("other_size")
+    shared = F.ceil((n + m) * F.lit(t / (1 + t)) - F.lit(1e-9)).cast("int")
+    # Where all words have to be shared the titles are equal, and equal titles need no search.
+    sized = ordered.withColumn("other_size", F.explode(F.sequence(
+        F.ceil(n * F.lit(t) - F.lit(1e-9)).cast("int"), F.floor(n / F.lit(t) + F.lit(1e-9)).cast("int")))) \
+        .filter((shared < n) | (shared < m)) \
+        .select("title_id", n.alias("size"), "other_size", F.slice("words", 1, n - shared + size).alias("rare"))
+    groups = F.transform("rare", lambda word, at: F.struct(at.alias("at"), F.xxhash64(word).alias("key")))
+    for _ in range(size - 1):
+        groups = F.flatten(F.transform(groups, lambda group: F.transform(
+            F.slice("rare", group["at"] + 2, F.size("rare")),
+            lambda word, step: F.struct((group["at"] + 1 + step).alias("at"), F.xxhash64(group["key"], word).alias("key")))))
+    return sized.select("title_id", "size", "other_size", F.explode(groups).alias("group")) \
+        .select("title_id", "size", "other_size", "group.key")
 
 
 def similar_titles(titles: DataFrame, min_similarity: float) -> DataFrame:
@@ -43,18 +57,18 @@ def similar_titles(titles: DataFrame, min_similarity: float) -> DataFrame:
     """
     same = titles.filter("wanted AND product_id IS NOT NULL").select(
         "words", "product_id", F.lit(1.0).alias("similarity"))
-    # One-word titles can only be equal, and equal titles are matched already.
-    rest = materialize(titles.filter(F.size("words") > 1)
-                       .withColumn("title_id", F.sha2(F.array_join("words", " "), 256)))
-    pairs = _word_pairs(rest, min_similarity).join(rest, "title_id")
-    seekers = pairs.filter("wanted AND product_id IS NULL").select("pair", "words")
-    catalog = pairs.filter("product_id IS NOT NULL").select("pair", F.col("words").alias("other"), "product_id")
+    rest = materialize(titles.withColumn("title_id", F.sha2(F.array_join("words", " "), 256)))
+    keyed = _word_groups(rest, min_similarity).join(rest, "title_id")
+    seekers = keyed.filter("wanted AND product_id IS NULL").select("key", "size", "other_size", "words")
+    catalog = keyed.filter("product_id IS NOT NULL").select(
+        "key", F.col("other_size").alias("size"), F.col("size").alias("other_size"), F.col("words").alias("other"), "product_id")
     shared = F.size(F.array_intersect("words", "other"))
-    similarity = shared / (F.size("words") + F.size("other") - shared)
-    close = (F.size("words") >= F.size("other") * min_similarity - 1e-9) \
-        & (F.size("other") >= F.size("words") * min_similarity - 1e-9)
-    found = seekers.join(catalog, (seekers["pair"] == catalog["pair"]) & close) \
-        .select("words", "product_id", similarity.alias("similarity")).filter(F.col("similarity") >= min_similarity)
+    both = F.size("words") + F.size("other")
+    # This test reads the shared words once; only titles that pass it get their exact similarity.
+    close = shared * (1 + min_similarity) >= both * min_similarity - 1e-6
+    found = seekers.join(catalog, ["key", "size", "other_size"]).filter(close) \
+        .select("words", "product_id", (shared / (both - shared)).alias("similarity")) \
+        .filter(F.col("similarity") >= min_similarity)
     best = F.min(F.struct((-F.col("similarity")).alias("minus"), F.col("product_id"))).alias("b")
     return same.unionByName(found.groupBy("words").agg(best).select(
         "words", "b.product_id", (-F.col("b.minus")).alias("similarity")))
@@ -65,10 +79,10 @@ def match_catalog_products(raw: DataFrame, min_similarity: float = 0.8) -> DataF
 
     Similarity is the share of common words among all words of two titles.  Cards are reduced to
     distinct titles first, so a title that many cards repeat is compared once.  Titles are only
-    compared when they share two rare words, which misses no match above one half.
+    compared when they share a group of rare words, which misses no match.
     """
-    if not 0.5 < min_similarity <= 1:
-        raise ValueError("min_similarity must be above 0.5 and at most 1")
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
     cards = identity.add_listing_ids(card_ops.dedup_cards(raw).select("seed", "permalink", "title"), "permalink") \
         .select("seed", "permalink", "product_id", title_words(F.col("title")).alias("words")) \
         .filter(F.size("words") > 0)
