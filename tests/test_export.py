@@ -87,7 +87,7 @@ def test_new_listings_rerun_adds_nothing(spark, folder):
     from tianguis.operators import export as ex
     from tianguis.sources import ndjson
     from tianguis.sources.tables import read_table
-    gated = ex.gate_export(ndjson.object_items(read_table(spark, folder, "loose_items")))
+    gated = ex.gate_export(ndjson.object_items(read_table(spark, folder, "loose_items")), ex.KEY_FIELDS)
     cands = ex.export_candidates(gated)
     store = read_table(spark, folder, "stored_listings")
     new = ex.new_listings(cands, store)
@@ -117,7 +117,7 @@ def test_convert_prices_example(spark):
                                        '"title": "Phone", "price_mxn": 1000}')], "seq long, json string")
     rates = spark.createDataFrame([("2026-01-25", 0.05842)], "d string, rate double") \
         .selectExpr("to_date(d) AS asOfDate", "rate")
-    gated = ex.gate_export(ndjson.object_items(lines))
+    gated = ex.gate_export(ndjson.object_items(lines), ex.LISTING_FIELDS)
     out = ex.to_sell_listings(gated, fx_ops.rate_on(rates, "2026-02-01"), "2026-02-01T00:00:00Z").collect()[0]
     assert out["sellPriceUsd"] == 58.42 and out["channelItemId"] == "MLM123456" and out["itemId"] == "MLM123456"
     with pytest.raises(Exception):

@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 
 from tianguis.functions.text import DECIMAL_TEXT, is_finite
 
-_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-
 # Leading word of schema_of_variant() to JSON type.
 _KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean",
           "VOID": "null", "BIGINT": "number", "INT": "number", "SMALLINT": "number",
           "TINYINT": "number", "DOUBLE": "number", "FLOAT": "number", "DECIMAL": "number"}
 
 
-def kind_of(x: Column) -> Column:
+def kind(x: Column) -> Column:
     """JSON type of a variant with a single schema walk; SQL null when absent."""
     word = F.substring_index(F.substring_index(F.schema_of_variant(x), "<", 1), "(", 1)
     kind_map = F.create_map(*[F.lit(x) for kv in _KINDS.items() for x in kv])
@@ -33,11 +31,12 @@ def _kind_sql(x: str) -> str:
     return f"element_at(map({pairs}), substring_index(substring_index(schema_of_variant({x}), '<', 1), '(', 1))"
 
 
-def typed_fields(df: DataFrame, text_col: str, names: list[str], prefix: str = "j") -> DataFrame:
-    """Parse JSON object text once into ``{prefix}`` (a struct of VARIANT fields) and add,
-    for every field ``n``: ``{prefix}_k_n`` (JSON type), ``{prefix}_s_n`` (string value),
-    ``{prefix}_d_n`` (finite number value) and ``{prefix}_t_n`` (present in a Python
-    ``or`` chain).
+def typed_fields(df: DataFrame, text_col: str, names: list[str], numbers: list[str], kinds: list[str],
+                 prefix: str = "j") -> DataFrame:
+    """Parse JSON object text once into ``{prefix}`` (a struct of VARIANT fields) and type its fields.
+
+    Adds ``{prefix}_s_n`` (string value) for every field ``n``, ``{prefix}_k_n`` (JSON type) for those
+    of ``kinds`` and ``numbers``, and ``{prefix}_d_n`` (finite number value) for those of ``numbers``.
 
     Repeated keys resolve to their last value.  Each step is its own small
     projection so that the generated code stays compact; the expressions are
@@ -48,25 +47,17 @@ def typed_fields(df: DataFrame, text_col: str, names: list[str], prefix: str = "
     df = df.selectExpr("*", f"from_json(`{text_col}`, '{schema}') AS `{prefix}`")
     x = lambda n: f"`{prefix}`.`{n}`"
     k = lambda n: f"`{prefix}_k_{n}`"
-    df = df.selectExpr("*", *[f"{_kind_sql(x(n))} AS {k(n)}" for n in names])
+    typed = [n for n in names if n in numbers or n in kinds]
+    df = df.selectExpr("*", *[f"{_kind_sql(x(n))} AS {k(n)}" for n in typed])
     cols = []
     for n in names:
-        num = f"try_variant_get({x(n)}, '$', 'double')"
-        cols.append(f"CASE WHEN {k(n)} = 'string' THEN try_variant_get({x(n)}, '$', 'string') END "
-                    f"AS `{prefix}_s_{n}`")
-        cols.append(f"CASE WHEN {k(n)} = 'number' AND NOT isnan({num}) AND abs({num}) < CAST('Infinity' AS DOUBLE) "
-                    f"THEN {num} END AS `{prefix}_d_{n}`")
-    df = df.selectExpr("*", *cols)
-    truth = []
-    for n in names:
-        truth.append(
-            f"CASE WHEN {k(n)} IS NULL OR {k(n)} = 'null' THEN false "
-            f"WHEN {k(n)} = 'number' THEN try_variant_get({x(n)}, '$', 'double') != 0 "
-            f"WHEN {k(n)} = 'string' THEN `{prefix}_s_{n}` != '' "
-            f"WHEN {k(n)} = 'boolean' THEN try_variant_get({x(n)}, '$', 'boolean') "
-            f"WHEN {k(n)} IN ('array', 'object') THEN NOT to_json({x(n)}) IN ('[]', '{{}}') "
-            f"ELSE true END AS `{prefix}_t_{n}`")
-    return fence(df.selectExpr("*", *truth), prefix)
+        is_text = f"{k(n)} = 'string'" if n in typed else f"schema_of_variant({x(n)}) = 'STRING'"
+        cols.append(f"CASE WHEN {is_text} THEN try_variant_get({x(n)}, '$', 'string') END AS `{prefix}_s_{n}`")
+        if n in numbers:
+            num = f"try_variant_get({x(n)}, '$', 'double')"
+            cols.append(f"CASE WHEN {k(n)} = 'number' AND NOT isnan({num}) AND abs({num}) < CAST('Infinity' AS DOUBLE) "
+                        f"THEN {num} END AS `{prefix}_d_{n}`")
+    return fence(df.selectExpr("*", *cols), prefix)
 
 
 def fence(df: DataFrame, name: str = "") -> DataFrame:
@@ -86,22 +77,6 @@ def field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
-def kind(x: Column) -> Column:
-    """JSON type of a variant: object, array, string, number, boolean or null.
-
-    A SQL null (absent field) gives SQL null.
-    """
-    s = F.schema_of_variant(x)
-    return (F.when(x.isNull(), F.lit(None).cast("string"))
-            .when(s.startswith("OBJECT"), F.lit("object"))
-            .when(s.startswith("ARRAY"), F.lit("array"))
-            .when(s == "STRING", F.lit("string"))
-            .when(s.isin(*_NUMBER_TYPES) | s.startswith("DECIMAL"), F.lit("number"))
-            .when(s == "BOOLEAN", F.lit("boolean"))
-            .when(s == "VOID", F.lit("null"))
-            .otherwise(F.lit("other")))
-
-
 def as_string(x: Column) -> Column:
     """The value when it is a JSON string, else null."""
     return F.when(kind(x) == "string", F.try_variant_get(x, "$", "string"))

@@ -20,7 +20,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tianguis.functions.jsonvals import field, kind_of
+from tianguis.functions.jsonvals import field, kind
 from tianguis.functions.text import DECIMAL_TEXT, is_finite
 
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
@@ -96,7 +96,7 @@ def _coerce(x: Column, k: Column, ftype: str) -> Column:
                 .when((number == 0) | word.isin(*FALSE_WORDS), F.lit(False)))
     if ftype == "string_list":
         members = F.try_variant_get(x, "$", "array<variant>")
-        all_text = F.forall(members, lambda m: kind_of(m) == "string")
+        all_text = F.forall(members, lambda m: kind(m) == "string")
         return F.when((k == "array") & all_text, F.try_variant_get(x, "$", "array<string>"))
     if ftype == "object":
         return F.when(k == "object", F.to_json(x))
@@ -115,7 +115,7 @@ def conform(objs: DataFrame, record_type: str | list[Field], v: str = "v",
     keep = keep or []
     # Values, their JSON types and their coerced forms are columns of their own, computed once each.
     raw = objs.select(*keep, *[field(F.col(v), f.name).alias(f"_r_{f.name}") for f in fields])
-    typed = raw.select("*", *[kind_of(F.col(f"_r_{f.name}")).alias(f"_k_{f.name}") for f in fields])
+    typed = raw.select("*", *[kind(F.col(f"_r_{f.name}")).alias(f"_k_{f.name}") for f in fields])
     coerced = typed.select(*keep, *[f"_k_{f.name}" for f in fields], *[
         _coerce(F.col(f"_r_{f.name}"), F.col(f"_k_{f.name}"), f.type).alias(f"_c_{f.name}") for f in fields])
     cols, errs = [], []

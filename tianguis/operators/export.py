@@ -19,11 +19,16 @@ from tianguis.functions.timestamps import default_capture_time, listing_timestam
 
 LISTING_HINTS = ["/MLM", "/p/", "/up/"]
 
-# Fields of an item object that the export reads.
-ITEM_FIELDS = list(profile.PERMALINK_ALIASES) + [
-    "title", "price_mxn", "price", "currency", "item_id", "product_id", "up_id",
-    "channel_item_id", "id_source", "needs_enrichment", "pictures", "attributes", "brand",
-    "condition", "captured_at_utc"]
+# Fields of an item object that each part of the export reads.  A job types only those it needs.
+URL_FIELDS = list(profile.PERMALINK_ALIASES)
+GATE_FIELDS = [*URL_FIELDS, "title", "price_mxn", "price", "currency"]
+KEY_FIELDS = [*GATE_FIELDS, "item_id", "product_id", "up_id", "channel_item_id", "id_source"]
+LISTING_FIELDS = [*KEY_FIELDS, "pictures", "attributes", "brand", "condition", "captured_at_utc"]
+RECHECK_FIELDS = ["price_mxn", "price", "needs_enrichment", "attributes"]
+
+# Fields that may hold a number, and others whose JSON type matters.
+NUMBER_FIELDS = ["price_mxn", "price"]
+KIND_FIELDS = ["currency", "needs_enrichment", "pictures", "attributes"]
 
 
 def _k(n):
@@ -38,10 +43,6 @@ def _d(n):
     return F.col(f"j_d_{n}")
 
 
-def _t(n):
-    return F.col(f"j_t_{n}")
-
-
 def _j(n):
     return F.col("j")[n]
 
@@ -51,22 +52,20 @@ def _absent(n):
     return _k(n).isNull() | (_k(n) == "null") | F.coalesce(_s(n) == "", F.lit(False))
 
 
-def typed_items(objs: DataFrame) -> DataFrame:
-    """Object lines with every export field parsed and typed once (columns ``j_*``)."""
-    if "j" in objs.columns:
-        return objs
-    return J.typed_fields(objs, "item", ITEM_FIELDS)
+def typed_items(objs: DataFrame, fields: list[str]) -> DataFrame:
+    """Object lines with the named fields parsed and typed once (columns ``j_*``)."""
+    return J.typed_fields(objs.select("seq", "item"), "item", fields, NUMBER_FIELDS, KIND_FIELDS)
 
 
-def recover_permalinks(objs: DataFrame) -> DataFrame:
+def recover_permalinks(objs: DataFrame, fields: list[str] = URL_FIELDS) -> DataFrame:
     """Add ``permalink`` and ``field``: where the item's URL was found.
 
     The first alias field (permalink, url, item_url, detail_url) holding a
     non-empty string wins, stripped.  Failing that, the first field in the
     line's own key order whose string value names the marketplace and looks
-    like a listing URL, taken whole.
+    like a listing URL, taken whole.  ``fields`` are typed for later steps.
     """
-    df = typed_items(objs)
+    df = typed_items(objs, fields)
     alias = None
     for name in profile.PERMALINK_ALIASES:
         pick = F.when(_s(name) != "", F.struct(F.lit(name).alias("field"), strip_ws(_s(name)).alias("url")))
@@ -81,7 +80,7 @@ def recover_permalinks(objs: DataFrame) -> DataFrame:
 
     keyed = F.transform(F.array_distinct(F.transform(F.col("_entries"), lambda e: e["key"])),
                         lambda k: F.struct(k.alias("key"), F.try_variant_get(last_value(k), "$", "string").alias("s"),
-                                           J.kind_of(last_value(k)).alias("kind")))
+                                           J.kind(last_value(k)).alias("kind")))
     df = df.withColumn("_keyed", keyed)
 
     def looks_like_listing(e):
@@ -97,7 +96,7 @@ def recover_permalinks(objs: DataFrame) -> DataFrame:
                                                         F.col("_hit.s").alias("url"))))
     return J.fence(df.withColumn("_found", chosen)
                    .withColumns({"permalink": F.col("_found.url"), "field": F.col("_found.field")})
-                   .drop("_found", "_alias", "_entries", "_keyed", "_hit"), "recover")
+                   .drop("_found", "_alias", "_entries", "_keyed", "_hit", "item"), "recover")
 
 
 def _raw_price_parts():
@@ -109,15 +108,16 @@ def _raw_price_parts():
             pick(_d("price_mxn"), _d("price")))
 
 
-def gate_export(objs: DataFrame) -> DataFrame:
+def gate_export(objs: DataFrame, fields: list[str] = GATE_FIELDS) -> DataFrame:
     """Add ``skip_reason`` (first failure, else null), ``price`` and helper columns.
 
     Order: missing permalink, invalid payload (stripped title under 3
     characters; a non-string title counts as empty), missing price (the raw
     price must be a finite number or exact decimal text, and > 0), invalid
     currency (missing or '' means MXN; upper-cased, unstripped, must be MXN).
+    Later steps need more ``fields``: ``KEY_FIELDS`` for keys, ``LISTING_FIELDS`` for listings.
     """
-    df = recover_permalinks(objs)
+    df = recover_permalinks(objs, fields)
     kind, text, num = _raw_price_parts()
     from_text = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
     price = F.coalesce(num, F.when(is_finite(from_text), from_text))
@@ -142,7 +142,7 @@ def _attributes_object(df: DataFrame) -> DataFrame:
     parsed = F.try_parse_json(_s("attributes"))
     df = df.withColumn("_attr_text", parsed)
     df = df.withColumn("_attrs", F.when(_k("attributes") == "object", _j("attributes"))
-                       .when(J.kind_of(F.col("_attr_text")) == "object", F.col("_attr_text")))
+                       .when(J.kind(F.col("_attr_text")) == "object", F.col("_attr_text")))
     return df.drop("_attr_text")
 
 
@@ -153,9 +153,9 @@ def recheck_enrichment(objs: DataFrame) -> DataFrame:
     object or array under ``jsonld``, when the item's own flag is exactly the
     JSON boolean false, or when a raw price is present; true otherwise.
     """
-    df = _attributes_object(typed_items(objs))
+    df = _attributes_object(typed_items(objs, RECHECK_FIELDS))
     df = df.withColumn("_jsonld", F.try_variant_get(F.col("_attrs"), "$.jsonld", "variant"))
-    df = df.withColumn("_jk", J.kind_of(F.col("_jsonld")))
+    df = df.withColumn("_jk", J.kind(F.col("_jsonld")))
     has_jsonld = F.coalesce(F.col("_jk").isin("object", "array")
                             & ~F.to_json(F.col("_jsonld")).isin("[]", "{}"), F.lit(False))
     flag_false = F.coalesce((_k("needs_enrichment") == "boolean")
@@ -202,7 +202,7 @@ def loose_attributes(df: DataFrame) -> DataFrame:
     image = (F.when(_k("pictures") == "array", first_of(_j("pictures")))
              .when(_s("pictures") != "",
                    F.when(F.col("_pics_parsed").isNull(), _s("pictures"))
-                    .when(J.kind_of(F.col("_pics_parsed")) == "array", first_of(F.col("_pics_parsed")))))
+                    .when(J.kind(F.col("_pics_parsed")) == "array", first_of(F.col("_pics_parsed")))))
     return (df.withColumns({
         "image": image, "condition": A.nonempty(_s("condition")),
         "brand": F.coalesce(A.nonempty(_s("brand")), A.jsonld_brand(F.col("_attrs"))),

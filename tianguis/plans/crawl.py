@@ -322,7 +322,7 @@ class Crawl:
         lines = materialize(enriched.filter("error IS NULL").select(
             "request_id", F.xxhash64("request_id", "order", "permalink").alias("seq"),
             F.to_json(F.struct(*fields)).alias("json")))
-        gated = materialize(ex.gate_export(ndjson.object_items(lines.select("seq", "json"))))
+        gated = materialize(ex.gate_export(ndjson.object_items(lines.select("seq", "json")), ex.LISTING_FIELDS))
         rate = fx_ops.rate_on(read_table(self.spark, self.folder, "fx_rates"), run_ts[:10])
         store = open_store(self.spark, self.folder, store_root)
         listings = append_new_listings(store, ex.to_sell_listings(gated.filter("skip_reason IS NULL"), rate, run_ts),

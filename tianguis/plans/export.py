@@ -25,8 +25,8 @@ def _objects(spark: SparkSession, folder: str) -> DataFrame:
     return ndjson.object_items(read_table(spark, folder, "loose_items"))
 
 
-def _gated(spark: SparkSession, folder: str) -> DataFrame:
-    return ex.gate_export(_objects(spark, folder))
+def _gated(spark: SparkSession, folder: str, fields: list[str] = ex.GATE_FIELDS) -> DataFrame:
+    return ex.gate_export(_objects(spark, folder), fields)
 
 
 def read_items(spark: SparkSession, folder: str, out_root: str | None = None,
@@ -88,13 +88,13 @@ def convert_prices(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_T
 def to_sell_listings(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS,
                      default_rate: float | None = None) -> DataFrame:
     """The 24-field sell listing of every exportable object line."""
-    kept = _gated(spark, folder).filter(F.col("skip_reason").isNull())
+    kept = _gated(spark, folder, ex.LISTING_FIELDS).filter(F.col("skip_reason").isNull())
     return ex.to_sell_listings(kept, _rate(spark, folder, run_ts, default_rate), run_ts)
 
 
 def new_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Exportable lines whose key is not stored under the same channel and market."""
-    cands = ex.export_candidates(_gated(spark, folder))
+    cands = ex.export_candidates(_gated(spark, folder, ex.KEY_FIELDS))
     store = read_table(spark, folder, "stored_listings")
     return ex.new_listings(cands, store).select("seq", "channel", "market", "channelItemId")
 
@@ -102,7 +102,7 @@ def new_listings(spark: SparkSession, folder: str) -> DataFrame:
 def export_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Items, stored keys, new rows, skipped rows and skips per reason of an export."""
     objs = _objects(spark, folder)
-    gated = ex.gate_export(objs)
+    gated = ex.gate_export(objs, ex.KEY_FIELDS)
     store = read_table(spark, folder, "stored_listings")
     new = ex.new_listings(ex.export_candidates(gated), store)
     return ex.export_summary(objs, gated, new, store)
@@ -111,7 +111,7 @@ def export_summary(spark: SparkSession, folder: str) -> DataFrame:
 def preview_export(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS,
                    default_rate: float | None = None) -> DataFrame:
     """Dry run: totals, the first two listings and every skip; writes nothing."""
-    return ex.preview_export(_gated(spark, folder), _rate(spark, folder, run_ts, default_rate), run_ts)
+    return ex.preview_export(_gated(spark, folder, ex.LISTING_FIELDS), _rate(spark, folder, run_ts, default_rate), run_ts)
 
 
 def write_payload_batches(spark: SparkSession, folder: str, max_rows: int = 500,
@@ -204,7 +204,7 @@ def export_listings(spark: SparkSession, folder: str, store_root: str | None = N
     configure(spark)
     store = open_store(spark, folder, store_root)
     objs = _objects(spark, folder)
-    gated = ex.gate_export(objs)
+    gated = ex.gate_export(objs, ex.LISTING_FIELDS)
     listings = ex.to_sell_listings(gated.filter(F.col("skip_reason").isNull()),
                                    _rate(spark, folder, run_ts, default_rate), run_ts)
     current = store.read()

@@ -106,7 +106,7 @@ def streaming_export_keys(spark: SparkSession, folder: str, work_dir: str | None
 
     def export_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        gated = ex.gate_export(ndjson.object_items(batch))
+        gated = ex.gate_export(ndjson.object_items(batch), ex.LISTING_FIELDS)
         cands = ex.export_candidates(gated).select(*KEY, "seq")
         ours = cands.join(base_keys, KEY, "left_anti")
         ours.groupBy(*KEY).agg(F.min("seq").alias("first_seq")) \
