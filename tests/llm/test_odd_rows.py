@@ -122,3 +122,10 @@ def test_tool_calls_are_linked_and_ordered(spark):
     assert [by_id[f"c{i}"].step for i in range(6)] == list(range(6))
     assert by_id["c1"].json == '{"arguments":{"a":1},"id":"c1","name":"add","result":"r1"}'
     assert json.loads(by_id["json"].json)["arguments"] == "{"
+
+
+def test_toxic_spans_behind_letters_that_grow_in_lower_case():
+    model = toxicity.Model({"foo ": 9.0}, -4.0, ((0.0, 0.0), (0.0, 0.0)))
+    text = "İiİ İ x Foo y"
+    _, spans = toxicity.tag_text(text, model, toxicity.WordWeights(model))
+    assert [text[a:b] for a, b in spans] == ["Foo"]

@@ -37,6 +37,11 @@ WORD = re.compile(r"\w+")
 LONGEST_RUN = 64  # steps after which the state no longer depends on where the run began
 
 
+def lowered(text: str) -> str:
+    """``text`` in lower case, with every character at its old place (``İ`` alone would become two)."""
+    return text.replace("İ", "I").lower()
+
+
 def features(word: str) -> list[str]:
     """The whole word, marked by a final blank, and its beginnings."""
     return [word + " ", *(word[:n] for n in BEGINNINGS if len(word) >= n)]
@@ -151,7 +156,7 @@ def _count_features(labelled: DataFrame) -> DataFrame:
         for batch in batches:
             counts = Counter(), Counter()
             for text, toxic in zip(batch.column("text"), batch.column("toxic"), strict=True):
-                words = set(WORD.findall((text.as_py() or "").lower()))
+                words = set(WORD.findall(lowered(text.as_py() or "")))
                 counts[toxic.as_py()].update({f for w in words for f in features(w)})
             names = sorted(counts[1])
             yield pa.RecordBatch.from_arrays(
@@ -214,7 +219,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_DOCUMENTS, seed:
 
     def candidates_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = [sorted({f for w in set(WORD.findall(t.as_py().lower())) for f in features(w) if f in score})
+            held = [sorted({f for w in set(WORD.findall(lowered(t.as_py()))) for f in features(w) if f in score})
                     for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([pa.array(held, pa.list_(pa.string()))], ["held"])
 
@@ -229,7 +234,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_DOCUMENTS, seed:
         for batch in batches:
             found, labels = [], []
             for text, label in zip(batch.column("text"), batch.column("toxic"), strict=True):
-                weights = [weigh[w] or 0.0 for w in WORD.findall(text.as_py().lower())]
+                weights = [weigh[w] or 0.0 for w in WORD.findall(lowered(text.as_py()))]
                 found += [weights[i:i + 40] for i in range(0, len(weights), 40)]
                 labels += [label.as_py()] * -(-len(weights) // 40)
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.float64())), pa.array(labels, pa.int32())],
@@ -243,7 +248,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_DOCUMENTS, seed:
 
 def tag_text(text: str, model: Model, weigh: WordWeights) -> tuple[float, list[tuple[int, int]]]:
     """Score of a text and the character offsets of its toxic words, neighbours joined."""
-    words = WORD.findall(text.lower())
+    words = WORD.findall(lowered(text))
     places = [i for i, w in enumerate(words) if weigh[w] is not None]
     if not places:
         return 0.0, []
