@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tianguis import schemas
 from tianguis.operators import export as ex
 from tianguis.operators.sequence import previous_value, running_max_before
-from tianguis.plans import crawl, export
+from tianguis.plans import crawl, export, items
 from tianguis.session import configure
-from tianguis.sources import envelopes, ndjson
+from tianguis.sources import envelopes, ndjson, store
 from tianguis.sources.store import ListingStore
 
 
@@ -54,6 +54,31 @@ def test_store_grows_by_every_export_once(spark, scratch_dir, sf0001):
     assert again.read().filter("channelItemId like '%9800%'").select("sellListingId").distinct().count() == 6
 
 
+def test_many_deltas_become_a_snapshot(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(store, "MOST_DELTAS", 2)
+    root = os.path.join(tempfile.mkdtemp(dir=scratch_dir), "store")
+    listing = lambda n: spark.range(n, n + 1).select(*[
+        (F.col("id") if f.name == "sellListingId" else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in schemas.STORED_LISTINGS])
+    grown = ListingStore(spark, root)
+    assert grown.read().count() == 0
+    for n in (1, 2, 3, 3, 1):
+        grown.append(listing(n), f"run-{n}")
+    assert grown.latest_number() == 1
+    assert sorted(r.sellListingId for r in ListingStore(spark, root).read().collect()) == [1, 2, 3]
+
+
+def test_item_log_keeps_items_rejects_and_counts(spark, scratch_dir, odd):
+    root = os.path.join(tempfile.mkdtemp(dir=scratch_dir), "log")
+    valid = items.write_items(spark, odd, out_root=root).count()
+    items.write_items(spark, odd, out_root=root)
+    total = spark.read.parquet(os.path.join(odd, "scraped_items.parquet")).count()
+    runs = spark.read.parquet(f"{root}/runs").collect()
+    assert [(r.appended, r.rejected) for r in runs] == [(valid, total - valid)] * 2
+    assert spark.read.json(f"{root}/items").count() == 2 * valid
+    assert spark.read.parquet(f"{root}/rejects").count() == 2 * (total - valid)
+
+
 @pytest.mark.parametrize("fields,reason", [
     ({"price_mxn": False, "price": 5}, "missing_price"),
     ({"price_mxn": [], "price": 5}, "missing_price"),

@@ -147,8 +147,10 @@ def bare_link_cards(facts: DataFrame) -> DataFrame:
         F.filter("facts.links", lambda l: l["href"].contains(profile.MARKET_HOST)),
         lambda l: F.struct(F.substring_index(l["href"], "#", 1).alias("href"),
                            F.coalesce(F.nullif(l["title"], F.lit("")), l["text"]).alias("title")))
-    first_per_href = F.filter(links, lambda l, i: ~F.exists(
-        F.slice(links, 1, i), lambda p: p["href"] == l["href"]))
+    # Of equal keys a map keeps the last value, so the links enter it from last to first.
+    by_href = F.map_from_entries(F.reverse(F.transform(links, lambda l, i: F.struct(
+        l["href"], F.struct(i.alias("at"), l["href"].alias("href"), l["title"].alias("title"))))))
+    first_per_href = F.array_sort(F.map_values(by_href))
     products = F.filter(first_per_href, lambda l: ~_contains_any(l["href"], DROPPED_BARE_LINKS)
                         & (l["href"].contains("/p/") | l["href"].contains("/MLM"))
                         & (F.length(l["title"]) >= MIN_TITLE))

@@ -58,7 +58,7 @@ def gate_export(spark: SparkSession, folder: str, rejects_path: str | None = Non
     """
     gated = stored(_gated(spark, folder).select("seq", "skip_reason", "price", "permalink"), "gated")
     gated.filter(F.col("skip_reason").isNotNull()).select("seq", F.col("skip_reason").alias("reason"), "permalink") \
-        .write.mode("overwrite").parquet(rejects_path or new_work_dir(spark, "rejects"))
+        .write.parquet(rejects_path or new_work_dir(spark, "rejects"))
     return gated
 
 
@@ -123,7 +123,7 @@ def write_payload_batches(spark: SparkSession, folder: str, max_rows: int = 500,
     from tianguis.sources.sinks import payload_batches
     bodies = payload_batches(_objects(spark, folder), max_rows)
     if out_path:
-        bodies.select("body").write.mode("overwrite").text(out_path)
+        bodies.select("body").write.text(out_path)
     return bodies
 
 

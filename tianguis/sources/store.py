@@ -1,95 +1,95 @@
 """The listing store as a series of complete Parquet snapshots.
 
 A snapshot is never changed once written.  An upsert writes a new snapshot
-folder and only then appends its number to the manifest table, so a reader
+folder and only then records it in the manifest table, so a reader
 (or a restart after a failure) always finds the latest complete snapshot.
 The first snapshot may be any existing table, such as ``stored_listings``.
 
 An insert-only export does not rewrite the store: it writes its new rows as a
 delta folder and then records the delta, so the store is the latest snapshot
-plus the deltas recorded after it.  A delta that was written but not recorded
-(a failed run) is never read.
+plus the deltas recorded after it.  After ``MOST_DELTAS`` of them the store is
+written as a new snapshot, so a read never has to list more.  Every write has
+a folder of its own; what a failed run wrote is not recorded and never read.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tianguis import schemas
 
+MOST_DELTAS = 50
+SNAPSHOTS = "snapshot long, folder string"
+DELTAS = "delta string, folder string, after_snapshot long"
+
 
 def _join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/")] + list(parts))
 
 
 class ListingStore:
-    """Snapshots under ``root/snapshots/<n>`` and a manifest under ``root/manifest``."""
+    """Snapshots and deltas under ``root``, each recorded in a manifest table once it is complete."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
-    @property
-    def manifest_path(self) -> str:
-        return _join(self.root, "manifest")
-
-    def snapshot_path(self, number: int) -> str:
-        return _join(self.root, "snapshots", f"{number:08d}")
-
-    def latest_number(self) -> int | None:
-        """Number of the latest complete snapshot, or None for a new store."""
+    def _manifest(self, name: str, schema: str) -> DataFrame:
+        """A manifest table; empty as long as nothing is recorded."""
         try:
-            row = self.spark.read.parquet(self.manifest_path).agg(F.max("snapshot").alias("n")).first()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
+            return self.spark.read.schema(schema).parquet(_join(self.root, name))
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return self.spark.createDataFrame([], schema)
             raise
-        return None if row is None or row["n"] is None else int(row["n"])
 
-    @property
-    def delta_manifest_path(self) -> str:
-        return _join(self.root, "delta_manifest")
+    def _record(self, name: str, schema: str, row: tuple) -> None:
+        self.spark.createDataFrame([row], schema).write.mode("append").parquet(_join(self.root, name))
 
-    def delta_path(self, name: str) -> str:
-        return _join(self.root, "deltas", name)
+    def _write(self, rows: DataFrame, kind: str) -> str:
+        """Write ``rows`` to a new folder and return its path below the root."""
+        folder = f"{kind}/{uuid.uuid4().hex}"
+        rows.select(*schemas.STORED_LISTINGS.fieldNames()).write.parquet(_join(self.root, folder))
+        return folder
 
-    def _deltas(self, after: int | None) -> list[str]:
-        try:
-            rows = self.spark.read.parquet(self.delta_manifest_path).collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
-        return sorted(r["delta"] for r in rows if (r["after_snapshot"] or 0) >= (after or 0))
+    def _latest(self) -> tuple[int, str | None]:
+        """Number and folder of the latest complete snapshot; 0 and None for a new store."""
+        row = self._manifest("manifest", SNAPSHOTS).agg(F.max(F.struct("snapshot", "folder")).alias("s")).first()
+        return (row["s"]["snapshot"], row["s"]["folder"]) if row["s"] else (0, None)
+
+    def latest_number(self) -> int | None:
+        """Number of the latest complete snapshot, or None for a new store."""
+        return self._latest()[0] or None
+
+    def _deltas(self, number: int) -> list[str]:
+        """Folders of the deltas recorded after snapshot ``number``."""
+        rows = self._manifest("delta_manifest", DELTAS).filter(F.col("after_snapshot") >= number)
+        return sorted(r["folder"] for r in rows.select("folder").collect())
 
     def read(self) -> DataFrame:
         """The latest complete snapshot with its recorded deltas; empty for a new store."""
-        number = self.latest_number()
-        schema = schemas.STORED_LISTINGS
-        base = (self.spark.createDataFrame([], schema) if number is None
-                else self.spark.read.schema(schema).parquet(self.snapshot_path(number)))
-        paths = [self.delta_path(d) for d in self._deltas(number)]
-        if paths:
-            base = base.unionByName(self.spark.read.schema(schema).parquet(*paths))
-        return base
+        number, snapshot = self._latest()
+        folders = ([snapshot] if snapshot else []) + self._deltas(number)
+        if not folders:
+            return self.spark.createDataFrame([], schemas.STORED_LISTINGS)
+        return self.spark.read.schema(schemas.STORED_LISTINGS).parquet(*[_join(self.root, f) for f in folders])
 
     def append(self, rows: DataFrame, name: str) -> None:
         """Write ``rows`` as delta ``name``, then record it; a recorded name is not written again."""
-        if name in self._deltas(None):
-            return
-        cols = [f.name for f in schemas.STORED_LISTINGS.fields]
-        rows.select(*cols).write.mode("overwrite").parquet(self.delta_path(name))
-        self.spark.createDataFrame([(name, self.latest_number() or 0)], "delta string, after_snapshot long") \
-            .write.mode("append").parquet(self.delta_manifest_path)
+        if self._manifest("delta_manifest", DELTAS).filter(F.col("delta") == name).isEmpty():
+            number = self._latest()[0]
+            self._record("delta_manifest", DELTAS, (name, self._write(rows, "deltas"), number))
+            if len(self._deltas(number)) >= MOST_DELTAS:
+                self.commit(self.read())
 
     def commit(self, snapshot: DataFrame) -> int:
         """Write ``snapshot`` as the next snapshot, then record it in the manifest."""
-        number = (self.latest_number() or 0) + 1
-        cols = [f.name for f in schemas.STORED_LISTINGS.fields]
-        snapshot.select(*cols).write.mode("errorifexists").parquet(self.snapshot_path(number))
-        self.spark.createDataFrame([(number,)], "snapshot long") \
-            .write.mode("append").parquet(self.manifest_path)
+        number = self._latest()[0] + 1
+        self._record("manifest", SNAPSHOTS, (number, self._write(snapshot, "snapshots")))
         return number
 
     def initialise(self, table: DataFrame) -> int:

@@ -2,10 +2,9 @@
 
 Both jobs read a table as a file stream and keep their progress in a
 checkpoint folder under the session's shared checkpoint root (or a folder the
-caller names).  Every micro-batch writes its output under a name derived from
-its batch id, overwriting on replay, so a restart after a stop or a lost
-executor resumes from the last committed offsets without counting or adding
-anything twice.  Batch boundaries never change the final result.
+caller names).  Every micro-batch writes its output under its batch id.  A batch
+that is replayed after a stop or a lost executor adds equal rows, which the final
+minimum or maximum per key ignores, so nothing is counted or added twice.  Batch boundaries never change the final result.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from tianguis.operators import cards as card_ops
 from tianguis.operators import export as ex
 from tianguis.operators import fx as fx_ops
+from tianguis.operators.store_ops import listing_id
 from tianguis.session import configure, new_work_dir
 from tianguis.sources import ndjson
 from tianguis.sources.store import ListingStore
@@ -40,9 +40,9 @@ def _run(query_builder, checkpoint: str):
 
 
 def _batch_writer(root: str):
-    """A ``foreachBatch`` sink that writes each batch to ``root/batch=<id>`` (replays overwrite)."""
+    """A ``foreachBatch`` sink that adds each batch to ``root/batch=<id>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_join(root, f"batch={batch_id}"))
+        batch.write.mode("append").parquet(_join(root, f"batch={batch_id}"))
     return write
 
 
@@ -110,15 +110,14 @@ def streaming_export_keys(spark: SparkSession, folder: str, work_dir: str | None
         cands = ex.export_candidates(gated).select(*KEY, "seq")
         ours = cands.join(base_keys, KEY, "left_anti")
         ours.groupBy(*KEY).agg(F.min("seq").alias("first_seq")) \
-            .write.mode("overwrite").parquet(_join(keys_root, f"batch={batch_id}"))
+            .write.mode("append").parquet(_join(keys_root, f"batch={batch_id}"))
         listings = ex.to_sell_listings(gated.filter(F.col("skip_reason").isNull()), rate_row, run_ts)
         fresh = (listings.join(ex.stored_keys(store.read()), KEY, "left_anti")
                  .groupBy(*KEY).agg(F.min_by(F.struct(*[c for c in listings.columns if c not in KEY]), "seq")
                                     .alias("l"))
                  .select(*KEY, "l.*"))
-        key = F.concat_ws("\u0001", *KEY)
         rows = fresh.select(
-            F.xxhash64(key).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("sellListingId"), *KEY, "title",
+            listing_id().alias("sellListingId"), *KEY, "title",
             "sellPriceOriginal", "currencyOriginal", "sellPriceUsd", "fxRateToUsd", "fxAsOfDate",
             "fulfillmentType", "listingTimestamp", "unifiedProductId", F.lit(run_ts).alias("createdAt"),
             F.lit(run_ts).alias("updatedAt"))
