@@ -73,6 +73,17 @@ def test_short_items_inside_long_documents(spark):
     assert {r.doc_id for r in benchmarks.without_items(rows, items).collect()} == {2, 4}
 
 
+def test_every_notice_of_a_text_is_found(spark):
+    """Whatever other notices a text holds, and with as many other words as a notice may have."""
+    notices = {label: notice for label, notice, _ in licenses.TEMPLATES}
+    other = {"bsd": "redistribution and use in source and binary forms with or without changes is permitted",
+             "mpl-2": "subject under some terms of the mozilla public license v 2 0"}
+    rows = docs(spark, (1, f"{notices['bsd']}. {notices['gpl-3']}", "a"), (2, " - ".join(notices.values()), "a"),
+                (3, f"{' '.join(other.values())} {notices['mit']}", "a"), *[(i, notices["gpl-3"], "a") for i in range(4, 8)])
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(rows).collect()}
+    assert got == {1: "bsd,gpl-3", 2: ",".join(sorted(notices)), 3: "bsd,mit,mpl-2"} | dict.fromkeys(range(4, 8), "gpl-3")
+
+
 def test_host_reputation_blocks_bad_hosts_only(spark):
     pages = [(i, f"https://{host}.example/p/{i}") for i, host in enumerate(["bad"] * 40 + ["good"] * 40 + ["new"])]
     frame = spark.createDataFrame([*pages, (None, None), (99, "no url")], "page_id int, url string")

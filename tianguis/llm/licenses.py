@@ -1,11 +1,12 @@
 """Find licence notices in texts by their rarest words.
 
 Every template is a short notice with a key phrase that must be present.  The words of all
-templates form a small index from word to its places in the templates.  Their document frequency
-is counted over the whole corpus.  For each text, its rarest licence words are looked up first:
-each names the templates that hold it and, from the place of the word in both, where the notice
-would start.  Starts on which enough words agree are compared word by word, and a template counts
-when most of its words stand at their place and its key phrase is there.
+templates are counted over the whole corpus, by documents.  A small index leads from the rarest
+words of each template to their places in it.  Wherever a text has one of these words, it names the
+templates that are indexed under it and, from the place of the word in both, where the notice would
+start.  Starts on which enough words agree are compared word by word, and a template counts when
+most of its words stand at their place and its key phrase is there.  Each template is indexed under
+so many words that a notice with most of its words cannot be missed, whatever else the text holds.
 
 Besides, plain phrases label a text wherever their words stand consecutively.  Null and empty
 texts have no words and no labels.
@@ -39,8 +40,7 @@ TEMPLATES = [
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
 ]
 
-RAREST = 6  # licence words of a text that are looked up
-AGREE = 2  # of them that must name the same start
+AGREE = 2  # indexed words that must name the same start
 COVERAGE = 0.8  # of a template's words that must stand at their place
 
 
@@ -59,6 +59,12 @@ def document_frequency(worded: DataFrame, vocabulary: list[str]) -> dict[str, in
     return {r["word"]: r["count"] for r in rows}
 
 
+def rarest_places(notice: list[str], seen: dict[str, int]) -> list[int]:
+    """Places of the rarest words of a notice: ``AGREE`` more than the words that it may lack."""
+    lacking = int((1 - COVERAGE) * len(notice) + 1e-9)
+    return sorted(range(len(notice)), key=lambda k: (seen.get(notice[k], 0), notice[k], k))[:lacking + AGREE]
+
+
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
                   templates: list[tuple[str, str, str]] | None = None) -> DataFrame:
     """Per document: word count, places and labels of the phrases, all labels and a score.
@@ -73,8 +79,11 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     texts = [(label, notice.split(), key) for label, notice, key in templates]
     vocabulary = sorted({w for _, notice, _ in texts for w in notice})
     seen = document_frequency(worded, vocabulary)
-    by_rarity = sorted(vocabulary, key=lambda w: (seen.get(w, 0), w))
-    rank = {w: k for k, w in enumerate(by_rarity)}
+    # A start is named by template number and word place in one number, so equal starts sort together.
+    index: dict[str, list[int]] = {}
+    for t, (_, notice, _) in enumerate(texts):
+        for at in rarest_places(notice, seen):
+            index.setdefault(notice[at], []).append((t << 32) - at)
 
     # Licence words of a text with their places; phrases are tried where their first word stands.
     listed = sorted({*vocabulary, *(w for p in phrases for w in p.split())})
@@ -88,14 +97,10 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
         return F.transform(F.filter("hits", lambda h: (h["word"] == tokens[0]) & _stands_at(F.col("words"), h["at"], tokens)),
                            lambda h: F.struct(h["at"].alias("at"), F.lit(phrases[phrase]).alias("label")))
 
-    ranks = F.create_map(*[F.lit(x) for w in by_rarity for x in (w, rank[w])])
-    postings = F.create_map(*[x for w in by_rarity for x in (F.lit(w), F.array(*[
-        F.lit((t << 32) - at) for t, (_, notice, _) in enumerate(texts) for at, word in enumerate(notice) if word == w]))])
-    rarest = F.slice(F.array_sort(F.array_distinct(F.transform("hits", lambda h: ranks[h["word"]]))), 1, RAREST)
-    found = fence(hits.withColumn("base", F.concat(*map(places, phrases))).withColumn("rarest", rarest))
-    # A start is named by template number and word place in one number, so equal starts sort together.
+    postings = F.create_map(*[x for w, named in index.items() for x in (F.lit(w), F.array(*map(F.lit, named)))])
+    found = fence(hits.withColumn("base", F.concat(*map(places, phrases))))
     starts = F.array_sort(F.flatten(F.transform(
-        F.filter("hits", lambda h: F.array_contains("rarest", ranks[h["word"]])),
+        F.filter("hits", lambda h: h["word"].isin(list(index))),
         lambda h: F.transform(postings[h["word"]], lambda p: p + h["at"]))))
     found = fence(found.withColumn("starts", starts))
     agreed = F.array_distinct(F.filter("starts", lambda s, i: F.get("starts", i + AGREE - 1) == s))
