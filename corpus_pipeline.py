@@ -16,6 +16,9 @@ from tianguis.session import stored
 from tianguis.sources.tables import read_table
 
 
+SIMILAR = 80  # percent of their shingles that near-duplicates share at least
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     model = jobs.toxicity_model(spark, folder)
@@ -33,7 +36,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id."""
-    others = stored(near_duplicates.near_duplicates(docs).filter("not kept").select("doc_id"), "duplicates")
+    others = stored(near_duplicates.near_duplicates(docs, SIMILAR).filter("not kept").select("doc_id"), "duplicates")
     return matching(docs, others, "doc_id", keep=False)
 
 

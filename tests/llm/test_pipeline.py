@@ -35,6 +35,15 @@ def test_stage_on_odd_rows(spark, odd, sf0001, name, stage):
         assert {r.doc_id for r in out.collect()} <= {None, *range(9)}
 
 
+def test_copies_with_a_similarity_of_four_fifths_go(spark, odd, sf0001):
+    """Of 100 shingles, the second text has 90 in common with the first, and the third 88."""
+    words = [f"word{i}" for i in range(104)]
+    texts = [words, words[:94] + [f"new{i}" for i in range(10)], [f"other{i}" for i in range(12)] + words[12:]]
+    rows = spark.createDataFrame([(i, " ".join(t), None, "a", None, "x", 0.5) for i, t in enumerate(texts)], odd.schema)
+    left = dict(corpus_pipeline.STAGES)["near-duplicates"](spark, rows, sf0001)
+    assert {r.doc_id for r in left.collect()} == {0, 2}
+
+
 def test_whole_pipeline(spark, sf0001):
     rows = corpus_pipeline.run(spark, sf0001)
     assert rows.count() == rows.select("doc_id").distinct().count() > 0

@@ -1,9 +1,9 @@
 """Near-duplicate documents from MinHash bands, odd sketches and exact checks.
 
 A document is its set of 5-word shingles.  Equal sets form one class, of which the document with
-the smallest id stands for all.  Each class gets ``BANDS * ROWS`` MinHash samples.  Classes that
-agree on a whole band meet in a bucket; at a similarity of 0.85 a pair misses every bucket with a
-probability below one in a million.  The samples are also folded into an odd sketch: each flips
+the smallest id stands for all.  Each class gets bands of ``ROWS`` MinHash samples.  Classes that
+agree on a whole band meet in a bucket; there are so many bands that a pair just at the threshold
+misses every bucket with a probability below one in a million.  The samples are also folded into an odd sketch: each flips
 one of 512 bits, and the number of bits that differ between two sketches estimates the similarity.
 Pairs that are clearly below the threshold stop there; the others are compared on their full sets.
 
@@ -19,6 +19,7 @@ and its text are one document.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,13 +35,19 @@ from tianguis.session import stored
 
 SHINGLE = 5
 PERCENT = 85
-BANDS, ROWS = 24, 5
+ROWS = 5  # samples in a band
+MISSED = 8e-7  # how likely a pair at the threshold may share no band
 SKETCH_WORDS = 8  # of 64 bits
 # Pairs whose estimate is this far below the threshold are dropped: six standard errors.
 MARGIN = 0.2
 BLOCK = 300_000  # shingles in one side of a block comparison, about
 
 
+def band_count(percent: int) -> int:
+    """Bands that pairs of this similarity need: 24 at 85 %, 36 at 80 %."""
+    return math.ceil(math.log(MISSED) / math.log1p(-(min(percent, 99) / 100) ** ROWS))
+
+
 def shingle_set(hashes: WordHashes, text: bytes, n: int = SHINGLE) -> np.ndarray:
     """Sorted distinct shingle hashes; a text of fewer than ``n`` words is one shingle."""
     h = hashes.of(text.lower().split())
@@ -66,14 +73,14 @@ def odd_sketch(samples: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def similarity_estimate(a: Column, b: Column) -> Column:
-    """Similarity of two documents from the bits that differ between their odd sketches."""
-    bits, k = SKETCH_WORDS * 64, BANDS * ROWS
+def similarity_estimate(a: Column, b: Column, k: int) -> Column:
+    """Similarity of two documents from the bits that differ between the odd sketches of their ``k`` samples."""
+    bits = SKETCH_WORDS * 64
     differ = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SKETCH_WORDS)), F.lit(0))
     return 1 + F.log(F.greatest(1 - 2 * differ / bits, F.lit(1e-9))) * bits / (4 * k)
 
 
-def _signatures(docs: DataFrame) -> DataFrame:
+def _signatures(docs: DataFrame, bands: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
@@ -83,18 +90,18 @@ def _signatures(docs: DataFrame) -> DataFrame:
                 if not len(shingles):
                     rows.append((0, None, None, None))
                     continue
-                samples = minhashes(shingles, BANDS * ROWS)
-                band = np.arange(BANDS, dtype=np.uint64)
-                for part in samples.reshape(BANDS, ROWS).T:
+                samples = minhashes(shingles, bands * ROWS)
+                band = np.arange(bands, dtype=np.uint64)
+                for part in samples.reshape(bands, ROWS).T:
                     band = mix(band * np.uint64(0x9E3779B97F4A7C15) + part)
                 rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()),
                              band.view(np.int64), odd_sketch(samples)))
             if rows:
-                n, sets, bands, sketches = zip(*rows, strict=True)
+                n, sets, buckets, sketches = zip(*rows, strict=True)
                 longs = pa.list_(pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(sets, pa.binary()),
-                     pa.array(bands, longs), pa.array(sketches, longs)],
+                     pa.array(buckets, longs), pa.array(sketches, longs)],
                     ["doc_id", "n_shingles", "set_id", "bands", "sketch"])
 
     return docs.mapInArrow(sign, "doc_id long, n_shingles long, set_id binary, bands array<long>, sketch array<long>")
@@ -187,7 +194,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     ``component_id`` is the smallest id that links lead to; that document is ``kept``.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = stored(_signatures(docs), "signatures")
+    bands = band_count(percent)
+    signed = stored(_signatures(docs, bands), "signatures")
     classes = stored(signed.filter("doc_id is not null and set_id is not null").groupBy("set_id")
                      .agg(F.min("doc_id").alias("doc_id")), "classes")
     heads = signed.join(classes.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -202,7 +210,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     pivots = members.groupBy("bucket").agg(F.min("doc_id").alias("a"))
     pairs = members.join(pivots, "bucket").filter("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
     similar = pairs.join(sketches.toDF("b", "y"), "b").join(sketches.toDF("a", "x"), "a") \
-        .filter(similarity_estimate(F.col("x"), F.col("y")) >= percent / 100 - MARGIN).select("a", "b")
+        .filter(similarity_estimate(F.col("x"), F.col("y"), bands * ROWS) >= percent / 100 - MARGIN).select("a", "b")
     links = stored(_verified(similar, sets, percent), "links")
     labels = _labels(compared, links)
     more = stored(_links_in_families(_families(members, labels), sets, percent), "links")
