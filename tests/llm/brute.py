@@ -33,7 +33,7 @@ def lines(docs, window=3):
     for d, t in sorted(docs):
         parts = (t or "").split("\n")
         gone = set()
-        for i in range(len(parts) - window + 1):
+        for i in range(max(len(parts) - window + 1, 1)):
             w = tuple(parts[i:i + window])
             if not any(WORD.search(x) for x in w):
                 continue

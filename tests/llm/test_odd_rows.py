@@ -63,6 +63,12 @@ def test_lines_of_a_longer_passage(spark):
     assert {r.doc_id: (r.text, r.n_removed) for r in rows.collect()} == {1: (shared, 0), 2: ("x\ny", 4), 3: ("\n\n\n\n", 0)}
 
 
+def test_short_texts_repeat_equal_texts_only(spark):
+    texts = ["one long line", "one long line\nand more", "one long line", "one long line\nand more\n", "one long line\nand more", "", "", "\n", "\n"]
+    rows = lines.remove_repeated_lines(docs(spark, *[(i, t, "a") for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in rows} == {i: (t, 0) for i, t in enumerate(texts)} | {2: ("", 1), 4: ("", 2)}
+
+
 def test_short_items_inside_long_documents(spark):
     item = " ".join(f"item{i}" for i in range(12))
     long = " ".join(f"w{i}" for i in range(5_000))
