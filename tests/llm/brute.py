@@ -91,14 +91,14 @@ def quality(text):
 
 def contained(docs, items, least=0.8):
     """{(doc_id, item_id): containment}"""
-    def of(text):
+    def of(text, n=5):
         w = PLAIN_WORD.findall((text or "").lower())
-        return {tuple(w[i:i + 5]) for i in range(max(len(w) - 4, 1))} if w else set()
+        return {tuple(w[i:i + n]) for i in range(max(len(w) - n + 1, 1))} if w else set()
 
     wanted = {i: of(t) for i, t in items}
     out = {}
     for d, t in docs:
-        held = of(t)
+        held = set().union(*(of(t, n) for n in range(1, 6)))
         for i, s in wanted.items():
             if s and len(s & held) / len(s) >= least:
                 out[d, i] = len(s & held) / len(s)

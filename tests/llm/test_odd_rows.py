@@ -69,6 +69,13 @@ def test_short_texts_repeat_equal_texts_only(spark):
     assert {r.doc_id: (r.text, r.n_removed) for r in rows} == {i: (t, 0) for i, t in enumerate(texts)} | {2: ("", 1), 4: ("", 2)}
 
 
+def test_items_of_a_few_words_inside_longer_documents(spark):
+    items = spark.createDataFrame([(1, "two words"), (2, "now three words"), (3, "a b c d e f")], "item_id int, text string")
+    texts = ["here are two words, and more of them", "now three words", "two other words and a few more", "a b c d e f two words", "words"]
+    found = benchmarks.find_items(docs(spark, *[(i, t, "a") for i, t in enumerate(texts)]), items)
+    assert {(r.doc_id, r.item_id, r.containment) for r in found.collect()} == {(0, 1, 1.0), (1, 2, 1.0), (3, 1, 1.0), (3, 3, 1.0)}
+
+
 def test_short_items_inside_long_documents(spark):
     item = " ".join(f"item{i}" for i in range(12))
     long = " ".join(f"w{i}" for i in range(5_000))

@@ -7,7 +7,9 @@ hashes the sketch needs so that a document with enough of the item cannot miss a
 document that has one of them is a candidate, and candidates are checked on their full shingles.
 
 Words are runs of letters and digits in lower case.  A text of fewer than five words is one
-shingle.  Items and documents without words, and rows without an id, match nothing.
+shingle.  Where such short items occur, documents also get a shingle for every run of as many words,
+so that these items are found inside longer documents.  Items and documents without words, and rows
+without an id, match nothing.
 """
 
 from __future__ import annotations
@@ -26,17 +28,17 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
-def _starts() -> Column:
-    """First word of every shingle; none for a text without words."""
-    return F.when(F.size("words") > 0, F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE, F.lit(0))))
+def _starts(n: int) -> Column:
+    """First word of every shingle of ``n`` words; none for a text without words."""
+    return F.when(F.size("words") > 0, F.sequence(F.lit(0), F.greatest(F.size("words") - n, F.lit(0))))
 
 
-def _hashes() -> Column:
-    return F.transform(_starts(), lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(SHINGLE)]))
+def _hashes(n: int = SHINGLE) -> Column:
+    return F.transform(_starts(n), lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(n)]))
 
 
-def _shingles() -> Column:
-    return F.array_distinct(F.transform(_starts(), lambda i: F.array_join(F.slice("words", i + 1, SHINGLE), " ")))
+def _shingles(n: int = SHINGLE) -> Column:
+    return F.transform(_starts(n), lambda i: F.array_join(F.slice("words", i + 1, n), " "))
 
 
 def item_sketches(items: DataFrame, contained: float = CONTAINED) -> DataFrame:
@@ -56,13 +58,16 @@ def find_items(docs: DataFrame, items: DataFrame, contained: float = CONTAINED)
     items = stored(items.filter("item_id is not null").select("item_id", _words(F.col("text")).alias("words"))
                    .filter(F.size("words") > 0).distinct(), "items")
     sketches = stored(item_sketches(items, contained), "sketches")
+    short = items.select(F.size("words").alias("n")).filter(F.col("n") < SHINGLE).distinct().collect()
+    sizes = [SHINGLE, *sorted(r["n"] for r in short)]
     docs = docs.filter("doc_id is not null").select("doc_id", "text")
-    hashed = docs.select("doc_id", _words(F.col("text")).alias("words")).select("doc_id", F.explode(_hashes()).alias("hash"))
+    hashed = docs.select("doc_id", _words(F.col("text")).alias("words")) \
+        .select("doc_id", F.explode(F.concat(*map(_hashes, sizes))).alias("hash"))
     pairs = stored(hashed.join(small(sketches, 1_000_000), "hash").select("doc_id", "item_id").distinct(), "candidates")
 
     texts = matching(docs, stored(pairs.select("doc_id").distinct(), "candidates"), "doc_id") \
-        .select("doc_id", _words(F.col("text")).alias("words")).select("doc_id", _shingles().alias("held"))
-    wanted = items.select("item_id", _shingles().alias("wanted"))
+        .select("doc_id", _words(F.col("text")).alias("words")).select("doc_id", F.concat(*map(_shingles, sizes)).alias("held"))
+    wanted = items.select("item_id", F.array_distinct(_shingles()).alias("wanted"))
     shared = F.size(F.array_intersect("wanted", "held")) / F.size("wanted")
     return pairs.join(texts, "doc_id").join(small(wanted, 10_000), "item_id") \
         .select("doc_id", "item_id", shared.alias("containment")).filter(F.col("containment") >= contained) \
