@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tianguis.llm import benchmarks, licenses, lines, mixing, near_duplicates, quality, substrings, toxicity, urls
+from tianguis.llm import (
+    benchmarks,
+    licenses,
+    lines,
+    merkle,
+    mixing,
+    near_duplicates,
+    quality,
+    sharding,
+    substrings,
+    toxicity,
+    urls,
+    whitening,
+)
 from tianguis.sources.tables import read_table
 
 
@@ -77,3 +90,21 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Test items that documents hold."""
     return benchmarks.find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaf digest, proof and root digests of every document."""
+    rows = read_table(spark, folder, "documents").select("doc_id", "source", merkle.leaf(*merkle.FIELDS).alias("leaf"))
+    return merkle.manifest(rows)
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whitening.whitened_embeddings(read_table(spark, folder, "embeddings"))
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and place of every document, with the size and checksum of its text."""
+    placed = sharding.shard_documents(read_table(spark, folder, "documents"))
+    return placed.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+                         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
