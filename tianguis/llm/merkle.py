@@ -153,9 +153,9 @@ def manifest(rows: DataFrame) -> DataFrame:
     sources = _trees(leaves)
     subroots = _numbered(sources[-1].select(F.lit("").alias("tree"), F.col("tree").alias("source"), "digest"), "source")
     top = _trees(subroots)
-    root = top[-1].select(F.col("digest").alias("root"))
+    root = top[-1].first()
     whole = stored(_with_proofs(top, top[-1].withColumn("proof", F.lit(""))).select(
         F.col("source").alias("tree"), F.lit(0).cast("long").alias("number"), "proof", F.col("digest").alias("subroot")), "subroots")
     proven = _with_proofs(sources, whole).select("tree", "row", "proof")
-    return proven.join(small(whole.select("tree", "subroot"), 100_000), "tree").join(small(root, 1)) \
-        .select("row.*", "subroot", "root", "proof")
+    return proven.join(small(whole.select("tree", "subroot"), 100_000), "tree") \
+        .select("row.*", "subroot", F.lit(root and root["digest"]).alias("root"), "proof")
