@@ -1,11 +1,13 @@
 import datetime as dt
+import math
 import random
+import statistics
 
 import pytest
 
 from tests.helpers import assert_same, duck
 from tianguis import schemas
-from tianguis.operators import availability, matching
+from tianguis.operators import availability, matching, offers
 from tianguis.plans import prices
 
 CASES = {
@@ -47,6 +49,28 @@ def test_listing_availability(spark):
                    4: ("available", day(3), day(3), "usado")}
 
 
+def title_cards(titles, products):
+    site = "https://www.mercadolibre.com.mx"
+    return [(f"{site}/x/p/MLM{9000 + n}" if n < products else f"{site}/MLM-{1000000 + n}-x", title, 1.0, None, "MXN", f"s{n}", 1, 0)
+            for n, title in enumerate(titles)]
+
+
+def test_very_long_titles_find_each_other(spark):
+    words = [f"w{n}" for n in range(500)]
+    titles = [" ".join(words), " ".join(words[:40]), " ".join(words[50:] + ["x"] * 9), " ".join(words[:18] + words[22:40]), " ".join(words[:350])]
+    got = matching.match_catalog_products(spark.createDataFrame(title_cards(titles, 2), schemas.RAW_CARDS)).collect()
+    assert {r["seed"]: (r["product_id"], round(r["similarity"], 4)) for r in got} == {
+        "s2": ("MLM9000", round(450 / 501, 4)), "s3": ("MLM9001", 0.9)}
+
+
+def test_large_keys_are_compared_in_blocks(spark, monkeypatch):
+    """Made-up titles that all share their rare words."""
+    monkeypatch.setattr(matching, "BLOCK_TITLES", 7)
+    titles = [f"a b c d e f g h i {n}" for n in range(60)]
+    got = matching.match_catalog_products(spark.createDataFrame(title_cards(titles, 30), schemas.RAW_CARDS)).collect()
+    assert {r["seed"]: (r["product_id"], round(r["similarity"], 4)) for r in got} == {f"s{n}": ("MLM9000", round(9 / 11, 4)) for n in range(30, 60)}
+
+
 @pytest.mark.parametrize("least", [0.3, 0.5, 0.6, 0.75, 0.8, 0.9, 1.0])
 def test_no_similar_title_is_missed(spark, least):
     """Random made-up titles against a comparison of every pair."""
@@ -63,3 +87,52 @@ def test_no_similar_title_is_missed(spark, least):
             want[f"s{n}"] = (min(near)[1], -min(near)[0])
     got = matching.match_catalog_products(spark.createDataFrame(cards, schemas.RAW_CARDS), least).collect()
     assert {r["seed"]: (r["product_id"], r["similarity"]) for r in got} == want
+
+
+OFFERS = "offer_id long, title string, price_mxn double"
+
+
+def made_up_offers(n, first=0):
+    """Prices that follow the words of the titles; one in thirty is ten times too high."""
+    rng = random.Random(first)
+    worth = {"taza": 100, "plato": 180, "jarra": 420}
+    size = {"chica": 1.0, "mediana": 1.6, "grande": 2.3}
+    out = []
+    for i in range(first, first + n):
+        kind, how = rng.choice(list(worth)), rng.choice(list(size))
+        words = [kind, how, f"{rng.choice([1, 2])}PZ", rng.choice(["azul", "roja"])]
+        rng.shuffle(words)
+        out.append((i, " ".join(words).upper() if i % 4 else " ".join(words), worth[kind] * size[how] * rng.uniform(0.9, 1.1) * (10 if i % 30 == 7 else 1)))
+    return out
+
+
+def test_expected_prices_are_near_and_find_wrong_ones(spark, tmp_path):
+    odd = [(9001, None, 5.0), (9002, "!!!", 5.0), (9003, "taza", None), (9004, "taza", 0.0), (9005, "taza", -1.0), (9006, "taza", float("nan"))]
+    rows = offers.expected_prices(spark.createDataFrame(made_up_offers(600) + odd, OFFERS), str(tmp_path / "a")).collect()
+    assert sorted(r["offer_id"] for r in rows) == list(range(600))
+    assert statistics.median(abs(math.log(r["ratio"])) for r in rows) < 0.1
+    assert {r["offer_id"] for r in rows if r["is_anomaly"]} == {i for i in range(600) if i % 30 == 7}
+    later = spark.createDataFrame([*made_up_offers(60, 1000), (2000, "florero", 300.0)], OFFERS)
+    scored = offers.score_offers(offers.usable_offers(later), str(tmp_path / "a")).collect()
+    assert {r["offer_id"] for r in scored if r["is_anomaly"]} >= {i for i in range(1000, 1060) if i % 30 == 7}
+    assert all(r["expected_price"] > 0 for r in scored)
+
+
+def test_an_offer_does_not_influence_its_own_expected_price(spark, tmp_path):
+    base = made_up_offers(90)
+    expect = lambda rows, name: {r["offer_id"]: r["expected_price"] for r in offers.expected_prices(
+        spark.createDataFrame(rows, OFFERS), str(tmp_path / name)).collect()}
+    changed = [(i, t, p * 50 if i == 3 else p) for i, t, p in base]
+    assert expect(base, "a")[3] == pytest.approx(expect(changed, "b")[3], rel=1e-6)
+
+
+def test_few_offers(spark, tmp_path):
+    run = lambda rows, name: offers.expected_prices(spark.createDataFrame(rows, OFFERS), str(tmp_path / name)).collect()
+    assert run([], "none") == []
+    assert [r["expected_price"] for r in run([(1, "taza", 5.0)], "one")] == [None]
+
+
+@pytest.mark.parametrize("which", ["sf001"])
+def test_expected_prices_of_a_whole_table(spark, request, which):
+    rows = prices.expected_prices(spark, request.getfixturevalue(which)).collect()
+    assert statistics.median(abs(math.log(r["ratio"])) for r in rows) <= 0.15

@@ -30,6 +30,13 @@ def test_conform_item(spark):
     assert c["needs_enrichment"] is True and c["seller_id"] == 3 and c["errors"] == ["price_mxn: wrong type"]
 
 
+def test_large_whole_numbers_keep_every_digit(spark):
+    texts = {"9007199254740993": 9007199254740993, "-9223372036854775808": -(2 ** 63), "9223372036854775808": None, "7.0": 7, "7.5": None, "1e3": 1000}
+    df = spark.createDataFrame([(t, f'{{"seller_id": {t}, "seller_url": "u"}}') for t in texts], "t string, item string") \
+        .withColumn("v", F.parse_json("item"))
+    assert {r["t"]: r["seller_id"] for r in records.conform(df, "seller", keep=["t"]).collect()} == texts
+
+
 def test_unpack_documents(spark):
     # Made-up stage outputs, one code-fenced.
     docs = [

@@ -1,5 +1,9 @@
+import re
+
 import pytest
 
+from tianguis import schemas
+from tianguis.functions import site_rules
 from tianguis.functions import sources as src
 from tianguis.plans import sources
 
@@ -58,3 +62,72 @@ def test_jobs_keep_every_row(spark, sf001, job):
     base = sources.url_inventory(spark, sf001) if job is not sources.attach_source_info else \
         spark.read.parquet(f"{sf001}/scraped_items.parquet")
     assert out.count() == base.count()
+
+
+def rule(order, site, domain, patterns=None, category=None, search=None, market=None):
+    return order, site, site.title(), domain, patterns, category, search, market
+
+
+# Made-up rules: the second site's domain is part of the first one's.
+RULES = [
+    rule(2, "tazas", r"tazas\.example", [("item", r"/i/(\d+)"), ("tag", r"/(?:t-([a-z]*)|tag)"), ("none", None)], "/c/", r"[?&]q=", "MX"),
+    rule(1, "tazas_outlet", r"outlet\.tazas\.example", [("item", r"/i/\d+")]),
+    rule(3, "any", r"example", None, None, "/s/"),
+]
+
+
+def test_site_rules_from_a_table(spark):
+    urls = {
+        "https://tazas.example/i/12?q=a": ("tazas", "item", "12", "MX", True),
+        "HTTPS://TAZAS.EXAMPLE/I/12": ("tazas", "item", "12", "MX", True),
+        "https://tazas.example/t-azul": ("tazas", "tag", "azul", "MX", True),
+        "https://tazas.example/t-": ("tazas", "tag", "", "MX", True),
+        "https://tazas.example/tag/t-azul": ("tazas", "tag", None, "MX", True),
+        "https://tazas.example/c/1?q=a": ("tazas", "category", None, "MX", True),
+        "https://tazas.example/?q=a": ("tazas", "search", None, "MX", True),
+        "https://outlet.tazas.example/i/12": ("tazas_outlet", "item", None, None, True),
+        "https://go.example/?to=tazas.example": ("tazas", "general", None, "MX", True),
+        "https://go.example/s/": ("any", "search", None, None, True),
+        "https://go.test/": (None, None, None, None, False), "": (None, None, None, None, False), None: (None, None, None, None, False),
+    }
+    rules = spark.createDataFrame(RULES, schemas.SITE_RULES)
+    df = spark.createDataFrame([(u,) for u in urls], "url string")
+    got = {r["url"]: tuple(r)[1:] for r in site_rules.apply_site_rules(df, rules).collect()}
+    assert got == urls
+    more = rules.unionByName(spark.createDataFrame([rule(9, "new", r"\.test/")], schemas.SITE_RULES))
+    changed = {r["url"] for r in site_rules.apply_site_rules(df, more).collect() if tuple(r)[1:] != urls[r["url"]]}
+    assert changed == {"https://go.test/"}
+
+
+def test_a_new_site_needs_only_a_rule_file(spark, scratch_dir, sf0001):
+    """The crawl tables hold links of a site that the given rules alone describe."""
+    folder = f"{scratch_dir}/rules"
+    spark.createDataFrame([rule(1, "feria", r"mercadolibre\.com\.mx", [("product", r"/p/(MLM\d+)")], market="MLM")], schemas.SITE_RULES) \
+        .write.parquet(f"{folder}/site_rules.parquet")
+    kinds = {(r["source"], r["page_type"]) for r in sources.classify_urls(spark, sf0001, folder).distinct().collect() if r["supported"]}
+    assert kinds == {("feria", "product"), ("feria", "general")}
+    ids = sources.source_ids(spark, sf0001, folder).filter("id_kind = 'product'")
+    assert not ids.isEmpty() and ids.filter("source_id not ilike 'MLM%'").isEmpty()
+    info = sources.attach_source_info(spark, sf0001, folder).filter("supported")
+    assert {(r["source_name"], r["market"]) for r in info.select("source_name", "market").distinct().collect()} == {("feria", "MLM")}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_site_rules_match_regular_expressions_row_by_row(spark, request, which):
+    folder = request.getfixturevalue(which)
+    rules = sorted(spark.read.parquet(f"{folder}/site_rules.parquet").collect(), key=lambda r: r["site_order"])
+    find = lambda pattern, url: re.search(pattern, url, re.IGNORECASE) if pattern is not None else None
+
+    def page(url):
+        site = next((r for r in rules if url and find(r["domain_pattern"], url)), None)
+        if site is None:
+            return None, None, None, None, False
+        for entry in site["url_patterns"] or []:
+            if hit := find(entry["regex"], url):
+                return site["site"], entry["name"], hit.group(1), site["market"], True
+        kind = "category" if find(site["category_pattern"], url) else "search" if find(site["search_pattern"], url) else "general"
+        return site["site"], kind, None, site["market"], True
+
+    urls = spark.read.parquet(f"{folder}/product_urls.parquet").collect()
+    got = sources.apply_site_rules(spark, folder).collect()
+    assert sorted(map(repr, ((r["url_id"], *page(r["url"])) for r in urls))) == sorted(map(repr, map(tuple, got)))

@@ -38,10 +38,11 @@ def test_store_grows_by_every_export_once(spark, scratch_dir, sf0001):
     root = os.path.join(tempfile.mkdtemp(dir=scratch_dir), "store")
     schema = schemas.TABLES["loose_items"]
     one, two = (folder_with(spark, scratch_dir, sf0001, "loose_items", lines(n), schema) for n in (980000001, 980000101))
-    sizes = []
+    sizes, counts = [], []
     for folder in (one, two, one, two):
-        export.export_listings(spark, folder, store_root=root)
+        counts.append(export.export_listings(spark, folder, store_root=root).first()["new_count"])
         sizes.append(ListingStore(spark, root).read().count())
+    assert counts == [3, 3, 0, 0]
     assert sizes == [sizes[0], sizes[0] + 3, sizes[0] + 3, sizes[0] + 3]
     grown = ListingStore(spark, root).read()
     assert {r.title for r in grown.filter("channelItemId like '%9800001%'").collect()} == {"Taza", "Plato", "Vaso nuevo"}

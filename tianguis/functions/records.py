@@ -84,7 +84,9 @@ def _coerce(x: Column, k: Column, ftype: str) -> Column:
     if ftype == "string":
         return text
     if ftype == "long":
-        return (F.when((number == F.floor(number)) & (F.abs(number) < 9.2e18), number.cast("bigint"))
+        # A double holds whole numbers up to 2 ** 53 only, so those written as such are read as they are.
+        whole = F.when(k == "number", F.try_variant_get(x, "$", "decimal(38,0)"))
+        return (F.when((number == F.floor(number)) & (F.abs(number) < 9.3e18), whole.try_cast("bigint"))
                 .when(text.rlike(INTEGER_TEXT), F.trim(text).try_cast("bigint")))
     if ftype == "double":
         value = F.coalesce(number, F.when(F.trim(text).rlike(DECIMAL_TEXT), F.trim(text).try_cast("double")))

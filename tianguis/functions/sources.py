@@ -1,7 +1,7 @@
 """Source sites: which marketplace a URL belongs to, its page type and its site ID.
 
-A URL is cut once into what precedes the site's domain, the path segments behind it and the
-query.  Each page type is then a condition on those parts that also yields the page's ID, so no
+A URL's site is found first.  Then the URL is cut once into what precedes the site's domain, the
+path segments behind it and the query.  Each page type is then a condition on those parts that also yields the page's ID, so no
 rule has to read the whole URL.  Everything is a native expression and ignores case.  The first
 site (in list order) whose domain occurs anywhere in the URL owns it.
 """
@@ -16,14 +16,10 @@ from pyspark.sql import functions as F
 
 
 class UrlParts:
-    """Columns for the parts of ``url`` around the first place where ``domain`` occurs."""
+    """Columns for the parts of a URL around its site's domain, as ``with_parts`` adds them."""
 
-    def __init__(self, url: Column, domain: str):
-        at = F.instr(F.lower(url), domain)
-        rest = F.split_part(F.substr(url, at + len(domain)), F.lit("#"), F.lit(1))
-        self.before = F.lower(F.substr(url, F.lit(1), at - 1))
-        self.query = F.regexp_extract(rest, r"(?s)\?(.*)", 1)
-        self.segments = F.split(F.split_part(rest, F.lit("?"), F.lit(1)), "/")
+    def __init__(self):
+        self.before, self.query, self.segments = F.col("_before"), F.col("_query"), F.col("_segments")
 
     def segment(self, n: int) -> Column:
         """Path segment ``n``, from 1 on; empty where the path is shorter."""
@@ -108,12 +104,27 @@ def source_name(url: Column, sites: list[Site] = SITES) -> Column:
     return F.coalesce(*[F.when(F.lower(url).contains(s.domain), F.lit(s.name)) for s in sites if s.enabled])
 
 
-def _page(url: Column, sites: list[Site]) -> Column:
+def with_parts(df: DataFrame, url: str, sites: list[Site]) -> DataFrame:
+    """Add ``source`` and the parts of the URL around the first place where its site's domain occurs."""
+    df = df.withColumn("source", source_name(F.col(url), sites))
+    domain = F.coalesce(*[F.when(F.col("source") == s.name, F.lit(s.domain)) for s in sites])
+    df = df.withColumn("_at", F.position(domain, F.lower(url)))
+    df = df.withColumn("_rest", F.split_part(F.substr(F.col(url), F.col("_at") + F.length(domain)), F.lit("#"), F.lit(1)))
+    return df.withColumns({
+        "_before": F.lower(F.substr(F.col(url), F.lit(1), F.col("_at") - 1)),
+        "_query": F.regexp_extract("_rest", r"(?s)\?(.*)", 1),
+        "_segments": F.split(F.split_part(F.col("_rest"), F.lit("?"), F.lit(1)), "/")})
+
+
+PARTS = ["_at", "_rest", "_before", "_query", "_segments", "_page"]
+
+
+def _page(sites: list[Site]) -> Column:
     """Struct of ``kind`` and ``id``: the first page type of the URL's site that yields an ID."""
     pages = []
     for s in sites:
         found = [F.when(id_.isNotNull(), F.struct(F.lit(kind).alias("kind"), id_.alias("id")))
-                 for kind, id_ in s.pages(UrlParts(url, s.domain)).items()]
+                 for kind, id_ in s.pages(UrlParts()).items()]
         pages.append(F.when(F.col("source") == s.name, F.coalesce(*found)))
     return F.coalesce(*pages)
 
@@ -123,20 +134,20 @@ def classify_urls(df: DataFrame, url: str = "url", sites: list[Site] = SITES) ->
 
     Pages without an ID are ``category``, ``search`` or ``general``.
     """
-    df = df.withColumn("source", source_name(F.col(url), sites))
+    df = with_parts(df, url, sites).withColumn("_page", _page(sites))
     other = []
     for s in sites:
-        u = UrlParts(F.col(url), s.domain)
+        u = UrlParts()
         other.append(F.when(F.col("source") == s.name, F.when(s.category(u), "category")
                             .when(s.search(u), "search").otherwise("general")))
-    return df.withColumn("page_type", F.coalesce(_page(F.col(url), sites)["kind"], *other)) \
-        .withColumn("supported", F.col("source").isNotNull())
+    return df.withColumn("page_type", F.coalesce(F.col("_page.kind"), *other)) \
+        .withColumn("supported", F.col("source").isNotNull()).drop(*PARTS)
 
 
 def with_source_ids(df: DataFrame, url: str = "url", sites: list[Site] = SITES) -> DataFrame:
     """Add ``source``, ``id_kind`` (the page type that carries the ID) and ``source_id``."""
-    df = df.withColumn("source", source_name(F.col(url), sites)).withColumn("_page", _page(F.col(url), sites))
-    return df.withColumns({"id_kind": F.col("_page.kind"), "source_id": F.col("_page.id")}).drop("_page")
+    df = with_parts(df, url, sites).withColumn("_page", _page(sites))
+    return df.withColumns({"id_kind": F.col("_page.kind"), "source_id": F.col("_page.id")}).drop(*PARTS)
 
 
 def source_table(spark: SparkSession, sites: list[Site] = SITES) -> DataFrame:

@@ -26,12 +26,14 @@ def approx_listings_per_seed(raw: DataFrame, log_size: int = 14) -> DataFrame:
     """Approximate distinct listing keys per seed, in one pass.
 
     A theta sketch keeps up to ``2 ** log_size`` hashes: counts below that are exact, and
-    larger ones are off by about 1 % (one standard error) at the default size.
+    larger ones are off by about 1 % (one standard error) at the default size.  The sketch leaves
+    out empty texts, so the empty key enters it as a blank, which no other key is.
     """
     keyed = identity.add_listing_keys(raw.select("seed", "permalink"), "permalink")
+    key = F.when(F.col("channel_item_id") == "", " ").otherwise(F.col("channel_item_id"))
     return keyed.groupBy("seed").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("channel_item_id", log_size)), F.lit(0))
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(key, log_size)), F.lit(0))
         .cast("long").alias("approx_keys"))
 
 

@@ -7,7 +7,7 @@ order.  Rows equal in ``(seed, page_no, pos)`` are copies of one card.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tianguis import profile
@@ -145,7 +145,7 @@ def category_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-def top_cards(judged: DataFrame, max_cards: int | None = profile.MAX_CARDS_PER_SELLER,
+def top_cards(judged: DataFrame, max_cards: Column | int | None = profile.MAX_CARDS_PER_SELLER,
               group: str | list[str] = "seed") -> DataFrame:
     """Each group's first valid cards in page order, ranked from 1; rank 1 is the sample.
 

@@ -1,9 +1,9 @@
 """Crawl planning and page walks over captured pages.
 
 A crawl request names category URLs and seed sellers.  Fetching a page is a
-lookup in the page table; following "next page" links is a bounded iterated
-equi-join whose frontier holds every walk of every seed at once, so a crawl
-of a million seeds costs ``max_pages`` joins, not a million loops.
+lookup in the page table.  Next-page links of all seeds are followed at once, over
+links that double in length from join to join, so a crawl of a million seeds with
+chains of 5,000 pages takes 13 rounds.
 """
 
 from __future__ import annotations
@@ -12,10 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tianguis import profile
-from tianguis.session import materialize
-
-# Hops planned at once; after them the walks are stored, and the job ends when none goes on.
-HOPS_PER_STEP = 5
+from tianguis.operators import pages as pg
+from tianguis.operators.page_store import PageFacts
+from tianguis.session import stored
+
+# Chains of up to so many pages are followed in one plan; each further doubling is stored.
+HOPS_AT_ONCE = 8
+# Hops after which a crawl parses all listing pages that are left instead of the next ones only.
+HOPS_ON_DEMAND = 3
 LIMIT_FIELDS = list(profile.DEFAULT_LIMITS)
 ERROR_NO_SEEDS = "no_seeds"
 ERROR_INVALID_URL = "invalid_url"
@@ -51,10 +55,11 @@ def request_seeds(requests: DataFrame) -> DataFrame:
             .select("request_id", "s.kind", "s.seed", "s.position", *LIMIT_FIELDS, "s.error"))
 
 
-def seller_urls(seller_id: Column, category: str = profile.DEFAULT_SELLER_CATEGORY) -> tuple[Column, Column]:
+def seller_urls(seller_id: Column, category: Column | str = profile.DEFAULT_SELLER_CATEGORY) -> tuple[Column, Column]:
     """(primary, fallback) listing URLs of a seller."""
+    category = F.lit(category) if isinstance(category, str) else category
     sid = seller_id.cast("string")
-    primary = F.concat(F.lit(profile.LISTING_BASE + "/_CustId_"), sid, F.lit("_PrCategId_" + category))
+    primary = F.concat(F.lit(profile.LISTING_BASE + "/_CustId_"), sid, F.lit("_PrCategId_"), category)
     fallback = F.concat(F.lit(profile.LISTING_BASE + "/tienda/"), sid)
     return primary, fallback
 
@@ -105,9 +110,62 @@ def seller_candidates(sellers: DataFrame, category: str = profile.DEFAULT_SELLER
     return sellers.select("seller_id", F.posexplode(F.array(primary, fallback)).alias("priority", "url"))
 
 
+def read_pages(starts: DataFrame, pages: PageFacts, most: int, cap: str | None = None, fallback: str | None = None) -> None:
+    """Parse the pages that walks from ``starts`` read, hop by hop, and no others.
+
+    Each hop asks for the pages that all walks have reached at once.  Walks that go on after
+    ``HOPS_ON_DEMAND`` hops would need as many more passes, so then all listing pages are parsed in one.
+    """
+    if pages.has_listings:
+        return
+    last = F.least(F.lit(most), F.col(cap)) if cap else F.lit(most)
+    spare = F.col(fallback) if fallback else F.lit(None).cast("string")
+    reached = stored(starts.groupBy("url", spare.alias("spare")).agg(F.max(last).alias("left")), "reached")
+    seen = reached
+    for _ in range(HOPS_ON_DEMAND):
+        pages.parse(reached)
+        links = pg.next_links(pages.read()).withColumn("read", F.lit(True))
+        ahead = reached.join(links, "url", "left")
+        ahead = ahead.select(F.when(F.col("read"), F.col("next_url")).when(F.col("spare") != F.col("url"), F.col("spare")).alias("url"),
+                             "spare", (F.col("left") - F.coalesce(F.col("read").cast("int"), F.lit(0))).alias("left")) \
+            .filter("url is not null and left > 0").groupBy("url", "spare").agg(F.max("left").alias("left"))
+        before = seen.groupBy(F.col("url").alias("u"), F.col("spare").alias("s")).agg(F.max("left").alias("most"))
+        known = (F.col("url") == F.col("u")) & F.col("spare").eqNullSafe(F.col("s")) & (F.col("left") <= F.col("most"))
+        reached = stored(ahead.join(before, known, "left_anti"), "reached")
+        if reached.isEmpty():
+            return
+        seen = seen.unionByName(reached)
+    pages.parse_listings()
+
+
+def _chains(heads: DataFrame, links: DataFrame, longest: int) -> DataFrame:
+    """``head, at, url``: the pages that follow each ``head``, itself at 0, up to its own ``most`` pages.
+
+    ``links`` is ``url, next_url``.  After a round that follows links of twice the length, chains are twice
+    as long, so their number grows with the logarithm of the longest chain.
+    """
+    rows = heads.select("head", "most", F.lit(0).alias("at"), F.col("head").alias("url"))
+    jump = links.filter("next_url is not null").select(F.col("url").alias("from"), F.col("next_url").alias("to"))
+    reach = 1
+    while reach < longest:
+        more = rows.filter(F.col("at") + reach < F.col("most")).join(jump, F.col("url") == F.col("from")) \
+            .select("head", "most", (F.col("at") + reach).alias("at"), F.col("to").alias("url"))
+        if reach >= HOPS_AT_ONCE:
+            more = stored(more, "chains")
+            if more.isEmpty():
+                break
+        rows = rows.unionByName(more)
+        reach *= 2
+        if reach < longest:
+            jump = jump.join(jump.toDF("to", "then"), "to").select("from", F.col("then").alias("to"))
+            if reach >= HOPS_AT_ONCE:
+                jump = stored(jump, "jumps")
+    return rows.drop("most")
+
+
 def walk(starts: DataFrame, nodes: DataFrame, max_hops: int, cap: str | None = None,
          fallback: str | None = None) -> DataFrame:
-    """Follow next links from every start row, one equi-join per hop.
+    """Follow next links from every start row.
 
     ``starts`` holds key columns (kept), ``url`` and optionally a per-row page
     cap column ``cap`` and a ``fallback`` URL tried when a hop's page is not
@@ -116,48 +174,48 @@ def walk(starts: DataFrame, nodes: DataFrame, max_hops: int, cap: str | None = N
     actually read (null when the hop failed) and ``ok``.  A failed hop ends its
     walk; a cycle repeats until the cap.
 
-    Each walk stays one row that gains one path entry per hop.  A walk that comes
-    back to a page it has read repeats the same pages for ever, so its remaining
-    hops are copied from its path.  The joins end with the longest chain of
-    different pages, however large the caps are.
+    Walks with the same start share one chain of pages.  Where a chain breaks off at a missing page,
+    the walk goes on with the chain of its fallback, and starts that one again wherever it breaks off.
     """
-    good = nodes.select(F.col("url").alias("_n_url"), F.col("next_url").alias("_n_next"))
     keys = [c for c in starts.columns if c != "url"]
-    step_t = "array<struct<url: string, page_url: string>>"
     last = F.least(F.lit(max_hops), F.col(cap)) if cap is not None else F.lit(max_hops)
-    cur = starts.select(*keys, last.alias("_last"), F.col("url").alias("_at"), F.array().cast(step_t).alias("_path"),
-                        F.lit(0).cast("bigint").alias("_loop"))
-    # Walks that have ended have no URL to read.  They still pass through later hops' joins, under a
-    # per-walk key that no URL can equal, so they spread over all partitions instead of all landing
-    # on the partition of the null key.
-    parked = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in keys]).cast("string"))
-    for k in range(1, max_hops + 1):
-        cur = cur.join(good, F.coalesce(F.col("_at"), parked) == F.col("_n_url"), "left")
-        page, nxt = F.when(F.col("_n_url").isNotNull(), F.col("_at")), F.col("_n_next")
-        if fallback is not None:
-            fb = good.select(F.col("_n_url").alias("_f_url"), F.col("_n_next").alias("_f_next"))
-            cur = cur.join(fb, (F.col("_n_url").isNull() & F.col("_at").isNotNull()
-                                & (F.col(fallback) == F.col("_f_url"))), "left")
-            page = F.coalesce(page, F.when(F.col("_f_url").isNotNull(), F.col(fallback)))
-            nxt = F.when(F.col("_n_url").isNotNull(), F.col("_n_next")).otherwise(F.col("_f_next"))
-        entry = F.struct(F.col("_at").alias("url"), page.alias("page_url"))
-        go = page.isNotNull() & (F.lit(k) < F.col("_last"))
-        cur = cur.select(*keys, "_last", F.when(go, nxt).alias("_next"), "_loop",
-                         F.when(F.col("_at").isNotNull(), F.concat("_path", F.array(entry)))
-                         .otherwise(F.col("_path")).alias("_path"))
-        seen = F.coalesce(F.array_position("_path.url", F.col("_next")), F.lit(0))
-        cur = cur.select(*keys, "_last", F.when(seen == 0, F.col("_next")).alias("_at"), "_path",
-                         F.greatest("_loop", seen).alias("_loop"))
-        if k % HOPS_PER_STEP == 0 and k < max_hops:
-            cur = materialize(cur)
-            if cur.filter(F.col("_at").isNotNull()).isEmpty():
-                break
-    read, loop = F.size("_path"), F.col("_loop")
-    place = F.when(F.col("hop") <= read, F.col("hop")).otherwise(loop + (F.col("hop") - loop) % (read - loop + 1))
-    return (cur.select(*keys, "_path", "_loop", F.explode(F.sequence(
-        F.lit(1), F.when(loop > 0, F.col("_last")).otherwise(read))).alias("hop"))
-            .select(*keys, "hop", F.get("_path", (place - 1).cast("int")).alias("s"))
-            .select(*keys, "hop", "s.url", "s.page_url", F.col("s.page_url").isNotNull().alias("ok")))
+    walks = starts.select(F.struct(*keys).alias("walk"), F.col("url").alias("head"), last.alias("last"),
+                          (F.col(fallback) if fallback else F.lit(None).cast("string")).alias("spare"))
+    heads = walks.select("head", "last").unionByName(walks.select(F.col("spare").alias("head"), "last").filter("head is not null"))
+    nodes = stored(nodes, "links")
+    chains = _chains(heads.groupBy("head").agg(F.max("last").alias("most")), nodes, max_hops) \
+        .join(nodes.select("url", F.lit(True).alias("ok")), "url", "left").select("head", "at", "url", F.coalesce("ok", F.lit(False)).alias("ok"))
+    chains = stored(chains, "chains")
+
+    steps = walks.join(chains, "head").filter("at < last")
+    out = lambda rows: rows.select("walk.*", F.col("hop").cast("int").alias("hop"), "url", "page_url", F.col("page_url").isNotNull().alias("ok"))
+    own = steps.withColumn("hop", F.col("at") + 1).withColumn("page_url", F.when(F.col("ok"), F.col("url")))
+    if fallback is None:
+        return out(own)
+    # A fallback chain that breaks off after ``length`` good pages, at ``end``, is read again from its start.
+    breaks = chains.filter("not ok").select(F.col("head").alias("spare"), F.col("at").alias("length"), F.col("url").alias("end"))
+    broken = own.filter("not ok").select("walk", "last", "spare", F.col("hop").alias("from"), F.col("url").alias("lost")) \
+        .join(breaks, "spare", "left")
+    pages = chains.filter("ok").select(F.col("head").alias("spare"), "at", F.col("url").alias("page_url"))
+    again = F.when(F.col("length").isNull(), F.array(F.col("from") + F.col("at"))) \
+        .otherwise(F.sequence(F.col("from") + F.col("at"), F.greatest("last", F.col("from") + F.col("at")), F.col("length")))
+    spare = broken.join(pages, "spare").filter(F.col("from") + F.col("at") <= F.col("last")).withColumn("hop", F.explode(again)) \
+        .withColumn("url", F.when(F.col("hop") == F.col("from"), F.col("lost")).when(F.col("at") == 0, F.col("end"))
+                    .otherwise(F.col("page_url")))
+    lost = own.filter("not ok").join(pages.filter("at = 0").select("spare"), "spare", "left_anti")
+    return out(own.filter("ok")).unionByName(out(lost)).unionByName(out(spare))
+
+
+def walk_status(walks: DataFrame, keys: list[str]) -> DataFrame:
+    """Pages read by each walk, and its error if a page could not be read."""
+    return walks.groupBy(*keys).agg(
+        F.count_if("ok").alias("pages"), F.when(F.count_if(~F.col("ok")) > 0, F.lit(ERROR_FETCH_FAILED)).alias("error"))
+
+
+def pages_read(walks: DataFrame, keys: list[str]) -> DataFrame:
+    """The pages of walks without an error."""
+    sound = walk_status(walks, keys).filter("error IS NULL")
+    return walks.join(sound, keys, "left_semi").select(*keys, "hop", F.col("page_url").alias("url"))
 
 
 def resolve_redirects(urls: DataFrame, redirects: DataFrame, url: str = "permalink") -> DataFrame:

@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from tianguis.functions import identity
 from tianguis.operators import cards as card_ops
-from tianguis.session import materialize
+from tianguis.session import materialize, stored
+
+# Titles of one key that are compared in one task.  More are cut into blocks, and every block of
+# cards meets every block of the catalog.
+BLOCK_TITLES = 1_000
 
 
 def title_words(title: Column) -> Column:
@@ -25,10 +29,11 @@ def _word_groups(titles: DataFrame, min_similarity: float) -> DataFrame:
     first, any ``g`` of the shared words that come first are among the first ``n - s + g`` words
     of one title and the first ``m - s + g`` of the other.  Different titles that are similar
     share at least ``t / (1 - t)`` words, so groups have that size, or four where it is larger.
+    Long titles have many groups of four, so they find each other by groups of two or by single words.
     """
     t = min_similarity
     # The small constants keep a product such as 0.8 * 5 from being rounded to the next word.
-    size = 4 if t >= 0.8 else max(1, math.ceil(t / (1 - t) - 1e-9))
+    most = 4 if t >= 0.8 else min(4, max(1, math.ceil(t / (1 - t) - 1e-9)))
     words = titles.select("title_id", F.explode("words").alias("word"))
     counts = words.groupBy("word").agg(F.count("*").alias("n"))
     ordered = words.join(counts, "word").groupBy("title_id").agg(
@@ -36,19 +41,37 @@ def _word_groups(titles: DataFrame, min_similarity: float) -> DataFrame:
     n, m = F.size("words"), F.col("other_size")
     shared = F.ceil((n + m) * F.lit(t / (1 + t)) - F.lit(1e-9)).cast("int")
     # Where all words have to be shared the titles are equal, and equal titles need no search.
+    both = F.size("words") + F.col("other_size")
+    size = F.least(F.lit(most), F.when(both <= 40, 4).when(both <= 80, 2).otherwise(1))
     sized = ordered.withColumn("other_size", F.explode(F.sequence(
         F.ceil(n * F.lit(t) - F.lit(1e-9)).cast("int"), F.floor(n / F.lit(t) + F.lit(1e-9)).cast("int")))) \
         .filter((shared < n) | (shared < m)) \
-        .select("title_id", n.alias("size"), "other_size", F.slice("words", 1, n - shared + size).alias("rare"))
+        .select("title_id", n.alias("size"), "other_size", size.alias("group_size"),
+                F.slice("words", 1, n - shared + size).alias("rare"))
     groups = F.transform("rare", lambda word, at: F.struct(at.alias("at"), F.xxhash64(word).alias("key")))
-    for _ in range(size - 1):
-        groups = F.flatten(F.transform(groups, lambda group: F.transform(
+    for k in range(1, most):
+        groups = F.when(F.col("group_size") <= k, groups).otherwise(F.flatten(F.transform(groups, lambda group: F.transform(
             F.slice("rare", group["at"] + 2, F.size("rare")),
-            lambda word, step: F.struct((group["at"] + 1 + step).alias("at"), F.xxhash64(group["key"], word).alias("key")))))
+            lambda word, step: F.struct((group["at"] + 1 + step).alias("at"), F.xxhash64(group["key"], word).alias("key"))))))
     return sized.select("title_id", "size", "other_size", F.explode(groups).alias("group")) \
         .select("title_id", "size", "other_size", "group.key")
 
 
+def _in_blocks(seekers: DataFrame, catalog: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with block numbers to join by as well, so that no task compares a large key alone.
+
+    Each row belongs to one block of its side and is repeated for every block of the other one.
+    """
+    blocks = lambda rows, name: rows.groupBy(*on).agg(F.ceil(F.count("*") / BLOCK_TITLES).cast("int").alias(name))
+    counts = stored(blocks(seekers, "seeker_blocks").join(blocks(catalog, "catalog_blocks"), on), "blocks")
+    own = lambda count: F.pmod(F.xxhash64("title_id"), F.col(count)).cast("int")
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    return (seekers.join(counts, on).select(*on, "title_id", own("seeker_blocks").alias("seeker_block"),
+                                            each("catalog_blocks").alias("catalog_block")),
+            catalog.join(counts, on).select(*on, "title_id", each("seeker_blocks").alias("seeker_block"),
+                                            own("catalog_blocks").alias("catalog_block")))
+
+
 def similar_titles(titles: DataFrame, min_similarity: float) -> DataFrame:
     """``words, product_id, similarity`` of the best catalog title of every other title.
 
@@ -58,15 +81,21 @@ def similar_titles(titles: DataFrame, min_similarity: float) -> DataFrame:
     same = titles.filter("wanted AND product_id IS NOT NULL").select(
         "words", "product_id", F.lit(1.0).alias("similarity"))
     rest = materialize(titles.withColumn("title_id", F.sha2(F.array_join("words", " "), 256)))
-    keyed = _word_groups(rest, min_similarity).join(rest, "title_id")
-    seekers = keyed.filter("wanted AND product_id IS NULL").select("key", "size", "other_size", "words")
-    catalog = keyed.filter("product_id IS NOT NULL").select(
-        "key", F.col("other_size").alias("size"), F.col("size").alias("other_size"), F.col("words").alias("other"), "product_id")
+    keyed = stored(_word_groups(rest, min_similarity).join(rest.select(
+        "title_id", (F.col("wanted") & F.col("product_id").isNull()).alias("seeks"), F.col("product_id").isNotNull().alias("offers")),
+        "title_id").filter("seeks OR offers"), "title-keys")
+    mine = ["key", "size", "other_size"]
+    seekers = keyed.filter("seeks").select(*mine, "title_id")
+    catalog = keyed.filter("offers").select("key", F.col("other_size").alias("size"), F.col("size").alias("other_size"), "title_id")
+    seekers, catalog = _in_blocks(seekers, catalog, mine)
+    mine = [*mine, "seeker_block", "catalog_block"]
+    seekers = seekers.join(rest.select("title_id", "words"), "title_id").select(*mine, "words")
+    catalog = catalog.join(rest.select("title_id", F.col("words").alias("other"), "product_id"), "title_id").drop("title_id")
     shared = F.size(F.array_intersect("words", "other"))
     both = F.size("words") + F.size("other")
     # This test reads the shared words once; only titles that pass it get their exact similarity.
     close = shared * (1 + min_similarity) >= both * min_similarity - 1e-6
-    found = seekers.join(catalog, ["key", "size", "other_size"]).filter(close) \
+    found = seekers.join(catalog, mine).filter(close) \
         .select("words", "product_id", (shared / (both - shared)).alias("similarity")) \
         .filter(F.col("similarity") >= min_similarity)
     best = F.min(F.struct((-F.col("similarity")).alias("minus"), F.col("product_id"))).alias("b")

@@ -134,15 +134,8 @@ def card_layout_cards(facts: DataFrame) -> DataFrame:
                     F.lit(profile.CURRENCY).alias("currency")))
 
 
-def bare_link_cards(facts: DataFrame) -> DataFrame:
-    """Cards built from product links of the main container on pages without layout cards.
-
-    Links are cut at ``#`` and only the first link per href counts; store,
-    seller and ad links are dropped and the href must name a catalog product
-    or an item.  The title is the ``title`` attribute, else the link text, of
-    at least three characters.  Such cards have no price.
-    """
-    no_cards = ~F.exists("facts.cards", _kept_card)
+def _product_links() -> Column:
+    """Links to products in the main container: each href once, with a title."""
     links = F.transform(
         F.filter("facts.links", lambda l: l["href"].contains(profile.MARKET_HOST)),
         lambda l: F.struct(F.substring_index(l["href"], "#", 1).alias("href"),
@@ -151,11 +144,27 @@ def bare_link_cards(facts: DataFrame) -> DataFrame:
     by_href = F.map_from_entries(F.reverse(F.transform(links, lambda l, i: F.struct(
         l["href"], F.struct(i.alias("at"), l["href"].alias("href"), l["title"].alias("title"))))))
     first_per_href = F.array_sort(F.map_values(by_href))
-    products = F.filter(first_per_href, lambda l: ~_contains_any(l["href"], DROPPED_BARE_LINKS)
-                        & (l["href"].contains("/p/") | l["href"].contains("/MLM"))
-                        & (F.length(l["title"]) >= MIN_TITLE))
-    return (facts.filter(no_cards)
-            .select("url", F.posexplode(products).alias("pos", "link"))
+    return F.filter(first_per_href, lambda l: ~_contains_any(l["href"], DROPPED_BARE_LINKS)
+                    & (l["href"].contains("/p/") | l["href"].contains("/MLM"))
+                    & (F.length(l["title"]) >= MIN_TITLE))
+
+
+def card_count() -> Column:
+    """How many cards a page has: layout cards, else bare-link cards."""
+    layout = F.size(F.filter("facts.cards", _kept_card))
+    return F.when(layout > 0, layout).otherwise(F.size(_product_links()))
+
+
+def bare_link_cards(facts: DataFrame) -> DataFrame:
+    """Cards built from product links of the main container on pages without layout cards.
+
+    Links are cut at ``#`` and only the first link per href counts; store,
+    seller and ad links are dropped and the href must name a catalog product
+    or an item.  The title is the ``title`` attribute, else the link text, of
+    at least three characters.  Such cards have no price.
+    """
+    return (facts.filter(~F.exists("facts.cards", _kept_card))
+            .select("url", F.posexplode(_product_links()).alias("pos", "link"))
             .select("url", "pos", F.col("link.href").alias("permalink"), F.col("link.title").alias("title"),
                     F.lit(None).cast("double").alias("price_mxn"),
                     F.lit(profile.CURRENCY).alias("currency")))
@@ -172,10 +181,14 @@ def page_cards(facts: DataFrame) -> DataFrame:
     return layout.unionByName(bare)
 
 
+def next_url() -> Column:
+    """The winning next-page href of a page, null when absent or empty."""
+    return F.when(F.col("facts.next_found"), F.nullif(F.col("facts.next_href"), F.lit("")))
+
+
 def next_links(facts: DataFrame) -> DataFrame:
-    """``url, next_url``: the winning next-page href, null when absent or empty."""
-    nxt = F.when(F.col("facts.next_found"), F.nullif(F.col("facts.next_href"), F.lit("")))
-    return facts.select("url", nxt.alias("next_url"))
+    """``url, next_url`` of every page."""
+    return facts.select("url", next_url().alias("next_url"))
 
 
 def _seller_id(href: Column) -> Column:
@@ -184,11 +197,14 @@ def _seller_id(href: Column) -> Column:
     return F.nullif(digits, F.lit("")).try_cast("bigint")
 
 
+def seller_ids() -> Column:
+    """Distinct numeric sellers that a page links to (named stores and 0 dropped)."""
+    return F.array_distinct(F.filter(F.transform("facts.seller_hrefs", _seller_id), lambda i: i.isNotNull() & (i != 0)))
+
+
 def page_sellers(facts: DataFrame) -> DataFrame:
-    """Distinct numeric sellers linked from each page (named stores and 0 dropped)."""
-    ids = F.array_distinct(F.filter(F.transform("facts.seller_hrefs", _seller_id),
-                                    lambda i: i.isNotNull() & (i != 0)))
-    return (facts.select("url", F.explode(ids).alias("seller_id"))
+    """One row per page and seller that it links to."""
+    return (facts.select("url", F.explode(seller_ids()).alias("seller_id"))
             .select("url", "seller_id",
                     F.concat(F.lit(STORE_URL_PREFIX), F.col("seller_id").cast("string")).alias("seller_url"),
                     F.col("url").alias("source_url")))

@@ -2,8 +2,8 @@
 the item frontier, enrichment, QA and the whole per-request run.
 
 :class:`Crawl` builds the shared steps of one job once and keeps them in the
-session's shared checkpoint folder.  Listing pages are parsed in one pass.
-Detail pages are parsed only when a request chose them.  Categories and sellers
+session's shared checkpoint folder.  A page is parsed when a walk reaches it or a
+request chooses it, and with ``facts_root`` its facts are kept for later runs.  Categories and sellers
 that many requests name are walked once for each page limit, and requests join
 the results.
 """
@@ -19,8 +19,11 @@ from tianguis.operators import crawl
 from tianguis.operators import export as ex
 from tianguis.operators import fx as fx_ops
 from tianguis.operators import pages as pg
+from tianguis.operators import sellers
+from tianguis.operators.page_store import PageFacts
+from tianguis.operators.sellers import STAT_COLUMNS, or_zero
 from tianguis.plans.export import DEFAULT_RUN_TS, append_new_listings, open_store
-from tianguis.session import configure, materialize
+from tianguis.session import configure, materialize, stored
 from tianguis.sources import ndjson
 from tianguis.sources.tables import read_table
 
@@ -29,15 +32,10 @@ ROUTE_PERMALINKS = "permalink_fallback"
 ROUTE_EMPTY = "empty"
 ERROR_NO_INPUT = "no_input"
 ENRICH_STAGE = "item_detail"
-STAT_COLUMNS = ["total", "valid", "needs_enrichment", "ready", "filtered_out"]
 CATEGORY = ["seed", "max_pages"]
 SELLER = ["seller_key", "max_pages"]
 
 
-def _or_zero(column: str) -> Column:
-    return F.coalesce(F.col(column), F.lit(0)).cast("bigint").alias(column)
-
-
 def _without_fragment(url: str) -> Column:
     """A fetch never sends the fragment, so urls that differ only in it name one page."""
     return F.substring_index(url, "#", 1)
@@ -53,12 +51,21 @@ def _of_kinds(keys: list[str], **parts: DataFrame) -> DataFrame:
     return out
 
 
+def walk_pages(starts: DataFrame, facts: PageFacts, fallback: str | None = None) -> DataFrame:
+    """Walk from ``starts``, each up to its ``max_pages``, parsing the pages on the way that have no facts yet."""
+    starts = stored(starts, "starts")
+    hops = max(starts.agg(F.max("max_pages")).first()[0] or 1, 1)
+    crawl.read_pages(starts, facts, hops, "max_pages", fallback)
+    facts.save()
+    return crawl.walk(starts, pg.next_links(facts.read()), hops, "max_pages", fallback)
+
+
 class Crawl:
     """Shared DataFrames of one crawl job over a folder of tables."""
 
     def __init__(self, spark: SparkSession, folder: str, max_sellers: int | None = None,
                  max_cards: int = profile.MAX_CARDS_PER_SELLER, captures: str = "site_captures",
-                 requests: str = "site_requests"):
+                 requests: str = "site_requests", facts_root: str | None = None):
         if not isinstance(max_cards, int) or max_cards < 1:
             # The top cards of a seller are returned as one array per seller, so they are bounded.
             raise ValueError("max_cards must be a positive number of cards per seller")
@@ -71,6 +78,8 @@ class Crawl:
         self.requests = read_table(spark, folder, requests)
         self.redirects = read_table(spark, folder, "redirects")
         self.seeds = crawl.request_seeds(self.requests)
+        self.facts_root = facts_root
+        self._facts: PageFacts | None = None
         self._steps: dict[str, DataFrame] = {}
 
     def _once(self, name, build):
@@ -80,26 +89,15 @@ class Crawl:
             self._steps[name] = materialize(build())
         return self._steps[name]
 
-    def listing_facts(self) -> DataFrame:
-        """Parsed facts of every good page that is not an item's own page."""
-        return self._once("listing_facts", lambda: pg.good_page_facts(
-            self.captures, ~pg.is_detail_url(F.col("url")), snippet=False))
+    @property
+    def facts(self) -> PageFacts:
+        """Facts of captured pages; only pages that a walk or a request asks for are parsed."""
+        if self._facts is None:
+            self._facts = PageFacts(self.captures, self.facts_root)
+        return self._facts
 
     def _walk(self, starts: DataFrame, fallback: str | None = None) -> DataFrame:
-        hops = starts.agg(F.max("max_pages")).first()[0] or 1
-        return crawl.walk(starts, pg.next_links(self.listing_facts()), max(hops, 1), "max_pages", fallback)
-
-    @staticmethod
-    def _status(walks: DataFrame, keys: list[str]) -> DataFrame:
-        """Pages read by each walk, and its error if a page could not be read."""
-        return walks.groupBy(*keys).agg(
-            F.count_if("ok").alias("pages"),
-            F.when(F.count_if(~F.col("ok")) > 0, F.lit(crawl.ERROR_FETCH_FAILED)).alias("error"))
-
-    def _pages_read(self, walks: DataFrame, keys: list[str]) -> DataFrame:
-        """The pages of walks without an error."""
-        sound = self._status(walks, keys).filter("error IS NULL")
-        return walks.join(sound, keys, "left_semi").select(*keys, "hop", F.col("page_url").alias("url"))
+        return walk_pages(starts, self.facts, fallback)
 
     # Categories -----------------------------------------------------------
 
@@ -116,8 +114,8 @@ class Crawl:
     def category_cards(self) -> DataFrame:
         """Deduplicated, judged cards of every error-free category walk."""
         def build():
-            pages = self._pages_read(self.category_walks(), CATEGORY).withColumnRenamed("hop", "page_no")
-            raw = pages.join(pg.page_cards(self.listing_facts()), "url").select(
+            pages = crawl.pages_read(self.category_walks(), CATEGORY).withColumnRenamed("hop", "page_no")
+            raw = pages.join(pg.page_cards(self.facts.read()), "url").select(
                 *CATEGORY, "page_no", "pos", "permalink", "title", "price_mxn",
                 F.lit(None).cast("bigint").alias("seller_id"), "currency")
             return card_ops.judged_cards(raw, keys=tuple(CATEGORY))
@@ -126,18 +124,18 @@ class Crawl:
     def category_sellers(self) -> DataFrame:
         """One row per error-free category walk and seller that its pages link."""
         def build():
-            pages = self._pages_read(self.category_walks(), CATEGORY)
-            return crawl.dedup_sellers(pages.join(pg.page_sellers(self.listing_facts()), "url"), CATEGORY)
+            pages = crawl.pages_read(self.category_walks(), CATEGORY)
+            return crawl.dedup_sellers(pages.join(pg.page_sellers(self.facts.read()), "url"), CATEGORY)
         return self._once("category_sellers", build)
 
     def category_totals(self) -> DataFrame:
         """Per category walk: pages read, error, card statistics and number of sellers."""
         def build():
-            sellers = self.category_sellers().groupBy(*CATEGORY).agg(F.count("*").alias("sellers"))
-            return (self._status(self.category_walks(), CATEGORY)
+            found = self.category_sellers().groupBy(*CATEGORY).agg(F.count("*").alias("sellers"))
+            return (crawl.walk_status(self.category_walks(), CATEGORY)
                     .join(card_ops.card_stats(self.category_cards(), CATEGORY), CATEGORY, "left")
-                    .join(sellers, CATEGORY, "left")
-                    .select(*CATEGORY, "pages", "error", *[_or_zero(c) for c in [*STAT_COLUMNS, "sellers"]]))
+                    .join(found, CATEGORY, "left")
+                    .select(*CATEGORY, "pages", "error", *[or_zero(c) for c in [*STAT_COLUMNS, "sellers"]]))
         return self._once("category_totals", build)
 
     def category_inventory(self) -> DataFrame:
@@ -183,23 +181,8 @@ class Crawl:
 
     def seller_totals(self) -> DataFrame:
         """Per seller walk: pages, error, card statistics, trackers resolved, sample and top cards."""
-        def build():
-            pages = self._pages_read(self.seller_walks(), SELLER).withColumnRenamed("hop", "page_no")
-            raw = pages.join(pg.page_cards(self.listing_facts()), "url").select(
-                *SELLER, "page_no", "pos", "permalink", "title", "price_mxn",
-                F.col("seller_key").alias("seller_id"), "currency")
-            resolved = materialize(crawl.resolve_redirects(raw, self.redirects))
-            trackers = resolved.groupBy(*SELLER).agg(F.count_if("is_tracker").alias("trackers_resolved"))
-            judged = materialize(card_ops.judged_cards(
-                resolved.withColumn("permalink", F.col("resolved_url")), keys=tuple(SELLER)))
-            top = card_ops.top_cards(judged, self.max_cards, SELLER).groupBy(*SELLER).agg(
-                F.sort_array(F.collect_list(F.struct("rank", "permalink", "title", "price_mxn"))).alias("top_cards"))
-            return (self._status(self.seller_walks(), SELLER).join(card_ops.card_stats(judged, SELLER), SELLER, "left")
-                    .join(trackers, SELLER, "left").join(top, SELLER, "left")
-                    .select(*SELLER, "pages", "error", *[_or_zero(c) for c in [*STAT_COLUMNS, "trackers_resolved"]],
-                            F.get("top_cards", 0)["permalink"].alias("sample_permalink"),
-                            F.coalesce("top_cards", F.array()).alias("top_cards")))
-        return self._once("seller_totals", build)
+        return self._once("seller_totals", lambda: sellers.seller_results(
+            self.seller_walks(), SELLER, self.facts.read(), self.redirects, F.lit(self.max_cards)))
 
     def seller_inventory(self) -> DataFrame:
         """Per request and seller: pages, error, statistics, trackers, sample and top cards."""
@@ -237,9 +220,11 @@ class Crawl:
         request with nothing to enrich)."""
         def build():
             frontier = self.item_frontier().withColumn("page", _without_fragment("url"))
-            chosen = self.captures.join(frontier.select("page").distinct(),
-                                        _without_fragment("url") == F.col("page"), "left_semi")
-            items = pg.page_items(pg.good_page_facts(chosen)).drop("permalink")
+            pages = stored(frontier.select(F.col("page").alias("url")).distinct(), "chosen-pages")
+            self.facts.parse(pages)
+            self.facts.save()
+            chosen = self.facts.read().join(pages.toDF("page"), _without_fragment("url") == F.col("page"), "left_semi")
+            items = pg.page_items(chosen).drop("permalink")
             fields = [c for c in items.columns if c != "url"]
             latest = items.groupBy(_without_fragment("url").alias("page")).agg(
                 F.max_by(F.struct(*fields), F.struct("captured_at_utc", "url")).alias("item"))
@@ -271,7 +256,7 @@ class Crawl:
         history = fetches.join(chosen, "url", "left_semi").distinct().groupBy("url").agg(
             F.count("*").alias("attempts"), F.max(F.struct("fetched_at", "status")).alias("last"), F.max("ok").alias("ok"))
         left = chosen.join(history, "url", "left").filter("ok IS NULL OR NOT ok") \
-            .select("url", "requests", _or_zero("attempts"), F.col("last.status").alias("last_status"),
+            .select("url", "requests", or_zero("attempts"), F.col("last.status").alias("last_status"),
                     F.col("last.fetched_at").alias("last_attempt"))
         gone = F.coalesce(F.col("last_status").isin(404, 410), F.lit(False))
         return left.withColumn("retry", ~gone & (F.col("attempts") < max_attempts))
@@ -292,7 +277,7 @@ class Crawl:
             F.count_if(sound).alias("categories_total_scraped"), F.sum("valid").alias("items_found"),
             F.count_if(sound & (F.col("valid") == 0)).alias("categories_with_zero_items"),
             F.sum(F.col("valid") - F.col("ready")).alias("total_to_enrich"))
-        sellers = self.seller_inventory().groupBy("request_id").agg(F.count_if(sound).alias("sellers_total_scraped"))
+        walked = self.seller_inventory().groupBy("request_id").agg(F.count_if(sound).alias("sellers_total_scraped"))
         blank = lambda c: F.col(c).isNull() | (F.trim(c) == "")
         quality = self.enrich_items().filter(sound).groupBy("request_id").agg(
             F.count_if(blank("title") | (F.col("title") == "unknown")).alias("missing_titles"),
@@ -302,9 +287,9 @@ class Crawl:
         found = self.enrichment_stats().select("request_id", F.col("enriched").alias("total_enriched"),
                                                F.col("errors").alias("enrichment_errors"))
         out = self.requests.select("request_id").distinct()
-        for part in (plan, categories, sellers, found, quality):
+        for part in (plan, categories, walked, found, quality):
             out = out.join(part, "request_id", "left")
-        out = out.select("request_id", *[_or_zero(c) for c in out.columns if c != "request_id"])
+        out = out.select("request_id", *[or_zero(c) for c in out.columns if c != "request_id"])
         rate = F.try_divide(F.col("total_enriched").cast("double"), F.col("total_to_enrich").cast("double"))
         return out.withColumns({
             "enrichment_rate": F.when(rate.isNotNull(), F.format_string("%.2f%%", rate * 100)),
@@ -325,8 +310,8 @@ class Crawl:
         gated = materialize(ex.gate_export(ndjson.object_items(lines.select("seq", "json")), ex.LISTING_FIELDS))
         rate = fx_ops.rate_on(read_table(self.spark, self.folder, "fx_rates"), run_ts[:10])
         store = open_store(self.spark, self.folder, store_root)
-        listings = append_new_listings(store, ex.to_sell_listings(gated.filter("skip_reason IS NULL"), rate, run_ts),
-                                       run_ts, "inventory")
+        listings, _ = append_new_listings(store, ex.to_sell_listings(gated.filter("skip_reason IS NULL"), rate, run_ts),
+                                          run_ts, "inventory")
         requests = lines.select("request_id", "seq")
         exported = requests.join(gated.select("seq", "skip_reason"), "seq").join(
             listings.select("seq", F.lit(1).alias("new")), "seq", "left").groupBy("request_id").agg(
@@ -334,7 +319,7 @@ class Crawl:
             F.count_if(F.col("skip_reason").isNotNull()).alias("export_skipped"), F.count("new").alias("new_listings"))
         qa = self.qa_report()
         report = qa.join(exported, "request_id", "left").select(
-            *qa.columns, *[_or_zero(c) for c in ("exportable", "export_skipped", "new_listings")])
+            *qa.columns, *[or_zero(c) for c in ("exportable", "export_skipped", "new_listings")])
         return _of_kinds(["request_id"], report=report, item=enriched,
                          listing=requests.join(listings, "seq").drop("seq"))
 
@@ -354,9 +339,9 @@ def seller_seed_urls(spark: SparkSession, folder: str, category: str = profile.D
 def lookup_pages(spark: SparkSession, folder: str) -> DataFrame:
     """First good capture among each seed seller's primary and fallback URLs, else an error."""
     configure(spark)
-    sellers = crawl.seed_sellers(read_table(spark, folder, "scrape_requests"))
+    seeds = crawl.seed_sellers(read_table(spark, folder, "scrape_requests"))
     fetches = crawl.good_fetches(read_table(spark, folder, "captures"))
-    return crawl.lookup_pages(crawl.seller_candidates(sellers), "seller_id", fetches)
+    return crawl.lookup_pages(crawl.seller_candidates(seeds), "seller_id", fetches)
 
 
 def follow_pagination(spark: SparkSession, folder: str, max_pages: int = 3) -> DataFrame:
@@ -365,9 +350,10 @@ def follow_pagination(spark: SparkSession, folder: str, max_pages: int = 3) -> D
     requests = read_table(spark, folder, "scrape_requests")
     seeds = (requests.select(F.explode("category_urls").alias("seed"))
              .filter(F.col("seed").startswith("http")).distinct())
-    captures = read_table(spark, folder, "captures")
-    nodes = materialize(pg.next_links(pg.good_page_facts(captures, snippet=False)))
-    walked = crawl.walk(seeds.select("seed", F.col("seed").alias("url")), nodes, max_pages)
+    starts = stored(seeds.select("seed", F.col("seed").alias("url")), "starts")
+    pages = PageFacts(read_table(spark, folder, "captures"))
+    crawl.read_pages(starts, pages, max_pages)
+    walked = crawl.walk(starts, pg.next_links(pages.read()), max_pages)
     return walked.select("seed", "hop", "url", "ok")
 
 
@@ -418,6 +404,27 @@ def enrichment_stats(spark: SparkSession, folder: str) -> DataFrame:
     return Crawl(spark, folder).enrichment_stats()
 
 
+def watch_sellers(spark: SparkSession, folder: str, facts_root: str | None = None) -> DataFrame:
+    """Statistics, sample and first cards of every row of a watch list, walked by the row's own options.
+
+    ``seller_starts`` gives each row a seller and, where they are not null, a start page, a category, a page
+    limit and a card limit.  With ``facts_root`` the facts of pages are kept there for the next run.
+    """
+    configure(spark)
+    starts = stored(sellers.seller_starts(read_table(spark, folder, "seller_starts")), "watch-list")
+    facts = PageFacts(read_table(spark, folder, "start_captures"), facts_root)
+    keys = ["start_id", "seller_key", "max_cards"]
+    walks = materialize(walk_pages(starts, facts, "fallback"))
+    results = sellers.seller_results(walks, keys, facts.read(), read_table(spark, folder, "redirects"), F.col("max_cards"))
+    cards = F.transform("top_cards", lambda c: F.struct(c["permalink"].alias("permalink"), c["title"].alias("title"),
+                                                        c["price_mxn"].alias("price_mxn")))
+    return starts.join(results.drop("seller_key", "max_cards"), "start_id", "left").select(
+        "start_id", F.col("seller_key").alias("seller_id"), F.col("url").alias("start_url"),
+        F.coalesce("pages", F.lit(0)).cast("int").alias("pages"), "error", *[or_zero(c) for c in STAT_COLUMNS],
+        F.coalesce("trackers_resolved", F.lit(0)).cast("bigint").alias("trackers"), "sample_permalink",
+        F.coalesce(cards, F.array()).alias("cards"))
+
+
 def retry_queue(spark: SparkSession, folder: str, max_attempts: int = 3) -> DataFrame:
     """Chosen detail pages that could not be read, and whether another try makes sense."""
     return Crawl(spark, folder).retry_queue(max_attempts)

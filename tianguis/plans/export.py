@@ -156,13 +156,12 @@ def upsert_listings(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_
                                "createdAt", "updatedAt", "sellListingId")
 
 
-def append_new_listings(store, listings: DataFrame, run_ts: str, name: str) -> DataFrame:
+def append_new_listings(store, listings: DataFrame, run_ts: str, name: str) -> tuple[DataFrame, int]:
     """Append one listing for each key that the store does not hold yet, as one delta.
 
     Of listings with equal keys the one with the highest ``seq`` is stored; listings
-    without a key are not.  Returns the appended listings, read back from storage, so later
-    counts do not see the store after the write.  A repeated call finds its keys stored and
-    adds nothing.
+    without a key are not.  Returns the appended listings, read back from storage, and how many
+    the store took.  A repeated call finds its keys stored and adds nothing.
     """
     keys = ["channel", "market", "channelItemId"]
     rest = [c for c in listings.columns if c not in keys]
@@ -173,9 +172,7 @@ def append_new_listings(store, listings: DataFrame, run_ts: str, name: str) -> D
         "channelItemId", "title", "sellPriceOriginal", "currencyOriginal", "sellPriceUsd", "fxRateToUsd",
         "fxAsOfDate", "fulfillmentType", "listingTimestamp", "unifiedProductId",
         F.lit(run_ts).alias("createdAt"), F.lit(run_ts).alias("updatedAt"))
-    if not new.isEmpty():
-        store.append(rows, f"{name}-{uuid.uuid4().hex}")
-    return new
+    return new, 0 if new.isEmpty() else store.append(rows, f"{name}-{uuid.uuid4().hex}")
 
 
 def open_store(spark: SparkSession, folder: str, store_root: str | None):
@@ -199,7 +196,7 @@ def export_listings(spark: SparkSession, folder: str, store_root: str | None = N
     to it as one delta named after the run.  ``store_root`` names the store;
     without it a new store is started in the session's checkpoint folder from
     the ``stored_listings`` snapshot.  Running the same export again adds
-    nothing, because its listings are then stored.
+    nothing, because its listings are then stored.  ``new_count`` is by how many rows the store grew.
     """
     configure(spark)
     store = open_store(spark, folder, store_root)
@@ -208,9 +205,9 @@ def export_listings(spark: SparkSession, folder: str, store_root: str | None = N
     listings = ex.to_sell_listings(gated.filter(F.col("skip_reason").isNull()),
                                    _rate(spark, folder, run_ts, default_rate), run_ts)
     current = store.read()
-    new = append_new_listings(store, listings, run_ts, "export")
+    new, appended = append_new_listings(store, listings, run_ts, "export")
     summary = ex.export_summary(objs, gated, new, current)
-    return summary.select("*", F.lit(store.root).alias("store_root"))
+    return summary.withColumns({"new_count": F.lit(appended).cast("long"), "store_root": F.lit(store.root)})
 
 
 ASOF_FX_SQL = """

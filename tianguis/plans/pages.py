@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tianguis.operators import pages as pg
+from tianguis.operators.page_store import PageFacts, page_summary
 from tianguis.session import configure, new_work_dir
 from tianguis.sources.tables import read_table
 
@@ -42,6 +43,18 @@ def latest_captures(spark: SparkSession, folder: str, pages_path: str | None = N
     return spark.read.schema(chosen.schema).parquet(path).drop("html")
 
 
+def kept_page_facts(spark: SparkSession, folder: str, facts_root: str | None = None) -> DataFrame:
+    """Kind, cards, sellers, next page and JSON-LD of every captured page.
+
+    The facts are kept as a table at ``facts_root``, and a further run parses only pages that were captured
+    since the last one.  Without it they go to a new folder beside the session's checkpoints.
+    """
+    facts = PageFacts(_captures(spark, folder), facts_root or new_work_dir(spark, "page-facts"))
+    facts.parse()
+    facts.save()
+    return page_summary(facts.read())
+
+
 def fetch_health(spark: SparkSession, folder: str) -> DataFrame:
     """Daily capture outcome counts per page kind."""
     return pg.fetch_health(_captures(spark, folder))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tianguis.operators import availability, matching, prices
+from tianguis.operators import availability, matching, offers, prices
 from tianguis.plans.cards import DEDUP_CARDS_SQL, JUDGED_CTE, LISTING_IDS_SQL, LISTING_KEYS_SQL
-from tianguis.session import configure
+from tianguis.session import configure, new_work_dir
 from tianguis.sources.tables import read_table
 
 
@@ -41,6 +41,21 @@ def listing_availability(spark: SparkSession, folder: str) -> DataFrame:
                                              read_table(spark, folder, "captures"))
 
 
+def expected_prices(spark: SparkSession, folder: str, factor: float = 3.0, model_root: str | None = None) -> DataFrame:
+    """What every offer should cost by its title, and whether its price is far from that.
+
+    The models are kept at ``model_root``, a new folder beside the session's checkpoints by default.
+    """
+    configure(spark)
+    return offers.expected_prices(read_table(spark, folder, "offers"), model_root or new_work_dir(spark, "price-models"), factor)
+
+
+def price_new_offers(spark: SparkSession, folder: str, model_root: str, factor: float = 3.0) -> DataFrame:
+    """Score offers by the models that ``expected_prices`` has kept, without learning again."""
+    configure(spark)
+    return offers.score_offers(offers.usable_offers(read_table(spark, folder, "offers")), model_root, factor=factor)
+
+
 PRICE_ANOMALIES_SQL = f"""
 WITH d AS ({DEDUP_CARDS_SQL}), k AS ({LISTING_KEYS_SQL}),
 c AS (SELECT d.seed, d.permalink, k.channel_item_id, d.price_mxn FROM d JOIN k USING (permalink)

@@ -18,11 +18,7 @@ MARKET_HOST = "mercadolibre.com.mx"
 LISTING_BASE = "https://listado.mercadolibre.com.mx"
 SITE_BASE = "https://www.mercadolibre.com.mx"
 
-# Seller listing URLs: the primary listing, the store page and the store page
-# on the main host (used as the fallback of an explicit seller URL).
-SELLER_PRIMARY_TEMPLATE = LISTING_BASE + "/_CustId_{id}_PrCategId_{category}"
-SELLER_STORE_TEMPLATE = LISTING_BASE + "/tienda/{id}"
-SELLER_SITE_STORE_TEMPLATE = SITE_BASE + "/tienda/{id}"
+# Category of a seller's listing where none is given.
 DEFAULT_SELLER_CATEGORY = "AD"
 
 # Listing identity patterns (Java regex syntax, ASCII digits).

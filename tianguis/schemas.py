@@ -98,6 +98,27 @@ FX_RATES = T.StructType([
     T.StructField("rate", T.DoubleType()),
 ])
 
+SELLER_STARTS = T.StructType([
+    T.StructField("start_id", T.LongType()),
+    T.StructField("seller_id", T.LongType()),
+    T.StructField("seller_listing_url", T.StringType()),
+    T.StructField("category_id", T.StringType()),
+    T.StructField("max_pages", T.IntegerType()),
+    T.StructField("max_cards", T.IntegerType()),
+])
+
+SITE_RULES = T.StructType([
+    T.StructField("site_order", T.LongType()),
+    T.StructField("site", T.StringType()),
+    T.StructField("display_name", T.StringType()),
+    T.StructField("domain_pattern", T.StringType()),
+    T.StructField("url_patterns", T.ArrayType(T.StructType([
+        T.StructField("name", T.StringType()), T.StructField("regex", T.StringType())]))),
+    T.StructField("category_pattern", T.StringType()),
+    T.StructField("search_pattern", T.StringType()),
+    T.StructField("market", T.StringType()),
+])
+
 TABLES = {
     "captures": CAPTURES,
     "redirects": REDIRECTS,
@@ -109,6 +130,9 @@ TABLES = {
     "fx_rates": FX_RATES,
     "site_captures": CAPTURES,
     "site_requests": SCRAPE_REQUESTS,
+    "seller_starts": SELLER_STARTS,
+    "start_captures": CAPTURES,
+    "site_rules": SITE_RULES,
 }
 
 # The 24 fields of a sell listing, in the order the listing store expects.

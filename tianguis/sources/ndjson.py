@@ -53,9 +53,9 @@ def object_items(lines: DataFrame) -> DataFrame:
 def read_text_lines(spark, path: str) -> DataFrame:
     """Read NDJSON files as ``(seq, json)`` lines.
 
-    Text files carry no write sequence, so ``seq`` is a stable id derived from
-    the file name and line position; ``seq`` is unique but not line order
-    across files.
+    Text files carry no write sequence, so ``seq`` is an id derived from the file name and
+    the place where the line is read.  It is unique within a run, but neither in line order
+    nor the same again when Spark splits the files differently.
     """
     raw = spark.read.text(path).withColumn("file", F.input_file_name())
     return raw.select(F.xxhash64("file", F.monotonically_increasing_id()).alias("seq"),

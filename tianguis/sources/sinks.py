@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 _ROW_BITS = 33
@@ -27,7 +29,13 @@ def payload_batches(objs: DataFrame, max_rows: int = 500, text_col: str = "item"
         F.concat(F.lit('{"sellListings":['), F.array_join(F.collect_list("t"), ","), F.lit("]}")).alias("body"))
 
 
+def written_rows(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Run ``write`` on ``df`` and return how many rows passed, counted on the way."""
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return seen.get.get("rows", 0)
+
+
 def append_ndjson(df: DataFrame, path: str) -> int:
     """Append ``df`` as NDJSON (nulls kept as JSON null) and return the appended row count."""
-    df.write.mode("append").option("ignoreNullFields", "false").json(path)
-    return df.count()
+    return written_rows(df, lambda rows: rows.write.mode("append").option("ignoreNullFields", "false").json(path))

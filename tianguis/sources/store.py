@@ -1,11 +1,11 @@
-"""The listing store as a series of complete Parquet snapshots.
+"""Tables that grow between runs, as a series of complete Parquet snapshots.
 
 A snapshot is never changed once written.  An upsert writes a new snapshot
 folder and only then records it in the manifest table, so a reader
 (or a restart after a failure) always finds the latest complete snapshot.
 The first snapshot may be any existing table, such as ``stored_listings``.
 
-An insert-only export does not rewrite the store: it writes its new rows as a
+A run that only adds rows does not rewrite the store: it writes its new rows as a
 delta folder and then records the delta, so the store is the latest snapshot
 plus the deltas recorded after it.  After ``MOST_DELTAS`` of them the store is
 written as a new snapshot, so a read never has to list more.  Every write has
@@ -15,12 +15,15 @@ a folder of its own; what a failed run wrote is not recorded and never read.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tianguis import schemas
+from tianguis.sources.sinks import written_rows
+from tianguis.sources.tables import path_exists
 
 MOST_DELTAS = 50
 SNAPSHOTS = "snapshot long, folder string"
@@ -31,30 +34,32 @@ def _join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/")] + list(parts))
 
 
-class ListingStore:
-    """Snapshots and deltas under ``root``, each recorded in a manifest table once it is complete."""
+class GrowingTable:
+    """Snapshots and deltas under ``root``, each recorded in a manifest table once it is complete.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``condense`` may drop rows that later ones replace when the deltas become a new snapshot.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 condense: Callable[[DataFrame], DataFrame] = lambda rows: rows):
         self.spark = spark
         self.root = root
+        self.schema = schema
+        self.condense = condense
 
     def _manifest(self, name: str, schema: str) -> DataFrame:
         """A manifest table; empty as long as nothing is recorded."""
-        try:
-            return self.spark.read.schema(schema).parquet(_join(self.root, name))
-        except AnalysisException as err:
-            if err.getCondition() == "PATH_NOT_FOUND":
-                return self.spark.createDataFrame([], schema)
-            raise
+        path = _join(self.root, name)
+        return self.spark.read.schema(schema).parquet(path) if path_exists(self.spark, path) else \
+            self.spark.createDataFrame([], schema)
 
     def _record(self, name: str, schema: str, row: tuple) -> None:
         self.spark.createDataFrame([row], schema).write.mode("append").parquet(_join(self.root, name))
 
-    def _write(self, rows: DataFrame, kind: str) -> str:
-        """Write ``rows`` to a new folder and return its path below the root."""
+    def _write(self, rows: DataFrame, kind: str) -> tuple[str, int]:
+        """Write ``rows`` to a new folder; its path below the root, and how many rows it has."""
         folder = f"{kind}/{uuid.uuid4().hex}"
-        rows.select(*schemas.STORED_LISTINGS.fieldNames()).write.parquet(_join(self.root, folder))
-        return folder
+        return folder, written_rows(rows.select(*self.schema.fieldNames()), lambda df: df.write.parquet(_join(self.root, folder)))
 
     def _latest(self) -> tuple[int, str | None]:
         """Number and folder of the latest complete snapshot; 0 and None for a new store."""
@@ -75,21 +80,27 @@ class ListingStore:
         number, snapshot = self._latest()
         folders = ([snapshot] if snapshot else []) + self._deltas(number)
         if not folders:
-            return self.spark.createDataFrame([], schemas.STORED_LISTINGS)
-        return self.spark.read.schema(schemas.STORED_LISTINGS).parquet(*[_join(self.root, f) for f in folders])
-
-    def append(self, rows: DataFrame, name: str) -> None:
-        """Write ``rows`` as delta ``name``, then record it; a recorded name is not written again."""
-        if self._manifest("delta_manifest", DELTAS).filter(F.col("delta") == name).isEmpty():
-            number = self._latest()[0]
-            self._record("delta_manifest", DELTAS, (name, self._write(rows, "deltas"), number))
-            if len(self._deltas(number)) >= MOST_DELTAS:
-                self.commit(self.read())
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[_join(self.root, f) for f in folders])
+
+    def append(self, rows: DataFrame, name: str) -> int:
+        """Write ``rows`` as delta ``name``, then record it; returns how many rows were written.
+
+        A recorded name is not written again.
+        """
+        if not self._manifest("delta_manifest", DELTAS).filter(F.col("delta") == name).isEmpty():
+            return 0
+        number = self._latest()[0]
+        folder, count = self._write(rows, "deltas")
+        self._record("delta_manifest", DELTAS, (name, folder, number))
+        if len(self._deltas(number)) >= MOST_DELTAS:
+            self.commit(self.condense(self.read()))
+        return count
 
     def commit(self, snapshot: DataFrame) -> int:
         """Write ``snapshot`` as the next snapshot, then record it in the manifest."""
         number = self._latest()[0] + 1
-        self._record("manifest", SNAPSHOTS, (number, self._write(snapshot, "snapshots")))
+        self._record("manifest", SNAPSHOTS, (number, self._write(snapshot, "snapshots")[0]))
         return number
 
     def initialise(self, table: DataFrame) -> int:
@@ -97,3 +108,10 @@ class ListingStore:
         if self.latest_number() is not None:
             raise RuntimeError(f"store at {self.root} already has snapshots")
         return self.commit(table)
+
+
+class ListingStore(GrowingTable):
+    """The stored listings under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, schemas.STORED_LISTINGS)

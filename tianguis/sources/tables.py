@@ -24,11 +24,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of ``path``, and its form of the path."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a directory, asked through Hadoop's file system of the path."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether ``path`` is a directory."""
+    fs, hpath = _file_system(spark, path)
     return fs.getFileStatus(hpath).isDirectory()
 
 
