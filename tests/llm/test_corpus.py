@@ -113,7 +113,8 @@ def test_toxicity_on_held_out_documents(spark, folder):
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
     rows = jobs.score_toxicity(spark, folder)
     assert rows.count() == read_table(spark, folder, "documents").count()
-    right = rows.filter("held_out").join(labels, "doc_id").filter("toxic is not null") \
-        .select(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0]
-    assert right >= 0.9
+    known = rows.filter("held_out").join(labels, "doc_id").groupBy("toxic").agg(F.avg("predicted").alias("share"), F.count("*").alias("n"))
+    share = {r["toxic"]: r["share"] for r in known.collect() if r["toxic"] is not None}
+    assert share[0] <= 0.02
+    assert share.get(1, 1.0) >= 0.6  # the smaller table has six toxic documents held out
     assert rows.filter("score is null or score < 0 or score > 1 or predicted <> cast(score >= 0.5 as int)").isEmpty()

@@ -1,10 +1,14 @@
 """Corpus operators on rows that a test makes up: nulls, blanks, repeated rows, empty tables and extra columns."""
 
+import itertools
 import json
+import math
+import random
 
+import numpy as np
 import pytest
 
-from tianguis.llm import benchmarks, licenses, lines, mixing, near_duplicates, quality, substrings, tool_calls, toxicity, urls
+from tianguis.llm import benchmarks, jobs, licenses, lines, mixing, near_duplicates, quality, substrings, tool_calls, toxicity, urls
 
 PASSAGE = " ".join(f"word{i}" for i in range(40))
 # Extra columns have names that operators use themselves.
@@ -105,27 +109,87 @@ def test_host_reputation_blocks_bad_hosts_only(spark):
     assert got == {"bad.example": "block", "good.example": "allow", "new.example": "allow", "": "allow"}
 
 
+def test_reputation_matches_a_plain_count(spark):
+    """Made-up outcomes under suffixes of one and two labels, against the same sums in Python."""
+    rng = random.Random(2)
+    hosts = [f"h{i}.{domain}" for domain in ("a.com", "b.com", "a.co.uk", "b.co.uk", "c.org") for i in range(4)]
+    known = {h: (n := rng.randint(0, 30), rng.randint(0, n) if "b." in h else 0) for h in hosts}
+    frame = spark.createDataFrame([(h, n, b) for h, (n, b) in known.items()], "host string, n long, bad long")
+    got = {r.host: r for r in urls.host_reputation(frame).collect()}
+    n, bad = (sum(v[k] for v in known.values()) for k in (0, 1))
+    mean = (bad + 1) / (n + 2)
+    used = [v for v in known.values() if v[0]]
+    within = n - sum(v[0] ** 2 for v in used) / n - (len(used) - 1)
+    alike = ((sum(v[1] ** 2 / v[0] for v in used) - bad * bad / n) / (mean * (1 - mean)) - (len(used) - 1)) / within
+    strength = min(max(1 / alike - 1, 1.0), 1000.0) if alike > 0 else 1000.0
+    total = lambda end, k: sum(v[k] for h, v in known.items() if h.endswith(end))
+    for host, (hn, hb) in known.items():
+        domain = host.split(".", 1)[1]
+        suffix = domain.split(".", 1)[1]
+        above = mean
+        for end in ("." + suffix, "." + domain):
+            above = (total(end, 1) + strength * above) / (total(end, 0) + strength)
+        assert got[host].bad_share == pytest.approx((hb + strength * above) / (hn + strength)), host
+    assert urls.judge_urls(spark.createDataFrame([], "page_id int, url string"), spark.createDataFrame([], "page_id int, bad boolean")).count() == 0
+
+
+def test_ablation_of_a_whole_table(spark, sf0001):
+    ledger = jobs.judge_quality(spark, sf0001).collect()
+    got = {r.rule: (r.n_failed, r.n_only) for r in jobs.ablate_quality(spark, sf0001).collect()}
+    bits = {rule: 1 << k for k, rule in enumerate(quality.RULES)}
+    assert got == {rule: (sum(r.failures & bit != 0 for r in ledger), sum(r.failures == bit for r in ledger)) for rule, bit in bits.items()}
+
+
 def test_ablation_counts_rules(spark):
     rows = spark.createDataFrame([(0,), (1,), (3,), (2,), (2,)], "failures long")
     got = {r.rule: (r.n_failed, r.n_only) for r in quality.ablation(rows, ["few_words", "repeated_words"]).collect()}
     assert got == {"few_words": (2, 1), "repeated_words": (3, 2)}
 
 
-def test_marginals_match_all_labellings():
+@pytest.mark.parametrize("places,weights,length", [([1, 4], [2.0, 0.5], 7), ([0, 1, 2, 8], [3.0, -1.0, 0.4, 2.0], 9), ([2], [1.0], 3)])
+def test_field_matches_all_labellings(places, weights, length):
     """The pass over known words only equals a sum over every labelling of the whole text."""
-    import itertools
-    import math
     model = toxicity.Model({}, -1.0, ((0.3, -0.4), (-0.2, 0.9)))
-    places, weights, length = [1, 4], [2.0, 0.5], 7
-    extra = dict(zip(places, weights, strict=True))
-    total, toxic = 0.0, dict.fromkeys(places, 0.0)
+    extra, known = dict(zip(places, weights, strict=True)), set(places[::2])
+    total, some, toxic = 0.0, 0.0, dict.fromkeys(places, 0.0)
     for y in itertools.product((0, 1), repeat=length):
         score = sum((model.bias + extra.get(i, 0.0)) * s for i, s in enumerate(y))
-        score += sum(model.transitions[a][b] for a, b in itertools.pairwise(y))
-        total += math.exp(score)
+        score = math.exp(score + sum(model.transitions[a][b] for a, b in itertools.pairwise(y)))
+        total += score
+        some += score * any(y[i] for i in known)
         for p in places:
-            toxic[p] += math.exp(score) * y[p]
-    assert toxicity.marginals(places, weights, length, model) == pytest.approx([toxic[p] / total for p in places])
+            toxic[p] += score * y[p]
+    field = toxicity.Field(model)
+    assert field.marginals(places, weights, length) == pytest.approx([toxic[p] / total for p in places])
+    assert field.any_toxic(places, weights, length, known) == pytest.approx(some / total)
+
+
+def test_long_gaps_between_known_words_are_exact():
+    """Transitions that hold on to a state carry it over any number of words."""
+    model = toxicity.Model({}, 0.0, ((6.0, 0.0), (0.0, 6.0)))
+    step, places, weights = np.exp(np.array(model.transitions)), [0, 150], [3.0, 0.5]
+    chain = np.exp([0.0, 3.0])
+    for _ in range(149):
+        chain = chain @ step
+        chain /= chain.sum()
+    last = chain @ step * np.exp([0.0, 0.5])
+    assert toxicity.Field(model).marginals(places, weights, 151)[1] == pytest.approx(last[1] / last.sum())
+
+
+def test_field_learns_toxic_words_from_labelled_texts(spark):
+    """Made-up texts: the words of the later ones were seen with other endings only."""
+    rng = random.Random(5)
+    plain = [f"word{i}" for i in range(300)]
+    text = lambda *extra: " ".join(rng.sample([*rng.choices(plain, k=60), *extra], 60 + len(extra)))
+    slur = lambda ends: rng.choice(["zorgling", "blarghead", "snurfface"]) + rng.choice(ends)
+    ends = [a + b for a in "abcdefgh" for b in "iou"]
+    rows = [(i, text(slur(ends), slur(ends)) if i % 4 == 0 else text()) for i in range(400)]
+    rows += [(i, text(slur(["dom", "ship"])) if i % 4 == 0 else text()) for i in range(400, 480)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(frame, toxicity.train(frame, labels)).filter("doc_id >= 400").collect()
+    assert {r.doc_id for r in scored if r.predicted} == {i for i in range(400, 480) if i % 4 == 0}
+    assert {r.text[s.start:s.end][-3:] for r in scored for s in r.spans} == {"dom", "hip"}
 
 
 def test_tool_calls_are_linked_and_ordered(spark):
@@ -136,9 +200,14 @@ def test_tool_calls_are_linked_and_ordered(spark):
         call(7, "loop1", "loop2"), call(8, "loop2", "loop1"), call(9, "lost", "nobody"), call(10, "tool", tool="other"),
         call(11, "type", arguments='{"a": "1"}'), call(12, "json", arguments="{"), call(13, None), call(0, "c0")]
     results = [(1, 20 + i, f"c{i}", f"r{i}") for i in range(5)] + [(1, 30, "stray", "r"), (None, 1, "c0", "r")]
+    again = [call(40, "c0"), call(40, "c0"), call(41, "c0", arguments='{"a": 2}')]
     rows = tool_calls.link_calls(
-        spark.createDataFrame(calls, "conv_id long, turn int, call_id string, parent_id string, tool string, arguments string"),
-        spark.createDataFrame(results, "conv_id long, turn int, call_id string, content string"), schema).collect()
+        spark.createDataFrame(calls + again, "conv_id long, turn int, call_id string, parent_id string, tool string, arguments string"),
+        spark.createDataFrame([*results, (1, 42, "c1", "later")], "conv_id long, turn int, call_id string, content string"), schema).collect()
+    repeated = [r for r in rows if r.status == "repeated_id"]
+    assert sorted((r.call_id, r.turn) for r in repeated) == [("c0", 40), ("c0", 41), ("c1", 42)]
+    assert "later" in next(r.json for r in repeated if r.call_id == "c1")
+    rows = [r for r in rows if r.status != "repeated_id"]
     assert {r.call_id: r.status for r in rows} == {f"c{i}": "ok" for i in range(5)} | {
         "c5": "no_result", "loop1": "cycle", "loop2": "cycle", "lost": "unknown_parent", "tool": "unknown_tool",
         "type": "bad_arguments", "json": "bad_arguments", "stray": "no_call"}
@@ -148,8 +217,24 @@ def test_tool_calls_are_linked_and_ordered(spark):
     assert json.loads(by_id["json"].json)["arguments"] == "{"
 
 
+@pytest.mark.parametrize("schema,value,fits", [
+    ({"type": ["string", "null"]}, None, True), ({"type": ["string", "null"]}, 1, False), ({"minimum": 2}, "a", True), ({"minimum": 2}, 1, False),
+    ({"minimum": 2}, None, True), ({"maximum": 2}, 2, True), ({"type": "integer"}, True, False), ({"type": "integer"}, 3.0, True), ({}, [1], True)])
+def test_ordinary_schemas(schema, value, fits):
+    assert (tool_calls.schema_problem(value, schema) is None) == fits
+
+
+def test_empty_conversations_and_very_long_arguments(spark):
+    columns = "conv_id long, turn int, call_id string, parent_id string, tool string, arguments string"
+    results = spark.createDataFrame([], "conv_id long, turn int, call_id string, content string")
+    assert tool_calls.link_calls(spark.createDataFrame([], columns), results, {}).count() == 0
+    long = json.dumps({"a": "x" * 500_000})
+    row = tool_calls.link_calls(spark.createDataFrame([(1, 1, "c", None, "t", long)], columns), results, {"t": {}}).first()
+    assert (row.status, json.loads(row.json)["arguments"]) == ("no_result", json.loads(long))
+
+
 def test_toxic_spans_behind_letters_that_grow_in_lower_case():
-    model = toxicity.Model({"foo ": 9.0}, -4.0, ((0.0, 0.0), (0.0, 0.0)))
+    model = toxicity.Model({"foo ": (9.0, 0.0, 0.0)}, -4.0, ((0.0, 0.0), (0.0, 0.0)))
     text = "İiİ İ x Foo y"
-    _, spans = toxicity.tag_text(text, model, toxicity.WordWeights(model))
+    _, spans = toxicity.tag_text(text, toxicity.Field(model), toxicity.WordWeights(model))
     assert [text[a:b] for a, b in spans] == ["Foo"]

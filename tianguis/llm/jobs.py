@@ -87,6 +87,11 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
                        quality.passes(quality.POLICIES["2"]).alias("kept"), "n_lines", "failures")
 
 
+def ablate_quality(spark: SparkSession, folder: str, policy: str = "2") -> DataFrame:
+    """Per rule of a quality policy: how many documents fail it, and how many it alone rejects."""
+    return quality.ablation(quality.ledger(read_table(spark, folder, "documents")), quality.POLICIES[policy])
+
+
 def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Test items that documents hold."""
     return benchmarks.find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

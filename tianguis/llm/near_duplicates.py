@@ -40,7 +40,9 @@ MISSED = 8e-7  # how likely a pair at the threshold may share no band
 SKETCH_WORDS = 8  # of 64 bits
 # Pairs whose estimate is this far below the threshold are dropped: six standard errors.
 MARGIN = 0.2
-BLOCK = 300_000  # shingles in one side of a block comparison, about
+# Shingles and documents in one side of a block comparison, about.
+BLOCK = 300_000
+BLOCK_DOCUMENTS = 500
 
 
 def band_count(percent: int) -> int:
@@ -147,11 +149,11 @@ def _links_in_families(families: DataFrame, sets: DataFrame, percent: int) -> Da
     """Links between documents of one family that have different labels."""
     rows = stored(families.join(sets, "doc_id").withColumn("size", F.size("shingles").cast("long")), "families")
     largest = rows.groupBy("family", "label").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
-    cut = lambda size: F.ceil(size / BLOCK).cast("int")
-    plan = largest.groupBy("family").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("size").alias("size"),
-                                         F.max_by("size", F.struct("n", "label")).alias("main_size")) \
-        .select("family", "main", cut(F.col("size")).alias("blocks"),
-                F.greatest(cut(F.col("size") - F.col("main_size")), F.lit(1)).alias("other_blocks"))
+    cut = lambda size, n: F.greatest(F.ceil(size / BLOCK), F.ceil(n / BLOCK_DOCUMENTS)).cast("int")
+    total, main = F.struct(F.sum("size").alias("size"), F.sum("n").alias("n")), F.max_by(F.struct("size", "n"), F.struct("n", "label"))
+    plan = largest.groupBy("family").agg(F.max_by("label", F.struct("n", "label")).alias("main"), total.alias("all"), main.alias("of")) \
+        .select("family", "main", cut(F.col("all.size"), F.col("all.n")).alias("blocks"),
+                F.greatest(cut(F.col("all.size") - F.col("of.size"), F.col("all.n") - F.col("of.n")), F.lit(1)).alias("other_blocks"))
     planned = rows.join(plan, "family")
     block = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))

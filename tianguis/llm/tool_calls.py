@@ -8,8 +8,9 @@ after their calls, is a topological order; no conversation is gathered in one ta
 Every call gets a status: ``ok``; ``no_result``; ``unknown_tool``; ``bad_arguments`` (no JSON
 object, or against the tool's schema, with the first fault in ``problem``); ``unknown_parent``;
 or ``cycle`` where calls depend on each other.  Results without a call keep their row, as
-``no_call``.  Where an id has several results or calls, the first by turn and text stands.  Rows
-without a conversation or a call id are dropped, since nothing can name them.
+``no_call``.  Where an id has several calls or results, the first by turn and text stands, and the
+others keep a row of their own as ``repeated_id``.  Rows that are equal in every column count once.
+Rows without a conversation or a call id are dropped, since nothing can name them.
 """
 
 from __future__ import annotations
@@ -27,14 +28,25 @@ from tianguis.session import stored
 KINDS = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
 
 
+def is_kind(value: Any, kind: str) -> bool:
+    """Whether a JSON value is of a schema type; a whole number is an integer however it is written."""
+    if isinstance(value, bool) and kind in ("integer", "number"):
+        return False
+    return isinstance(value, KINDS[kind]) or kind == "integer" and isinstance(value, float) and value.is_integer()
+
+
 def schema_problem(value: Any, schema: dict[str, Any], at: str = "arguments") -> str | None:
-    """First way in which ``value`` breaks a schema of types, properties, items, enums and bounds."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, KINDS[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{at} is no {kind}"
+    """First way in which ``value`` breaks a schema of types, properties, items, enums and bounds.
+
+    ``type`` may name several types.  Bounds hold for numbers only.
+    """
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(is_kind(value, kind) for kind in kinds):
+        return f"{at} is no {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{at} is not allowed"
-    if "minimum" in schema and value < schema["minimum"] or "maximum" in schema and value > schema["maximum"]:
+    if is_kind(value, "number") and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
         return f"{at} is out of bounds"
     if isinstance(value, dict):
         known = schema.get("properties", {})
@@ -69,11 +81,13 @@ def read_arguments(text: str | None, schema: dict[str, Any]) -> tuple[Any, str |
         return None, "arguments is no JSON"
 
 
-def _first(rows: DataFrame, *columns: str) -> DataFrame:
-    """One row per conversation and call id: the first by turn, then by its other columns."""
-    rows = rows.filter("conv_id is not null and call_id is not null")
-    return rows.groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", *columns)).alias("x")) \
-        .select("conv_id", "call_id", "x.*")
+def _first(rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The first row of each conversation and call id by turn, then by its other columns; and the other rows."""
+    rows = rows.filter("conv_id is not null and call_id is not null") \
+        .select("conv_id", "call_id", F.struct("turn", *columns).alias("x")).distinct()
+    first = rows.groupBy("conv_id", "call_id").agg(F.min("x").alias("first"))
+    others = rows.join(first, ["conv_id", "call_id"]).filter(~F.col("x").eqNullSafe(F.col("first")))
+    return first.select("conv_id", "call_id", "first.*"), others.select("conv_id", "call_id", "x.*")
 
 
 def call_steps(calls: DataFrame) -> DataFrame:
@@ -96,22 +110,25 @@ def call_steps(calls: DataFrame) -> DataFrame:
 
 
 def link_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict[str, Any]]) -> DataFrame:
-    """One row per call id: ``conv_id``, ``call_id``, ``turn``, ``step``, ``status``, ``problem`` and ``json``.
+    """One row per call: ``conv_id``, ``call_id``, ``turn``, ``step``, ``status``, ``problem`` and ``json``.
 
     ``calls`` has conv_id, turn, call_id, parent_id, tool and arguments (JSON text); ``results``
     has conv_id, turn, call_id and content.  ``schemas`` maps each tool to the schema of its arguments.
     """
-    calls = stored(_first(calls, "tool", "arguments", "parent_id"), "calls")
-    answers = _first(results, "content").withColumnRenamed("turn", "result_turn").withColumn("answered", F.lit(True))
+    calls, more_calls = _first(calls, "tool", "arguments", "parent_id")
+    answers, more_answers = _first(results, "content")
+    calls = stored(calls, "calls")
+    answers = answers.withColumnRenamed("turn", "result_turn").withColumn("answered", F.lit(True))
+    repeated = more_calls.unionByName(more_answers, allowMissingColumns=True).withColumn("order", F.lit("repeated_id"))
     linked = calls.withColumn("called", F.lit(True)).join(call_steps(calls), ["conv_id", "call_id"]) \
-        .join(answers, ["conv_id", "call_id"], "full")
+        .join(answers, ["conv_id", "call_id"], "full").unionByName(repeated, allowMissingColumns=True)
     columns = ["conv_id", "call_id", "turn", "result_turn", "step", "order", "called", "answered", "tool", "arguments", "content"]
 
     def judge(r: dict[str, Any]) -> tuple[str, str | None, str]:
         arguments, problem = None, None
         if r["called"] and r["tool"] in schemas:
             arguments, problem = read_arguments(r["arguments"], schemas[r["tool"]])
-        status = ("no_call" if not r["called"] else "unknown_tool" if r["tool"] not in schemas else
+        status = (r["order"] if r["order"] == "repeated_id" else "no_call" if not r["called"] else "unknown_tool" if r["tool"] not in schemas else
                   "bad_arguments" if problem else r["order"] if r["order"] != "ok" else
                   "ok" if r["answered"] else "no_result")
         body = {"id": r["call_id"], "name": r["tool"], "result": r["content"],

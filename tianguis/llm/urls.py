@@ -1,10 +1,11 @@
 """Filter urls by host rules and, where no rule fits, by the reputation of the host.
 
 Known outcomes of pages (good or bad) are counted per host.  A host with few of them borrows from
-its registered domain (its last two labels), which borrows from its suffix (the last label), and
-that from all pages: each level's share of bad pages is the prior mean of the level below, in a
-beta-binomial model whose prior strength is estimated from how much hosts differ.  A host is
-blocked when the lower bound of its posterior share of bad pages is above one half, so hosts that
+its registered domain (one label and its suffix), which borrows from the suffix, and that from all
+pages: each level's share of bad pages is the prior mean of the level below, in a beta-binomial
+model whose prior strength is estimated from how much hosts differ.  A suffix is the last label, or
+the last two where a country keeps labels such as ``co`` under its own.  A host is blocked when even
+the lower bound of its posterior share of bad pages is well above the usual share, so hosts that
 nothing is known about stay allowed.
 """
 
@@ -24,7 +25,9 @@ RULES = [
     ("org", "/fr/", "allow"),
 ]
 
-LIMIT = 0.5  # share of bad pages from which a host is blocked
+# Labels that some countries keep between their own and the registered domain, as in example.co.uk.
+SHARED_LABELS = ["ac", "co", "com", "edu", "gob", "gov", "net", "org"]
+ODDS = 2.0  # odds of a bad page, as a multiple of the usual odds, from which a host is blocked
 DEVIATIONS = 1.645  # the bound lies so many standard deviations below the mean
 
 
@@ -50,8 +53,10 @@ def host_reputation(hosts: DataFrame) -> DataFrame:
     ``hosts`` has one row per host with ``n`` known outcomes, ``bad`` of them bad.
     """
     labels = F.split("host", r"\.")
-    hosts = hosts.withColumn("domain", F.array_join(F.slice(F.concat(F.array(F.lit(""), F.lit("")), labels), -2, 2), ".")) \
-        .withColumn("suffix", F.element_at(labels, -1))
+    under_country = (F.length(F.element_at(labels, -1)) == 2) & F.get(labels, F.size(labels) - 2).isin(SHARED_LABELS) & (F.size(labels) > 2)
+    last = lambda n: F.array_join(F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), n), ".")
+    parts = F.when(under_country, 2).otherwise(1)
+    hosts = hosts.withColumn("domain", last(parts + 1)).withColumn("suffix", last(parts))
     n, bad, count, squares, spread = hosts.filter("n > 0").agg(
         F.sum("n"), F.sum("bad"), F.count("*"), F.sum(F.col("n") * F.col("n")), F.sum(F.col("bad") * F.col("bad") / F.col("n"))).first()
     mean, strength = (bad + 1) / (n + 2) if n else 0.5, 2.0
@@ -70,13 +75,16 @@ def host_reputation(hosts: DataFrame) -> DataFrame:
     posterior = hosts.join(priors, "domain").select("host", "n", (a / (a + b)).alias("bad_share"), (a + b).alias("weight"))
     deviation = F.sqrt(F.col("bad_share") * (1 - F.col("bad_share")) / (F.col("weight") + 1))
     return posterior.select("host", F.col("n").alias("known_pages"), "bad_share",
-                            F.greatest(F.col("bad_share") - DEVIATIONS * deviation, F.lit(0.0)).alias("bad_bound"))
+                            F.greatest(F.col("bad_share") - DEVIATIONS * deviation, F.lit(0.0)).alias("bad_bound"),
+                            F.lit(float(mean)).alias("usual_share"))
 
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, str, str]] | None = None) -> DataFrame:
+def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, str, str]] | None = None,
+               odds: float = ODDS) -> DataFrame:
     """Per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the host's reputation.
 
-    ``outcomes`` has ``page_id`` and ``bad`` (boolean) for the pages whose outcome is known.
+    ``outcomes`` has ``page_id`` and ``bad`` (boolean) for the pages whose outcome is known.  A host is
+    blocked if its pages are bad with at least ``odds`` times the usual odds.
     """
     host, path = url_parts(F.col("url"))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -87,5 +95,6 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, str
     fitted = parsed.withColumn("fit", rule_for(F.col("host"), F.col("path"), rules or RULES))
     return fitted.join(small(reputation, 100_000), "host").select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"),
-        F.coalesce("fit.verdict", F.when(F.col("bad_bound") > LIMIT, "block").otherwise("allow")).alias("verdict"),
+        F.coalesce("fit.verdict", F.when(F.col("bad_bound") * (1 - F.col("usual_share"))
+                                         > odds * F.col("usual_share") * (1 - F.col("bad_bound")), "block").otherwise("allow")).alias("verdict"),
         "known_pages", "bad_share", "bad_bound")
