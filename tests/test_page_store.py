@@ -11,6 +11,7 @@ from tests.helpers import spark_rows
 from tests.test_crawl_run import CAT, CAT2, LIMITS, L, T0, li, page
 from tianguis import schemas
 from tianguis.operators import crawl as crawl_ops
+from tianguis.operators import pages as pg
 from tianguis.operators.page_store import PageFacts, page_summary
 from tianguis.plans import crawl, pages
 
@@ -109,3 +110,16 @@ def test_watch_list_rows_use_their_own_options(spark, scratch_dir):
         1: (shop, 2, None, 3, ["Taza 1", "Taza 2", "Taza 3"]), 2: (shop, 1, None, 2, ["Taza 1"]),
         3: (own, 2, None, 3, ["Taza 4", "Taza 5"]), 4: (f"{L}/_CustId_5_PrCategId_MLM9", 1, None, 1, ["Taza 3"]),
         5: (f"{L}/tienda/6", 0, "fetch_failed", 0, [])}
+
+
+def test_a_lookup_of_a_few_pages_skips_most_row_groups(spark, scratch_dir, sf001):
+    captures = spark.read.schema(schemas.CAPTURES).parquet(f"{sf001}/captures.parquet")
+    path = os.path.join(tempfile.mkdtemp(dir=scratch_dir), "captures.parquet")
+    pg.write_by_url(captures, path, rows_per_group=20)
+    urls = captures.select("url").distinct().orderBy(F.xxhash64("url")).limit(4)
+    found = pg.captures_of(spark.read.schema(schemas.CAPTURES).parquet(path), urls)
+    assert spark_rows(found) == spark_rows(captures.join(urls, "url", "left_semi"))
+    found.collect()
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    assert 0 < scan.metrics().get("numOutputRows").get().value() <= captures.count() / 4
+    assert spark_rows(pg.captures_of(captures, captures.select("url"))) == spark_rows(captures)

@@ -24,6 +24,7 @@ DROPPED_CARD_LINKS = ["/tienda/", "/publi/", "/advertising/"]
 DROPPED_BARE_LINKS = ["/tienda/", "/_CustId_", "/publi/", "/advertising/"]
 STORE_URL_PREFIX = profile.LISTING_BASE + "/tienda/"
 MIN_TITLE = 3
+PUSHED_URLS = 100
 
 
 def is_ok(status: Column, html: Column) -> Column:
@@ -64,6 +65,30 @@ def latest_captures(captures: DataFrame, keep_html: bool = True) -> DataFrame:
             .select("url", "c.status", "c.fetched_at", "c.ok", "n_captures", *(["c.html"] if keep_html else [])))
 
 
+def write_by_url(captures: DataFrame, path: str, rows_per_group: int = 1_000) -> None:
+    """Write captures sorted by URL, with a Bloom filter on it, so that lookups skip most of the files.
+
+    Row groups are kept small: a page's document is far larger than the index entry of its group.
+    """
+    captures.repartitionByRange("url").sortWithinPartitions("url").write \
+        .option("parquet.bloom.filter.enabled#url", "true").option("parquet.block.row.count.limit", str(rows_per_group)).parquet(path)
+
+
+def captures_of(captures: DataFrame, urls: DataFrame) -> DataFrame:
+    """The captures of the pages in ``urls``.
+
+    Up to ``PUSHED_URLS`` of them become a filter that Parquet checks against the index of its row groups;
+    more are joined.
+    """
+    few = [r["url"] for r in urls.select("url").distinct().limit(PUSHED_URLS + 1).collect()]
+    if len(few) > PUSHED_URLS:
+        return captures.join(urls.select("url"), "url", "left_semi")
+    wanted = F.lit(False)
+    for url in few:
+        wanted = wanted | (F.col("url") == url)
+    return captures.filter(wanted)
+
+
 def with_page_facts(pages: DataFrame) -> DataFrame:
     """Replace the ``html`` column by the ``facts`` struct of each page (Arrow batches)."""
     keep = [f for f in pages.schema.fields if f.name != "html"]

@@ -55,6 +55,11 @@ def kept_page_facts(spark: SparkSession, folder: str, facts_root: str | None = N
     return page_summary(facts.read())
 
 
+def index_captures(spark: SparkSession, folder: str, path: str) -> None:
+    """Write ``captures`` to ``path`` so that a lookup of a few URLs reads few of its row groups."""
+    pg.write_by_url(_captures(spark, folder), path)
+
+
 def fetch_health(spark: SparkSession, folder: str) -> DataFrame:
     """Daily capture outcome counts per page kind."""
     return pg.fetch_health(_captures(spark, folder))
