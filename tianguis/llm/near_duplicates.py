@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tianguis.llm.tables import matching
+from tianguis.llm.tables import matching, small
 from tianguis.llm.words import WordHashes, mix, shingle_hashes
 from tianguis.operators.graph import components
 from tianguis.session import stored
@@ -154,7 +154,8 @@ def _links_in_families(families: DataFrame, sets: DataFrame, percent: int) -> Da
     plan = largest.groupBy("family").agg(F.max_by("label", F.struct("n", "label")).alias("main"), total.alias("all"), main.alias("of")) \
         .select("family", "main", cut(F.col("all.size"), F.col("all.n")).alias("blocks"),
                 F.greatest(cut(F.col("all.size") - F.col("of.size"), F.col("all.n") - F.col("of.n")), F.lit(1)).alias("other_blocks"))
-    planned = rows.join(plan, "family")
+    # A large family keeps its rows where they are: the plan has one row for each family.
+    planned = rows.join(small(stored(plan, "family-plan"), 1_000_000), "family")
     block = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     one = planned.filter("label <> main").select("family", block("other_blocks").alias("i"), every("blocks").alias("j"),
