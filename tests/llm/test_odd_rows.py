@@ -101,6 +101,29 @@ def test_every_notice_of_a_text_is_found(spark):
     assert got == {1: "bsd,gpl-3", 2: ",".join(sorted(notices)), 3: "bsd,mit,mpl-2"} | dict.fromkeys(range(4, 8), "gpl-3")
 
 
+def changed(notice, at, *put_in, left_out=0):
+    words = notice.split()
+    return " ".join([*words[:at], *put_in, *words[at + left_out:]])
+
+
+@pytest.mark.parametrize("template", licenses.TEMPLATES, ids=lambda t: f"{t[0]}, {len(t[1].split())} words")
+def test_notices_with_words_put_in_or_left_out(spark, template):
+    """One word more or less, in front of the key phrase or behind it, does not hide a notice."""
+    label, notice, key = template
+    free = [at for at in range(1, len(notice.split())) if key in changed(notice, at, "really")]
+    texts = [changed(notice, at, "really") for at in free]
+    if len(notice.split()) > 8:
+        texts += [t for at in range(len(notice.split())) if key in (t := changed(notice, at, left_out=1))]
+    if len(notice.split()) > 30:
+        texts += [changed(notice, at, "by", "all", "of", "us") for at in free]
+    rows = docs(spark, *[(i, f"{'some words ' * (i % 5)}{t} and more", "a") for i, t in enumerate(texts)],
+                (-1, notice.replace(key, "nothing"), "a"), (-2, " ".join(sorted(notice.split())), "a"))
+    got = {r.doc_id: r.labels.split(",") for r in licenses.scan_licenses(rows, phrases={"no such phrase": "none"}).collect()}
+    assert [i for i in range(len(texts)) if label not in got[i]] == []
+    assert label not in got[-1]
+    assert len(notice.split()) < 9 or label not in got[-2]
+
+
 def test_host_reputation_blocks_bad_hosts_only(spark):
     pages = [(i, f"https://{host}.example/p/{i}") for i, host in enumerate(["bad"] * 40 + ["good"] * 40 + ["new"])]
     frame = spark.createDataFrame([*pages, (None, None), (99, "no url")], "page_id int, url string")
