@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tianguis import schemas
 from tianguis.operators import export as ex
+from tianguis.operators import store_ops
 from tianguis.operators.sequence import previous_value, running_max_before
 from tianguis.plans import crawl, export, items
-from tianguis.session import configure
+from tianguis.session import configure, stored
 from tianguis.sources import envelopes, ndjson, store
 from tianguis.sources.store import ListingStore
 
@@ -69,6 +70,48 @@ def test_many_deltas_become_a_snapshot(spark, scratch_dir, monkeypatch):
     assert sorted(r.sellListingId for r in ListingStore(spark, root).read().collect()) == [1, 2, 3]
 
 
+def test_new_rows_are_compared_without_moving_the_store(spark, scratch_dir, sf0001):
+    """Another session's view of the store too: the catalog forgets its table first."""
+    root = os.path.join(tempfile.mkdtemp(dir=scratch_dir), "it's a store")
+    listings = spark.read.parquet(os.path.join(sf0001, "stored_listings.parquet"))
+    ListingStore(spark, root).initialise(listings)
+    for table in spark.catalog.listTables():
+        if table.name.startswith("snapshot_"):
+            spark.sql(f"DROP TABLE {table.name}")
+    grown = ListingStore(spark, root)
+    assert grown.read().exceptAll(listings.select(*grown.schema.fieldNames())).isEmpty()
+    assert grown.read().count() == listings.count()
+
+    new = spark.createDataFrame([("other", "MX", "A"), ("other", "MX", None)], "channel string, market string, channelItemId string")
+    rows = stored(listings.select(*new.columns).filter("channelItemId is not null").unionByName(new), "new-rows")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = grown.missing(rows)
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert "Bucketed: true" in plan
+        assert sorted(tuple(r) for r in left.fillna("").collect()) == [("other", "MX", ""), ("other", "MX", "A")]
+        grown.append(spark.createDataFrame([(1, "other", "MX", "A")], "sellListingId long, channel string, market string, channelItemId string")
+                     .select(*[(F.col(f.name) if f.name in ("sellListingId", *new.columns) else F.lit(None)).cast(f.dataType).alias(f.name)
+                               for f in grown.schema]), "one")
+        assert [r.channelItemId for r in grown.missing(rows).collect()] == [None]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_pages_of_listings_early_and_late(spark, sf0001, monkeypatch):
+    listings = spark.read.parquet(os.path.join(sf0001, "stored_listings.parquet"))
+    channel, market = listings.groupBy("channel", "market").count().orderBy(F.desc("count")).first()[:2]
+    mine = listings.filter((F.col("channel") == channel) & (F.col("market") == market)).select("channelItemId", "sellListingId").collect()
+    want = [r.sellListingId for r in sorted(mine, key=lambda r: (r.channelItemId is not None, r.channelItemId or "", r.sellListingId))]
+    for most in (store_ops.SORTED_ROWS, 0):
+        monkeypatch.setattr(store_ops, "SORTED_ROWS", most)
+        for page in (1, 2, len(want) // 7 + 1, len(want)):
+            got = store_ops.page_listings(listings, channel, market, page, 7).collect()
+            assert [r.sellListingId for r in got] == want[7 * (page - 1):7 * page]
+            assert {r.totalRows for r in got} <= {len(want)}
+
+
 def test_item_log_keeps_items_rejects_and_counts(spark, scratch_dir, odd):
     root = os.path.join(tempfile.mkdtemp(dir=scratch_dir), "log")
     valid = items.write_items(spark, odd, out_root=root).count()

@@ -10,6 +10,10 @@ from tianguis.functions.text import strip_ws
 from tianguis.session import stored
 
 
+# Pages that end within so many rows are sorted out directly; later ones are found by ranges.
+SORTED_ROWS = 10_000
+
+
 def scan_listings(store: DataFrame) -> DataFrame:
     """Rows and distinct non-empty keys per (channel, market), plus a grand-total row."""
     key = F.when(F.col("channelItemId") != "", F.col("channelItemId"))
@@ -30,15 +34,19 @@ def page_listings(store: DataFrame, channel: str, market: str, page: int = 1,
                   page_size: int = 50) -> DataFrame:
     """One 1-based page of the listings of a channel and market, with ``totalRows``.
 
-    Rows are ordered by ``channelItemId`` (nulls first) then ``sellListingId``.  They are
-    placed in ranges of that order, and the sizes of the ranges tell which of them hold the
-    page, so a page far down sorts no more rows than the first.
+    Rows are ordered by ``channelItemId`` (nulls first) then ``sellListingId``.  For early pages
+    every task keeps its first rows only.  For a page far down all rows are placed in ranges of
+    that order, and the sizes of the ranges tell which of them hold the page.
     """
     if page < 1 or page_size < 1:
         raise ValueError("page and page_size start at 1")
     order = [F.col("channelItemId").asc_nulls_first(), F.col("sellListingId").asc()]
     rows = store.filter((F.col("channel") == channel) & (F.col("market") == market)) \
         .select("sellListingId", "channelItemId", "title", "sellPriceOriginal")
+    columns = rows.columns
+    if page * page_size <= SORTED_ROWS:
+        return rows.orderBy(*order).offset((page - 1) * page_size).limit(page_size) \
+            .select(*columns, F.lit(rows.count()).cast("bigint").alias("totalRows"))
     ranges = int(store.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = stored(rows.repartitionByRange(ranges, *order).withColumn("range", F.spark_partition_id()), "ranges")
     start, before, held, total = (page - 1) * page_size, 0, [], 0
@@ -48,8 +56,7 @@ def page_listings(store: DataFrame, channel: str, market: str, page: int = 1,
             held.append(r["range"])
         total += r["count"]
     paged = placed.filter(F.col("range").isin(held)).orderBy(*order).offset(max(start - before, 0)).limit(page_size)
-    return paged.select("sellListingId", "channelItemId", "title", "sellPriceOriginal",
-                        F.lit(total).cast("bigint").alias("totalRows"))
+    return paged.select(*columns, F.lit(total).cast("bigint").alias("totalRows"))
 
 
 def incoming_from_items(items: DataFrame) -> DataFrame:

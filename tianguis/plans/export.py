@@ -165,7 +165,7 @@ def append_new_listings(store, listings: DataFrame, run_ts: str, name: str) -> t
     """
     keys = ["channel", "market", "channelItemId"]
     rest = [c for c in listings.columns if c not in keys]
-    missing = listings.filter("channelItemId <> ''").join(ex.stored_keys(store.read()), keys, "left_anti")
+    missing = store.missing(listings.filter("channelItemId <> ''"))
     new = stored(missing.groupBy(*keys).agg(F.max_by(F.struct(*rest), "seq").alias("l")).select(*keys, "l.*"), "new-listings")
     rows = new.select(
         store_ops.listing_id().alias("sellListingId"), "channel", "market",

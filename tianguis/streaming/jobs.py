@@ -112,7 +112,7 @@ def streaming_export_keys(spark: SparkSession, folder: str, work_dir: str | None
         ours.groupBy(*KEY).agg(F.min("seq").alias("first_seq")) \
             .write.mode("append").parquet(_join(keys_root, f"batch={batch_id}"))
         listings = ex.to_sell_listings(gated.filter(F.col("skip_reason").isNull()), rate_row, run_ts)
-        fresh = (listings.join(ex.stored_keys(store.read()), KEY, "left_anti")
+        fresh = (store.missing(listings)
                  .groupBy(*KEY).agg(F.max_by(F.struct(*[c for c in listings.columns if c not in KEY]), "seq")
                                     .alias("l"))
                  .select(*KEY, "l.*"))
