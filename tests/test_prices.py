@@ -71,6 +71,44 @@ def test_large_keys_are_compared_in_blocks(spark, monkeypatch):
     assert {r["seed"]: (r["product_id"], round(r["similarity"], 4)) for r in got} == {f"s{n}": ("MLM9000", round(9 / 11, 4)) for n in range(30, 60)}
 
 
+def most_joined_rows(df):
+    """Most rows that a join of the plan made; ``df`` has been collected."""
+    def walk(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return walk(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return walk(node.plan())
+        own = [node.metrics().apply("numOutputRows").value()] if "Join" in kind else []
+        return own + [rows for n in range(node.children().size()) for rows in walk(node.children().apply(n))]
+    return max(walk(df._jdf.queryExecution().executedPlan()))
+
+
+def test_titles_of_usual_length_are_not_joined_in_pairs(spark):
+    """Made-up titles that are all similar: 300 products and 300 cards, 90,000 pairs."""
+    titles = [f"a b c d e f g h i {n}" for n in range(600)]
+    df = matching.match_catalog_products(spark.createDataFrame(title_cards(titles, 300), schemas.RAW_CARDS))
+    assert {(r["seed"], r["product_id"], round(r["similarity"], 4)) for r in df.collect()} == {
+        (f"s{n}", "MLM9000", round(9 / 11, 4)) for n in range(300, 600)}
+    assert most_joined_rows(df) < 3_000
+
+
+def test_long_and_usual_titles_find_each_other(spark, monkeypatch):
+    """Made-up titles of 10 to 22 words with much in common, compared in small blocks where they are long."""
+    monkeypatch.setattr(matching, "BLOCK_TITLES", 7)
+    rng = random.Random(5)
+    words = "abcdefghijklmnopqrstuvwxyz"
+    titles = [" ".join(rng.sample(words[:size + 2], size)) for size in (rng.randint(10, 22) for _ in range(200))]
+    share = lambda one, other: len(set(one.split()) & set(other.split())) / len(set(one.split()) | set(other.split()))
+    want = {}
+    for n in range(100, 200):
+        best = min((-share(titles[n], titles[i]), f"MLM{9000 + i}") for i in range(100))
+        if -best[0] >= 0.8:
+            want[f"s{n}"] = (best[1], -best[0])
+    got = matching.match_catalog_products(spark.createDataFrame(title_cards(titles, 100), schemas.RAW_CARDS)).collect()
+    assert {r["seed"]: (r["product_id"], r["similarity"]) for r in got} == want
+
+
 @pytest.mark.parametrize("least", [0.3, 0.5, 0.6, 0.75, 0.8, 0.9, 1.0])
 def test_no_similar_title_is_missed(spark, least):
     """Random made-up titles against a comparison of every pair."""
