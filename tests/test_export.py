@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 
 from tianguis.plans import export
+from tianguis.sources.store import ListingStore
 from tests import brute_export as B
 from tests.helpers import assert_same, duck, norm
 
@@ -159,5 +160,8 @@ def test_export_listings_rerun_adds_nothing(spark, sf001, tmp_path):
     assert first["new_count"] > 0
     second = export.export_listings(spark, sf001, store_root=root).first()
     assert second["new_count"] == 0
-    new = export.new_listings(spark, sf001).count()
+    # Lines with the same key become one stored listing.
+    new = export.new_listings(spark, sf001).select("channel", "market", "channelItemId").distinct().count()
     assert first["new_count"] == new
+    before = spark.read.parquet(f"{sf001}/stored_listings.parquet").count()
+    assert ListingStore(spark, root).read().count() == before + new
