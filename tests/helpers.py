@@ -73,3 +73,8 @@ def assert_same(df, con, sql, columns=None, show=5):
         missing = [r for r in want if r not in gs][:show]
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected\n"
                              f"unexpected: {extra}\nmissing: {missing}")
+
+
+def shuffles(df):
+    """How many shuffles the planned query has."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")

@@ -55,6 +55,15 @@ def title_cards(titles, products):
             for n, title in enumerate(titles)]
 
 
+def test_titles_without_words_and_repeated_cards(spark):
+    """Made-up cards: no title, no words, no link, an equal title, and a card that comes twice."""
+    rows = title_cards(["Taza azul", "taza AZUL", None, "!!", "azul taza", "taza azul 1"], 1)
+    no_link = ("", "taza azul", 1.0, None, "MXN", "s9", 1, 0)
+    got = matching.match_catalog_products(spark.createDataFrame([*rows, rows[1], no_link], schemas.RAW_CARDS), 0.6).collect()
+    assert sorted((r["seed"], r["product_id"], round(r["similarity"], 4)) for r in got) == [
+        ("s1", "MLM9000", 1.0), ("s4", "MLM9000", 1.0), ("s5", "MLM9000", round(2 / 3, 4))]
+
+
 def test_very_long_titles_find_each_other(spark):
     words = [f"w{n}" for n in range(500)]
     titles = [" ".join(words), " ".join(words[:40]), " ".join(words[50:] + ["x"] * 9), " ".join(words[:18] + words[22:40]), " ".join(words[:350])]

match_catalog_products moves less data between tasks

Symptom: match_catalog_products shuffled 571 MB for one million cards that take 29 MB on disk.
Evidence: 275 MB were choices of title words, each with a 16-byte title digest; 169 MB were two shuffles that reduce cards to one per link, and 79 MB were word lists of titles.
Fix: Cards are reduced in one shuffle that carries only the title, because copies do not change a maximum and Spark then leaves out the step that removes them. Other jobs that do not read the number of occurrences gain the same. Titles are grouped as text, and word choices carry a short title number.
Effect: at 1 GB of input CPU 958 -> 759 s, shuffle 4.30 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.89 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 537 -> 277 MB; at 6 GB of input CPU 3208 -> 2377 s, shuffle 17.55 -> 8.58 GB, spill 4.72 -> 0.00 GB, read 6.20 -> 4.66 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 973 -> 872 MB; with hot keys, at 1 GB of input CPU 1078 -> 751 s, shuffle 4.30 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.89 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 537 -> 277 MB.

@@ -78,23 +78,24 @@ def assemble_cards(raw: DataFrame, allow_refurbished: bool = False, allow_bundle
     )
 
 
-def dedup_cards(raw: DataFrame, keys: tuple[str, ...] = ("seed",)) -> DataFrame:
+def dedup_cards(raw: DataFrame, keys: tuple[str, ...] = ("seed",), values: list[str] = CARD_VALUE_FIELDS) -> DataFrame:
     """One card per ``(seed, permalink)``: values of the last occurrence, position of the first.
 
-    Occurrences are ordered by ``(page_no, pos)``; copies count once.  Both
-    steps aggregate map-side, so a permalink repeated across a whole seed is
-    reduced before it is shuffled.
+    Occurrences are ordered by ``(page_no, pos)``; copies count once.  A permalink repeated across
+    a whole seed is reduced before it is shuffled.  Only ``values`` are carried along.  Copies do not
+    change a minimum or maximum, so Spark leaves out the step that removes them, and its shuffle,
+    for jobs that do not read ``occurrences``.
     """
-    positions = unique_positions(raw, ["permalink"] + CARD_VALUE_FIELDS, keys)
-    at = F.struct("page_no", "pos")
+    positions = unique_positions(raw, ["permalink", *values], keys)
+    at = ["page_no", "pos"]
     grouped = positions.groupBy(*keys, "permalink").agg(
-        F.max_by(F.struct(*CARD_VALUE_FIELDS), at).alias("last"),
-        F.min(at).alias("first"),
+        F.max(F.struct(*at, *values)).alias("last"),
+        F.min(F.struct(*at)).alias("first"),
         F.count(F.lit(1)).cast("int").alias("occurrences"),
     )
     return grouped.select(
         *keys, "permalink",
-        *[F.col("last")[c].alias(c) for c in CARD_VALUE_FIELDS],
+        *[F.col("last")[c].alias(c) for c in values],
         F.col("first.page_no").alias("page_no"), F.col("first.pos").alias("pos"),
         "occurrences",
     )

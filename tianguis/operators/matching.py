@@ -24,6 +24,11 @@ def title_words(title: Column) -> Column:
     return F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower(title), F.lit(r"([\p{L}\p{M}\p{Nd}]+)"))))
 
 
+def _title_digest(words: Column) -> Column:
+    """16 bytes that tell titles apart and keep the rows that are dealt out by title short."""
+    return F.substring(F.unhex(F.sha2(words, 256)), 1, 16)
+
+
 def _left_out(size: int, min_similarity: float) -> int:
     """How many words of a title of this size may be missing from a similar one."""
     # The small constant keeps a product such as 0.2 * 5 from being rounded to the word before.
@@ -39,7 +44,7 @@ def _longest_short_title(min_similarity: float) -> int:
 def _word_choices(titles: DataFrame, min_similarity: float, longest: int) -> DataFrame:
     """One row per title and choice of its words that could be all it shares with a similar title.
 
-    ``key`` is the same for the same words: the hashes of the chosen words, combined by XOR.  A
+    ``a`` and ``b`` are the same for the same words: the hashes of the chosen words, combined by XOR.  A
     choice with one word less is made by taking out a word after the last one taken out.
     """
     without = lambda key, word: [key[part].bitwiseXOR(word[part]).alias(part) for part in ("a", "b")]
@@ -56,7 +61,7 @@ def _word_choices(titles: DataFrame, min_similarity: float, longest: int) -> Dat
                 F.slice("hashes", choice["next"] + 1, F.col("size")),
                 lambda word, step: F.struct((choice["next"] + step + 1).alias("next"), F.struct(*without(choice["key"], word)).alias("key")))))))
     return chosen.select(*titles.columns, "size", F.posexplode(F.array(*[f"without_{k}" for k in range(most + 1)])).alias("missing", "choices")) \
-        .select(*titles.columns, "size", (F.col("size") - F.col("missing")).alias("shared"), F.explode("choices.key").alias("key"))
+        .select(*titles.columns, "size", (F.col("size") - F.col("missing")).alias("shared"), F.inline("choices.key"))
 
 
 def _similar_short_titles(seekers: DataFrame, catalog: DataFrame, min_similarity: float, longest: int) -> DataFrame:
@@ -67,8 +72,8 @@ def _similar_short_titles(seekers: DataFrame, catalog: DataFrame, min_similarity
     all words that two titles share gives their similarity; smaller choices give less.
     """
     short = lambda titles: _word_choices(titles.filter(F.size("words") <= longest), min_similarity, longest)
-    best = short(catalog.select("words", "product_id")).groupBy("key").agg(F.min(F.struct("size", "product_id")).alias("best"))
-    return short(seekers.select("title_id", "words")).join(best, "key").select(
+    best = short(catalog.select("words", "product_id")).groupBy("a", "b").agg(F.min(F.struct("size", "product_id")).alias("best"))
+    return short(seekers.select("title_id", "words")).join(best, ["a", "b"]).select(
         "title_id", "best.product_id", (F.col("shared") / (F.col("size") + F.col("best.size") - F.col("shared"))).alias("similarity")) \
         .filter(F.col("similarity") >= min_similarity)
 
@@ -177,13 +182,14 @@ def match_catalog_products(raw: DataFrame, min_similarity: float = 0.8) -> DataF
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
-    cards = identity.add_listing_ids(card_ops.dedup_cards(raw).select("seed", "permalink", "title"), "permalink") \
-        .select("seed", "permalink", "product_id", title_words(F.col("title")).alias("words")) \
-        .filter(F.size("words") > 0)
-    # 16 bytes of the digest tell titles apart and keep the rows that are dealt out short.
-    cards = stored(cards.withColumn("title_id", F.substring(F.unhex(F.sha2(F.array_join("words", " "), 256)), 1, 16)), "titled-cards")
+    cards = identity.add_listing_ids(card_ops.dedup_cards(raw, values=["title"]).select("seed", "permalink", "title"), "permalink") \
+        .select("seed", "permalink", "product_id", F.array_join(title_words(F.col("title")), " ").alias("words"))
+    cards = stored(cards.filter("words <> ''"), "titled-cards")
     seeks = F.col("product_id").isNull() & (F.col("permalink") != "")
-    titles = stored(cards.groupBy("title_id", "words").agg(F.min("product_id").alias("product_id"), F.max(seeks).alias("wanted")), "titles")
-    matched = similar_titles(titles, min_similarity)
-    return cards.filter(seeks).select("seed", "permalink", "title_id").join(matched, "title_id") \
+    titles = cards.groupBy("words").agg(F.min("product_id").alias("product_id"), F.max(seeks).alias("wanted"))
+    # Every choice of words carries the number of its title, which is shorter than a digest.
+    titles = stored(titles.select(F.monotonically_increasing_id().alias("title_id"), F.split("words", " ").alias("words"),
+                                  _title_digest(F.col("words")).alias("digest"), "product_id", "wanted"), "titles")
+    matched = similar_titles(titles.drop("digest"), min_similarity).join(titles.select("title_id", "digest"), "title_id")
+    return cards.filter(seeks).select("seed", "permalink", _title_digest(F.col("words")).alias("digest")).join(matched, "digest") \
         .select("seed", "permalink", "product_id", "similarity")
