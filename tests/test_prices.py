@@ -8,6 +8,8 @@ import pytest
 from tests.helpers import assert_same, duck
 from tianguis import schemas
 from tianguis.operators import availability, matching, offers
+from tianguis.operators import prices as price_ops
+from tianguis.operators.analytics import exact_median
 from tianguis.plans import prices
 
 CASES = {
@@ -26,6 +28,29 @@ def test_matches_reference_sql(spark, request, which, name):
     assert_same(job(spark, folder), duck(folder), sql)
 
 
+def test_median_and_number_of_values(spark):
+    """One group that spans several ranges, small ones, and rows without a group or a value."""
+    rows = [("big", float(n * 7 % 1000)) for n in range(1000)] + [("two", 1.0), ("two", 4.0), ("one", 5.0), ("same", 2.0), ("same", 2.0), ("same", 2.0),
+                                                                  ("none", None), (None, 3.0), ("two", None)]
+    got = exact_median(spark.createDataFrame(rows, "k string, v double").repartition(4), "k", "v").collect()
+    assert {r["k"]: (r["median"], r["n"]) for r in got} == {"big": (499.5, 1000), "two": (2.5, 2), "one": (5.0, 1), "same": (2.0, 3)}
+
+
+def test_anomalies_need_a_usual_price(spark):
+    """Made-up cards of four listings; prices that are missing, not finite or not above zero have no say."""
+    site = "https://www.mercadolibre.com.mx/MLM-{}-x"
+    seen = {1000000001: [10.0, 10.0, 31.0, None, float("nan"), 0.0, -1.0, float("inf")], 1000000002: [10.0, 90.0], 1000000003: [30.0, 10.0, 30.0, 9.0]}
+    rows = [(site.format(item), "x", price, None, "MXN", f"{item}-{n}", 1, 0) for item, found in seen.items() for n, price in enumerate(found)]
+    rows += [("", "x", price, None, "MXN", f"no link {n}", 1, 0) for n, price in enumerate([1.0, 1.0, 50.0])]
+    df = price_ops.price_anomalies(spark.createDataFrame([*rows, *rows[:3]], schemas.RAW_CARDS), 2.0)
+    assert sorted((r["seed"], r["median_price"], r["group_size"]) for r in df.collect()) == [("1000000001-2", 10.0, 3), ("1000000003-3", 20.0, 4)]
+
+
+def test_cards_are_reduced_once_for_medians_and_comparison(spark, sf001):
+    plan = prices.price_anomalies(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "raw_cards" not in plan and "hashpartitioning(seed" not in plan
+
+
 def test_listing_availability(spark):
     """All listings and pages below are made up for the test."""
     item = "https://www.mercadolibre.com.mx/MLM-100000000{}-x-_JM"

price_anomalies reduces the cards once and looks up fewer medians

Symptom: price_anomalies shuffled 453 MB and read 631 MB of it for one million cards that take 29 MB on disk.
Evidence: The cards were reduced to one per link three times, for the group sizes, for the medians and for the comparison. Medians were also looked up for groups too small to have a usual price.
Fix: The reduced cards are stored once with their price only. The median step returns the number of values too, so sizes need no step of their own, and small groups are left out before the lookup, which joins by row number alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1158 -> 568 s, shuffle 4.79 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.63 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 537 -> 239 MB; at 6 GB of input CPU 4101 -> 1704 s, shuffle 29.21 -> 8.92 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.73 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 1083 -> 510 s, shuffle 4.79 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.63 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 537 -> 239 MB.

@@ -50,16 +50,17 @@ def approx_price_median(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def exact_median(df: DataFrame, group: str, value: str, partitions: int | None = None) -> DataFrame:
-    """Exact median of ``value`` per ``group`` without gathering a group in one task.
+    """Exact ``median`` of ``value`` per ``group``, and its number of values ``n``, without gathering a group in one task.
 
     Rows are range-partitioned on ``(group, value)``, so a huge group spans
     many partitions.  Each partition numbers its sorted rows; a small table of
     per-partition segment counts turns those numbers into ranks within the
-    group, and only the one or two middle rows of each group are picked.
+    group, and only the one or two middle rows of each group are picked.  A filter
+    on ``n`` applies before they are looked up.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vals = df.select(F.col(group).alias("g"), F.col(value).alias("v")).filter(F.col("v").isNotNull())
+    vals = df.select(F.col(group).alias("g"), F.col(value).alias("v")).filter("g IS NOT NULL AND v IS NOT NULL")
     # Stored, because range borders are sampled anew whenever a plan runs again.
     placed = stored(vals.repartitionByRange(n_parts, "g", "v").sortWithinPartitions("g", "v")
                     .select("g", "v", F.spark_partition_id().alias("pid"),
@@ -73,9 +74,9 @@ def exact_median(df: DataFrame, group: str, value: str, partitions: int | None =
     targets = (segs.withColumn("k", F.explode(F.array_distinct(F.array(
                    F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1))))
                .filter((F.col("k") > F.col("before")) & (F.col("k") <= F.col("before") + F.col("cnt")))
-               .select("pid", "g", (F.col("first_mid") + F.col("k") - F.col("before") - 1).alias("mid")))
-    middle = placed.join(targets, ["pid", "g", "mid"])
-    return middle.groupBy("g").agg(F.avg("v").alias("median")).withColumnRenamed("g", group)
+               .select("g", "n", (F.col("first_mid") + F.col("k") - F.col("before") - 1).alias("mid")))
+    middle = placed.select("mid", "v").join(targets, "mid")
+    return middle.groupBy("g", "n").agg(F.avg("v").alias("median")).withColumnRenamed("g", group)
 
 
 def product_price_spread(raw: DataFrame) -> DataFrame:

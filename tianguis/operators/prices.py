@@ -9,6 +9,7 @@ from tianguis.functions import identity
 from tianguis.functions.text import is_finite
 from tianguis.operators import cards as card_ops
 from tianguis.operators.analytics import exact_median, valid_cards
+from tianguis.session import stored
 
 
 def price_anomalies(raw: DataFrame, factor: float = 3.0, least: int = 3) -> DataFrame:
@@ -17,12 +18,13 @@ def price_anomalies(raw: DataFrame, factor: float = 3.0, least: int = 3) -> Data
     Cards with the same listing key form a group, over all seeds and sellers; groups of fewer
     than ``least`` cards have no usual price.
     """
-    priced = card_ops.dedup_cards(raw).select("seed", "permalink", "price_mxn") \
+    priced = card_ops.dedup_cards(raw, values=["price_mxn"]).select("seed", "permalink", "price_mxn") \
         .filter(is_finite(F.col("price_mxn")) & (F.col("price_mxn") > 0) & (F.col("permalink") != ""))
-    keyed = identity.add_listing_keys(priced, "permalink").filter(F.col("channel_item_id").isNotNull()) \
-        .select("seed", "permalink", "channel_item_id", "price_mxn")
-    groups = keyed.groupBy("channel_item_id").agg(F.count("*").alias("group_size")).filter(F.col("group_size") >= least) \
-        .join(exact_median(keyed, "channel_item_id", "price_mxn").withColumnRenamed("median", "median_price"), "channel_item_id")
+    # Stored, because the medians and the comparison with them both read the cards.
+    keyed = stored(identity.add_listing_keys(priced, "permalink").filter(F.col("channel_item_id").isNotNull())
+                   .select("seed", "permalink", "channel_item_id", "price_mxn"), "priced-cards")
+    groups = exact_median(keyed, "channel_item_id", "price_mxn").filter(F.col("n") >= least) \
+        .withColumnsRenamed({"median": "median_price", "n": "group_size"})
     ratio = F.col("price_mxn") / F.col("median_price")
     return keyed.join(groups, "channel_item_id").withColumn("ratio", ratio) \
         .filter((F.col("ratio") > factor) | (F.col("ratio") < 1 / factor)) \
