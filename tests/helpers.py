@@ -78,3 +78,13 @@ def assert_same(df, con, sql, columns=None, show=5):
 def shuffles(df):
     """How many shuffles the planned query has."""
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def shuffled_types(df):
+    """The column types of every shuffle of a query that has not run yet."""
+    def walk(node):
+        if node.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+            return walk(node.executedPlan())
+        own = [node.schema().catalogString()] if node.getClass().getSimpleName() == "ShuffleExchangeExec" else []
+        return own + [types for n in range(node.children().size()) for types in walk(node.children().apply(n))]
+    return walk(df._jdf.queryExecution().executedPlan())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tianguis import schemas
 from tianguis.operators import pages as pg
 from tianguis.plans import pages
-from tests.helpers import assert_same, duck
+from tests.helpers import assert_same, duck, shuffled_types
 
 # Every page below is made up for the test.
 T0 = dt.datetime(2025, 11, 1, 12, 0, 0)
@@ -151,3 +151,17 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_sellers_of_the_latest_good_capture(spark, tmp_path):
+    """Only seller links are shuffled, not all that a page holds; failed, empty and repeated captures change nothing."""
+    store = lambda *ids: "".join(f'<a href="{L}/tienda/{i}">x</a>' for i in ids)
+    later = T0 + dt.timedelta(days=1)
+    rows = [(f"{L}/a", store(1, 2), 200, T0), (f"{L}/a", store(3, 3, 0, "name"), 200, later), (f"{L}/a", store(3, 3, 0, "name"), 200, later),
+            (f"{L}/a", store(4), 500, later + dt.timedelta(days=1)), (f"{L}/b", None, 200, T0), (f"{L}/b", store(5), 200, T0),
+            (f"{L}/c", store(6), 200, T0), (f"{L}/c", "", 200, later), (f"{W}/MLM1", f'<a href="{L}/_CustId_7_x">x</a>', 200, T0)]
+    spark.createDataFrame(rows, schemas.CAPTURES).write.parquet(str(tmp_path / "captures.parquet"))
+    sellers = pages.extract_sellers(spark, str(tmp_path))
+    types = shuffled_types(sellers)
+    assert any("seller_hrefs" in t for t in types) and not any("cards" in t for t in types)
+    assert sorted((r["url"], r["seller_id"]) for r in sellers.collect()) == [(f"{L}/a", 3), (f"{L}/b", 5), (f"{W}/MLM1", 7)]

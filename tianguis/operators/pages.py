@@ -98,13 +98,14 @@ def with_page_facts(pages: DataFrame) -> DataFrame:
 
 
 def good_page_facts(captures: DataFrame, url_filter: Column | None = None, snippet: bool = True,
-                    spread: int | None = None) -> DataFrame:
+                    spread: int | None = None, fields: list[str] | None = None) -> DataFrame:
     """Facts of each URL's latest good capture: ``url, fetched_at, snippet, facts``.
 
     Pages are parsed where they are read; only facts are shuffled to pick the
     latest capture (greatest ``fetched_at``, then the longer document).  The
     leading ``snippet`` of the document is carried only when asked for (item
-    rows need it, listing pages do not).  A table stored as a few large row
+    rows need it, listing pages do not).  Jobs that read few facts name them as
+    ``fields``, and only these are shuffled.  A table stored as a few large row
     groups can first be ``spread`` over that many partitions.
     """
     good = captures.filter(is_ok(F.col("status"), F.col("html")))
@@ -115,6 +116,8 @@ def good_page_facts(captures: DataFrame, url_filter: Column | None = None, snipp
     head = (F.substring("html", 1, profile.SNIPPET_CHARS) if snippet else F.lit(None).cast("string"))
     parsed = with_page_facts(good.select(
         "url", "fetched_at", F.length("html").alias("html_len"), head.alias("snippet"), "html"))
+    if fields is not None:
+        parsed = parsed.withColumn("facts", F.struct(*[f"facts.{name}" for name in fields]))
     chosen = F.max_by(F.struct("fetched_at", "snippet", "facts"), F.struct("fetched_at", "html_len"))
     return (parsed.groupBy("url").agg(chosen.alias("p"))
             .select("url", "p.fetched_at", "p.snippet", "p.facts"))

@@ -16,9 +16,9 @@ def _captures(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "captures")
 
 
-def page_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Facts of the latest good capture of every URL."""
-    return pg.good_page_facts(_captures(spark, folder), snippet=False)
+def page_facts(spark: SparkSession, folder: str, fields: list[str] | None = None) -> DataFrame:
+    """Facts of the latest good capture of every URL: all of them, or only ``fields``."""
+    return pg.good_page_facts(_captures(spark, folder), snippet=False, fields=fields)
 
 
 def listing_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +93,7 @@ def extract_next_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_sellers(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct numeric sellers linked from every good page."""
-    return pg.page_sellers(page_facts(spark, folder))
+    return pg.page_sellers(page_facts(spark, folder, ["seller_hrefs"]))
 
 
 def extract_jsonld(spark: SparkSession, folder: str) -> DataFrame:
